@@ -31,7 +31,7 @@ def exact_pct(num: Column, den: Column, out: str = "decimal(18,2)", scale: int =
     b = F.abs(r) * F.lit(2)
     hundredths = ((a - a % b) / b).cast(_WIDE)
     sign = F.when((p < 0) != (r < 0), F.lit(-1)).otherwise(F.lit(1))
-    signed = F.when(p == 0, F.lit(0).cast(_WIDE)).otherwise(hundredths * sign)
+    signed = hundredths * sign
     return (signed / F.lit(100)).cast(out)
 
 
