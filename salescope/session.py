@@ -55,3 +55,12 @@ def new_token() -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{name}-{new_token()}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``checkpoint()`` at the shared checkpoint folder and return it."""
+    root = checkpoint_root(spark)
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
+    return root

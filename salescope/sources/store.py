@@ -113,32 +113,51 @@ def touch(spark: SparkSession, path: str) -> None:
 
 @dataclass
 class Staged:
-    """A write sitting in the staging area, audited but not yet visible."""
+    """A write sitting in the staging area, audited but not yet visible.
+
+    ``partitions`` are leaf partition paths relative to the table, such as
+    ``MonthStart=2024-06-01`` or ``MonthStart=2024-06-01/Batch=3``.
+    """
 
     table: str
     txn: str
     rows: int
     partitions: list[str]
     retire: list[str] = field(default_factory=list)
+    tag: str | None = None
 
     @property
     def folder(self) -> str:
         return f"{self.table}/{STAGING}/{self.txn}"
 
 
+def _cols(partition_cols: str | list[str]) -> list[str]:
+    return [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
+
+
 def partition_value(name: str) -> str | None:
     """``MonthStart=2024-06-01`` -> ``'2024-06-01'``; the null partition -> None."""
     value = name.split("=", 1)[1]
     return None if value == "__HIVE_DEFAULT_PARTITION__" else value
 
 
-def published_partitions(spark: SparkSession, table: str) -> list[str]:
-    """Partition folder names visible in the table, pending ones excluded."""
-    names = [n for n in child_names(spark, table) if "=" in n and not n.startswith(("_", "."))]
-    pending = set()
-    for record in _records(spark, table, "pending"):
-        pending.update(record["add"])
-    return [n for n in names if n not in pending]
+def partition_values(leaf: str) -> dict[str, str | None]:
+    """``a=1/b=2`` -> ``{'a': '1', 'b': '2'}``."""
+    return {part.split("=", 1)[0]: partition_value(part) for part in leaf.split("/")}
+
+
+def leaf_partitions(spark: SparkSession, root: str, depth: int = 1) -> list[str]:
+    """Relative paths of the partition folders ``depth`` levels below ``root``."""
+    level = [""]
+    for _ in range(depth):
+        nxt = []
+        for prefix in level:
+            base = f"{root}/{prefix}" if prefix else root
+            for name in child_names(spark, base):
+                if "=" in name and not name.startswith(("_", ".")):
+                    nxt.append(f"{prefix}/{name}" if prefix else name)
+        level = nxt
+    return sorted(level)
 
 
 def _records(spark: SparkSession, table: str, state: str) -> list[dict]:
@@ -152,12 +171,25 @@ def _records(spark: SparkSession, table: str, state: str) -> list[dict]:
     return out
 
 
+def _pending_leaves(spark: SparkSession, table: str) -> set[str]:
+    pending = set()
+    for record in _records(spark, table, "pending"):
+        pending.update(record["add"])
+    return pending
+
+
+def published_partitions(spark: SparkSession, table: str, depth: int = 1) -> list[str]:
+    """Leaf partitions visible in the table, those of pending transactions excluded."""
+    pending = _pending_leaves(spark, table)
+    return [n for n in leaf_partitions(spark, table, depth) if n not in pending]
+
+
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
 def read_partitioned(spark: SparkSession, table: str, schema: T.StructType,
-                     partition_col: str) -> DataFrame:
+                     partition_cols: str | list[str]) -> DataFrame:
     """Read the published partitions of a table (all of them, or none if it is new).
 
     Partitions of a transaction that is still pending are left out, so a
@@ -166,53 +198,57 @@ def read_partitioned(spark: SparkSession, table: str, schema: T.StructType,
     if not exists(spark, table):
         return empty_frame(spark, schema)
     df = spark.read.schema(schema).parquet(table)
-    pending = set()
-    for record in _records(spark, table, "pending"):
-        pending.update(record["add"])
-    if pending:
-        values = [partition_value(n) for n in pending]
-        dated = [v for v in values if v is not None]
-        keep = ~F.col(partition_col).isin(dated) if dated else F.lit(True)
-        if None in values:
-            keep = keep & F.col(partition_col).isNotNull()
-        else:
-            keep = keep | F.col(partition_col).isNull()
-        df = df.where(keep)
+    for leaf in _pending_leaves(spark, table):
+        match = F.lit(True)
+        for col, value in partition_values(leaf).items():
+            kind = schema[col].dataType
+            match = match & (F.col(col).isNull() if value is None else (F.col(col) == F.lit(value).cast(kind)))
+        df = df.where(~F.coalesce(match, F.lit(False)))
     return df
 
 
-def stage_partitions(df: DataFrame, table: str, partition_col: str,
-                     sort_within: list[str] | None = None) -> Staged:
-    """Write ``df`` into the staging area of ``table``, partitioned by ``partition_col``.
+def stage_partitions(df: DataFrame, table: str, partition_cols: str | list[str],
+                     sort_within: list[str] | None = None, options: dict[str, str] | None = None) -> Staged:
+    """Write ``df`` into the staging area of ``table``, partitioned by ``partition_cols``.
 
     The row count is taken while writing (no second pass) and checked against
     the staged files before anything can be published.
     """
     spark = df.sparkSession
+    cols = _cols(partition_cols)
     txn = new_token()
     staged_dir = f"{table}/{STAGING}/{txn}"
     observation = Observation(f"stage_{txn.replace('-', '_')}")
     observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     if sort_within:
-        observed = observed.sortWithinPartitions(*sort_within)
-    observed.write.mode("errorifexists").partitionBy(partition_col).parquet(staged_dir)
+        observed = observed.sortWithinPartitions(*cols, *sort_within)
+    writer = observed.write.mode("errorifexists").partitionBy(*cols)
+    for key, value in (options or {}).items():
+        writer = writer.option(key, value)
+    writer.parquet(staged_dir)
     rows = int(observation.get["rows"])
     written = spark.read.parquet(staged_dir).count() if rows else 0
     if written != rows:
         raise PublishError(f"staged {written} rows in {staged_dir}, expected {rows}")
-    parts = [n for n in child_names(spark, staged_dir) if "=" in n]
+    parts = leaf_partitions(spark, staged_dir, len(cols))
     return Staged(table=table, txn=txn, rows=rows, partitions=parts)
 
 
-def publish_partitions(spark: SparkSession, staged: Staged, mode: str = "append") -> None:
+def publish_partitions(spark: SparkSession, staged: Staged, mode: str = "append", tag: str | None = None,
+                       depth: int | None = None, also_retire: list[str] | None = None) -> None:
     """Make staged partitions visible.
 
     ``append`` refuses partitions that already exist; ``replace`` retires the
     existing folders of the staged partitions first; ``replace_all`` retires
     every published partition, so the table then holds exactly the staged rows.
+    ``tag`` labels the transaction (a stream's batch id) so it can be undone;
+    ``also_retire`` names further partitions to retire that the staged write
+    leaves empty.
     """
     table = staged.table
-    current = published_partitions(spark, table)
+    sample = staged.partitions or also_retire or []
+    levels = depth or (sample[0].count("/") + 1 if sample else 1)
+    current = published_partitions(spark, table, levels)
     if mode == "append":
         clash = sorted(set(staged.partitions) & set(current))
         if clash:
@@ -224,8 +260,11 @@ def publish_partitions(spark: SparkSession, staged: Staged, mode: str = "append"
         staged.retire = list(current)
     else:
         raise ValueError(f"unknown publish mode {mode!r}")
+    if also_retire:
+        staged.retire = sorted(set(staged.retire) | (set(also_retire) & set(current)))
+    staged.tag = tag
     mkdirs(spark, f"{table}/{COMMITS}")
-    record = {"add": staged.partitions, "retire": staged.retire, "rows": staged.rows}
+    record = {"add": staged.partitions, "retire": staged.retire, "rows": staged.rows, "tag": tag}
     write_text(spark, f"{table}/{COMMITS}/{staged.txn}.pending", json.dumps(record))
     _roll_forward(spark, table, staged.txn, record)
 
@@ -242,20 +281,33 @@ def _roll_forward(spark: SparkSession, table: str, txn: str, record: dict) -> No
     rename(spark, f"{table}/{COMMITS}/{txn}.pending", f"{table}/{COMMITS}/{txn}.committed")
 
 
-def unpublish(spark: SparkSession, staged: Staged) -> None:
-    """Undo a publish made in this run: move its partitions back and restore retired ones."""
-    table = staged.table
-    for name in staged.partitions:
-        if exists(spark, f"{table}/{name}"):
-            rename(spark, f"{table}/{name}", f"{table}/{STAGING}/{staged.txn}/{name}")
-    for name in staged.retire:
-        src = f"{table}/{RETIRED}/{staged.txn}/{name}"
-        if exists(spark, src):
+def _roll_back(spark: SparkSession, table: str, txn: str, record: dict) -> None:
+    for name in record["add"]:
+        if exists(spark, f"{table}/{name}") and not exists(spark, f"{table}/{STAGING}/{txn}/{name}"):
+            rename(spark, f"{table}/{name}", f"{table}/{STAGING}/{txn}/{name}")
+    for name in record["retire"]:
+        src = f"{table}/{RETIRED}/{txn}/{name}"
+        if exists(spark, src) and not exists(spark, f"{table}/{name}"):
             rename(spark, src, f"{table}/{name}")
     folder = f"{table}/{COMMITS}"
     for state in ("committed", "pending"):
-        if exists(spark, f"{folder}/{staged.txn}.{state}"):
-            rename(spark, f"{folder}/{staged.txn}.{state}", f"{folder}/{staged.txn}.rolledback")
+        if exists(spark, f"{folder}/{txn}.{state}"):
+            rename(spark, f"{folder}/{txn}.{state}", f"{folder}/{txn}.rolledback")
+
+
+def unpublish(spark: SparkSession, staged: Staged) -> None:
+    """Undo a publish made in this run: move its partitions back and restore retired ones."""
+    _roll_back(spark, staged.table, staged.txn,
+               {"add": staged.partitions, "retire": staged.retire})
+
+
+def undo_tagged(spark: SparkSession, table: str, tag: str) -> int:
+    """Roll back every transaction carrying ``tag``, newest first; returns how many."""
+    records = [r for state in ("pending", "committed") for r in _records(spark, table, state)
+               if r.get("tag") == tag]
+    for record in sorted(records, key=lambda r: r["txn"], reverse=True):
+        _roll_back(spark, table, record["txn"], record)
+    return len(records)
 
 
 def recover_partitions(spark: SparkSession, table: str) -> list[dict]:
@@ -280,11 +332,12 @@ def recover_partitions(spark: SparkSession, table: str) -> list[dict]:
     return actions
 
 
-def write_partitioned(df: DataFrame, table: str, partition_col: str, mode: str = "append",
-                      sort_within: list[str] | None = None) -> Staged:
+def write_partitioned(df: DataFrame, table: str, partition_cols: str | list[str], mode: str = "append",
+                      sort_within: list[str] | None = None, options: dict[str, str] | None = None,
+                      tag: str | None = None) -> Staged:
     """Stage, audit and publish in one call."""
-    staged = stage_partitions(df, table, partition_col, sort_within=sort_within)
-    publish_partitions(df.sparkSession, staged, mode=mode)
+    staged = stage_partitions(df, table, partition_cols, sort_within=sort_within, options=options)
+    publish_partitions(df.sparkSession, staged, mode=mode, tag=tag, depth=len(_cols(partition_cols)))
     return staged
 
 
