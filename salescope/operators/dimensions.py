@@ -21,11 +21,12 @@ from salescope.sources.inputs import read_input
 def current_rows(df: DataFrame, key: str, version_col: str = "valid_from") -> DataFrame:
     """One row per ``key``: the row with the greatest ``version_col``.
 
-    Rows equal in key and version are copies, so which copy wins does not matter.
+    Rows equal in key and version are copies, so taking each column from the
+    newest version separately yields one consistent row, and lets Spark prune
+    the columns a caller does not use right down to the scan.
     """
     others = [c for c in df.columns if c != key]
-    picked = df.groupBy(key).agg(F.max_by(F.struct(*others), version_col).alias("__row"))
-    return picked.select(key, *[F.col(f"__row.{c}").alias(c) for c in others])
+    return df.groupBy(key).agg(*[F.max_by(c, version_col).alias(c) for c in others])
 
 
 def clean_city_dim(city: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def write_clustered_sale(sale: DataFrame, table: str, partitions: int | None = N
         "parquet.bloom.filter.enabled#customer_key": "true",
         "maxRecordsPerFile": str(max_records_per_file),
     }
-    store.write_partitioned(rows, table, MONTH_COL, mode="replace_all", options=options)
+    store.write_partitioned(rows, table, MONTH_COL, mode="replace_all", options=options, rebalance=False)
     return store.read_partitioned(spark, table, SALE_TIER_SCHEMA, MONTH_COL)
 
 

@@ -208,18 +208,26 @@ def read_partitioned(spark: SparkSession, table: str, schema: T.StructType,
 
 
 def stage_partitions(df: DataFrame, table: str, partition_cols: str | list[str],
-                     sort_within: list[str] | None = None, options: dict[str, str] | None = None) -> Staged:
+                     sort_within: list[str] | None = None, options: dict[str, str] | None = None,
+                     rebalance: bool = True) -> Staged:
     """Write ``df`` into the staging area of ``table``, partitioned by ``partition_cols``.
 
-    The row count is taken while writing (no second pass) and checked against
-    the staged files before anything can be published.
+    With ``rebalance`` the rows are first redistributed by the partition
+    columns with adaptive execution sizing the tasks, so each partition gets
+    files of a sensible size: small partitions are not split into one file per
+    input task, and a large one is split across several tasks. The row count
+    is taken while writing (no second pass) and checked against the staged
+    files before anything can be published.
     """
     spark = df.sparkSession
     cols = _cols(partition_cols)
     txn = new_token()
     staged_dir = f"{table}/{STAGING}/{txn}"
     observation = Observation(f"stage_{txn.replace('-', '_')}")
-    observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+    # The count is observed in the writing stage itself, whose task results
+    # Spark applies once each, so recomputed upstream stages cannot inflate it.
+    observed = df.hint("rebalance", *cols) if rebalance else df
+    observed = observed.observe(observation, F.count(F.lit(1)).alias("rows"))
     if sort_within:
         observed = observed.sortWithinPartitions(*cols, *sort_within)
     writer = observed.write.mode("errorifexists").partitionBy(*cols)
@@ -334,9 +342,10 @@ def recover_partitions(spark: SparkSession, table: str) -> list[dict]:
 
 def write_partitioned(df: DataFrame, table: str, partition_cols: str | list[str], mode: str = "append",
                       sort_within: list[str] | None = None, options: dict[str, str] | None = None,
-                      tag: str | None = None) -> Staged:
+                      tag: str | None = None, rebalance: bool = True) -> Staged:
     """Stage, audit and publish in one call."""
-    staged = stage_partitions(df, table, partition_cols, sort_within=sort_within, options=options)
+    staged = stage_partitions(df, table, partition_cols, sort_within=sort_within, options=options,
+                              rebalance=rebalance)
     publish_partitions(df.sparkSession, staged, mode=mode, tag=tag, depth=len(_cols(partition_cols)))
     return staged
 
