@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.functions.calendar import month_start
+from salescope.functions.joins import bounded_broadcast
 from salescope.schema import GATE_KEYS, MONTH_COL, SALE_COLUMN_NAMES
+from salescope.session import ensure_checkpoint_dir
 from salescope.sources.inputs import read_input
 
 _NULL_COLS = {
@@ -122,6 +124,42 @@ def enforce_gate(sale: DataFrame, tier: str = "DEV") -> dict:
     return row.asDict()
 
 
+def gate_failures(detail: dict) -> list[str]:
+    """The gate's failed checks, in order, for a diagnostic row held as a dict."""
+    checks = [
+        ("has_rows", (detail["Row_Count"] or 0) > 0),
+        *[(key, detail[name] == 0) for key, name in _NULL_COLS.items()],
+        ("sale_key_unique", detail["Duplicate_SaleKeys"] == 0),
+    ]
+    return [name for name, ok in checks if not ok]
+
+
+def combine_details(prior: dict, new: dict, shared_keys: int = 0) -> dict:
+    """Diagnostic of the union of two disjoint row sets from their diagnostics.
+
+    Exact when the sets share no sale key (``shared_keys = 0``), which the
+    promotion proves before appending; repeated keys then add up.
+    """
+    if shared_keys:
+        raise ValueError("diagnostics of row sets sharing keys cannot be combined")
+
+    def add(a, b):
+        return None if a is None and b is None else (a or 0) + (b or 0)
+
+    def pick(fn, a, b):
+        vals = [v for v in (a, b) if v is not None]
+        return fn(vals) if vals else None
+
+    out = dict(prior)
+    out["Row_Count"] = prior["Row_Count"] + new["Row_Count"]
+    out["Earliest_Date"] = pick(min, prior["Earliest_Date"], new["Earliest_Date"])
+    out["Latest_Date"] = pick(max, prior["Latest_Date"], new["Latest_Date"])
+    for name in [*_NULL_COLS.values(), "Total_Revenue", "Total_Profit"]:
+        out[name] = add(prior[name], new[name])
+    out["Duplicate_SaleKeys"] = prior["Duplicate_SaleKeys"] + new["Duplicate_SaleKeys"]
+    return out
+
+
 def null_key_profile(sale: DataFrame) -> DataFrame:
     """Null count of every column, one row per column, in table order.
 
@@ -142,13 +180,16 @@ def null_key_profile(sale: DataFrame) -> DataFrame:
 def repeated_sale_keys(sale: DataFrame, key: str = "sale_key") -> DataFrame:
     """Every key on more than one row: rows, distinct whole rows, invoice date range.
 
-    First finds the repeated keys with a one-column shuffle, then moves only
-    their rows. Whole rows are compared with NULL equal to NULL (grouping
+    First finds the repeated keys with a one-column shuffle and materialises
+    them (a checkpoint in the shared folder); when that set is provably small
+    it is broadcast, so the fact is filtered where it lies and only the rows
+    of repeated keys move. Whole rows are compared with NULL equal to NULL (grouping
     semantics).
     """
     cols = [c for c in sale.columns]
-    repeated = sale.groupBy(key).count().where(F.col("count") > 1).select(key)
-    rows = sale.join(repeated, on=key, how="left_semi")
+    ensure_checkpoint_dir(sale.sparkSession)
+    repeated = sale.groupBy(key).count().where(F.col("count") > 1).select(key).checkpoint()
+    rows = sale.join(bounded_broadcast(repeated), on=key, how="left_semi")
     per_version = rows.groupBy(*[F.col(f"`{c}`") for c in cols]).count()
     return (per_version.groupBy(key)
             .agg(F.sum("count").cast("bigint").alias("Rows"),

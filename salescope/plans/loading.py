@@ -17,7 +17,10 @@ table; concurrent load cycles on the same tables are not supported.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import json
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +28,8 @@ from pyspark.sql import types as T
 
 from salescope.functions.calendar import month_start
 from salescope.operators.months import latest_missing_month, month_slice, months_present, pending_months
-from salescope.operators.quality import QualityGateError, enforce_gate
+from salescope.operators.quality import (QualityGateError, combine_details, enforce_gate, gate_failures,
+                                         health_detail)
 from salescope.schema import MONTH_COL, SALE_COLUMN_NAMES, SALE_TIER_SCHEMA
 from salescope.sources import store
 
@@ -136,6 +140,47 @@ def stage_latest_month(spark: SparkSession, source: DataFrame, dev: str, prod: s
                        f"Run the promotion to move {year}-{month:02d} from DEV to PROD")
 
 
+HEALTH = "_health"
+
+
+def fingerprint(df: DataFrame) -> str:
+    """Identity of a table's content: a hash of the files it is read from.
+
+    Spark names every written file uniquely, so any rewrite changes it.
+    """
+    return hashlib.sha256("\n".join(sorted(df.inputFiles())).encode()).hexdigest()
+
+
+def _encode(detail: dict) -> str:
+    return json.dumps({k: (v.isoformat() if isinstance(v, dt.date) else str(v) if isinstance(v, Decimal) else v)
+                       for k, v in detail.items()})
+
+
+def _decode(text: str) -> dict:
+    raw = json.loads(text)
+    out = {}
+    for k, v in raw.items():
+        if v is not None and k in ("Earliest_Date", "Latest_Date"):
+            v = dt.date.fromisoformat(v)
+        elif v is not None and k in ("Total_Revenue", "Total_Profit"):
+            v = Decimal(v)
+        out[k] = v
+    return out
+
+
+def load_health(spark: SparkSession, table: str, print_: str) -> dict | None:
+    """The diagnostic recorded for the table content with this fingerprint, if any."""
+    path = f"{table}/{HEALTH}/{print_}.json"
+    return _decode(store.read_text(spark, path)) if store.exists(spark, path) else None
+
+
+def save_health(spark: SparkSession, table: str, print_: str, detail: dict) -> None:
+    path = f"{table}/{HEALTH}/{print_}.json"
+    if not store.exists(spark, path):
+        store.mkdirs(spark, f"{table}/{HEALTH}")
+        store.write_text(spark, path, _encode(detail))
+
+
 def promote(spark: SparkSession, dev: str, prod: str) -> PromoteResult:
     """Gate DEV, append its months missing from PROD all at once, then gate PROD.
 
@@ -144,6 +189,11 @@ def promote(spark: SparkSession, dev: str, prod: str) -> PromoteResult:
     and :class:`ReconciliationError` (after undoing the publish) if the counts
     do not add up. A PROD gate failure raises after the append; the new rows
     stay, as they passed every check of their own.
+
+    The PROD gate is exact without rescanning PROD when the diagnostic of
+    PROD before the append is on record: the new rows passed the DEV gate
+    and share no key with PROD, so the diagnostic after is the sum of the
+    two. Without a record the whole of PROD is checked once and recorded.
     """
     dev_rows = read_tier(spark, dev)
     enforce_gate(dev_rows, "DEV")
@@ -152,6 +202,7 @@ def promote(spark: SparkSession, dev: str, prod: str) -> PromoteResult:
     before = prod_rows.count()
     if not frozen:
         return PromoteResult("NO_OP", before, 0, before, "No DEV month is missing from PROD")
+    prior = load_health(spark, prod, fingerprint(prod_rows)) if before else None
     months = [dt.date(r["InvoiceYear"], r["InvoiceMonth"], 1) for r in frozen if r["InvoiceYear"] is not None]
     labels = ", ".join(f"{m:%Y-%m}" for m in months) or "none dated"
     new_rows = dev_rows.where(F.col(MONTH_COL).isin(months)) if months else dev_rows.where(F.lit(False))
@@ -164,12 +215,21 @@ def promote(spark: SparkSession, dev: str, prod: str) -> PromoteResult:
     staged = store.stage_partitions(new_rows, prod, MONTH_COL)
     if staged.rows:
         store.publish_partitions(spark, staged, mode="append")
-    after = read_tier(spark, prod).count()
+    after_rows = read_tier(spark, prod)
+    after = after_rows.count()
     if after != before + staged.rows:
         store.unpublish(spark, staged)
         raise ReconciliationError(
             f"PROD holds {after} rows after the publish, expected {before} + {staged.rows}; undone")
-    enforce_gate(read_tier(spark, prod), "PROD")
+    if prior is not None or not before:
+        added = health_detail(new_rows, "PROD").first().asDict()
+        detail = combine_details(prior, added) if prior is not None else added
+    else:
+        detail = health_detail(after_rows, "PROD").first().asDict()
+    save_health(spark, prod, fingerprint(after_rows), detail)
+    failed = gate_failures(detail)
+    if failed:
+        raise QualityGateError("PROD", failed)
     return PromoteResult("SUCCESS", before, staged.rows, after, f"Promoted {labels}")
 
 

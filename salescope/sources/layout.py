@@ -23,6 +23,23 @@ from salescope.sources.inputs import read_input
 CLUSTER_KEYS = ["salesperson_key", "customer_key", "invoice_date_key"]
 
 
+# Input bytes per writing task; each task writes its month ranges as files of about this size or less.
+TARGET_TASK_BYTES = 256 * 1024 * 1024
+
+
+def tasks_for(df: DataFrame) -> int:
+    """Number of range partitions for a rewrite: input bytes over the target, at least the shuffle width."""
+    spark = df.sparkSession
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in df.inputFiles():
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return max(floor, -(-total // TARGET_TASK_BYTES))
+
+
 def clustered(df: DataFrame, partitions: int) -> DataFrame:
     """Range-partition by month and the cluster keys, sorted within each task."""
     return (df.repartitionByRange(partitions, F.col(MONTH_COL), *[F.col(c) for c in CLUSTER_KEYS])
@@ -36,7 +53,7 @@ def write_clustered_sale(sale: DataFrame, table: str, partitions: int | None = N
     Every input row is kept as often as it occurs; only ``MonthStart`` is added.
     """
     spark: SparkSession = sale.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or tasks_for(sale)
     rows = clustered(sale.select(*SALE_COLUMN_NAMES).withColumn(MONTH_COL, month_start("invoice_date_key")), n)
     options = {
         "parquet.bloom.filter.enabled#salesperson_key": "true",

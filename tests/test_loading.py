@@ -170,3 +170,24 @@ def test_month_reads_prune_partitions(spark, scratch):
     from salescope.operators.months import month_slice
     plan = month_slice(L.read_tier(spark, prod), 2020, 2)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(MonthStart" in plan and "2020-02-01" in plan
+
+
+def test_recorded_prod_diagnostic_equals_a_full_one(spark, scratch):
+    from salescope.operators.quality import health_detail
+    source = mini(spark)
+    dev, prod = tier(spark, scratch, "dev"), tier(spark, scratch, "prod")
+    L.backfill(spark, source, dev, prod).collect()
+    rows = L.read_tier(spark, prod)
+    recorded = L.load_health(spark, prod, L.fingerprint(rows))
+    assert recorded == health_detail(rows, "PROD").first().asDict()
+
+
+def test_dirty_history_is_caught_through_the_record(spark, scratch):
+    dev = tier(spark, scratch, "dev", mini(spark, [2, 3]))
+    prod = tier(spark, scratch, "prod", mini(spark, [6], k6={"city_key": None}))
+    with pytest.raises(QualityGateError):
+        L.promote(spark, dev, prod)
+    dev2 = tier(spark, scratch, "dev2", mini(spark, [1]))
+    with pytest.raises(QualityGateError, match="city_key"):
+        L.promote(spark, dev2, prod)
+    assert keys(spark, prod) == [1, 2, 3, 6]
