@@ -51,18 +51,22 @@ def sales_measures(sale: DataFrame, city_dim: DataFrame, city_raw: DataFrame | N
                     "Quantity", "Transactions"))
 
 
-def monthly_grid(rows: DataFrame, groups: list[str], value: str | Column) -> DataFrame:
+def monthly_grid(rows: DataFrame, groups: list[str], value: str | Column,
+                 extra: dict[str, str] | None = None) -> DataFrame:
     """Gap-free monthly series of ``sum(value)`` per group.
 
     ``rows`` are dated fact rows with ``MonthStart``. The span runs from the
     first to the last month with a sale over all groups; every group that
     occurs gets every month of it, 0 where it had no rows. Also returns the
     span bounds and the greatest invoice date, for completeness tests.
+    ``extra`` adds further sums (name -> column) from the same aggregation.
     The span is found with a window over the handful of group rows, so no
     cross join is needed.
     """
+    extra = extra or {}
     vals = rows.groupBy(*groups, MONTH_COL).agg(
-        money_sum(value).alias("Value"), F.max("invoice_date_key").alias("__last"))
+        money_sum(value).alias("Value"), F.max("invoice_date_key").alias("__last"),
+        *[money_sum(col).alias(name) for name, col in extra.items()])
     every = Window.partitionBy()
     spans = (vals.groupBy(*groups)
              .agg(F.min(MONTH_COL).alias("lo"), F.max(MONTH_COL).alias("hi"), F.max("__last").alias("last"))
@@ -70,12 +74,15 @@ def monthly_grid(rows: DataFrame, groups: list[str], value: str | Column) -> Dat
                      F.max("hi").over(every).alias("SpanEnd"), F.max("last").over(every).alias("LastDate")))
     grid = spans.select(*groups, "SpanStart", "SpanEnd", "LastDate",
                         F.explode(month_sequence(F.col("SpanStart"), F.col("SpanEnd"))).alias(MONTH_COL))
-    right = vals.select(*[F.col(g).alias(f"__r_{g}") for g in groups], F.col(MONTH_COL).alias("__r_m"), "Value")
+    right = vals.select(*[F.col(g).alias(f"__r_{g}") for g in groups], F.col(MONTH_COL).alias("__r_m"), "Value",
+                        *extra)
     cond = grid[MONTH_COL] == right["__r_m"]
     for g in groups:
         cond = cond & grid[g].eqNullSafe(right[f"__r_{g}"])
     joined = grid.join(right, cond, "left")
-    return joined.select(*groups, MONTH_COL, F.coalesce("Value", F.lit(0).cast("decimal(38,2)")).alias("Value"),
+    zero = F.lit(0).cast("decimal(38,2)")
+    return joined.select(*groups, MONTH_COL, F.coalesce("Value", zero).alias("Value"),
+                         *[F.coalesce(name, zero).alias(name) for name in extra],
                          "SpanStart", "SpanEnd", "LastDate")
 
 

@@ -534,3 +534,83 @@ SELECT CAST(date_trunc('month', delivery_date_key) AS DATE) AS MonthStart,
        CAST(count(*) AS BIGINT) AS Rows
 FROM sale WHERE delivery_date_key IS NOT NULL GROUP BY 1
 """
+
+
+# --------------------------------------------------------------------------- time intelligence and categories
+
+def monthly_time_intelligence(sale: DataFrame) -> DataFrame:
+    """Company revenue and profit per month with their YTD, prior-year value and growth.
+
+    The report keeps these as separate measures for each metric; here they are
+    one table on the gap-free month axis, computed with windows over the
+    monthly rows (the fact is scanned and aggregated once).
+    """
+    j = (monthly_grid(dated(sale), [], "total_excluding_tax", extra={"Profit": "profit"})
+         .select(MONTH_COL, F.col("Value").alias("Revenue"), "Profit"))
+    ytd = (Window.partitionBy(F.year(MONTH_COL)).orderBy(MONTH_COL)
+           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    prior = Window.orderBy(MONTH_COL)
+    out = j.select(MONTH_COL, "Revenue", "Profit",
+                   F.sum("Revenue").over(ytd).cast("decimal(38,2)").alias("Revenue_YTD"),
+                   F.sum("Profit").over(ytd).cast("decimal(38,2)").alias("Profit_YTD"),
+                   F.lag("Revenue", 12).over(prior).cast("decimal(38,2)").alias("Revenue_PY"),
+                   F.lag("Profit", 12).over(prior).cast("decimal(38,2)").alias("Profit_PY"))
+    return out.select("*",
+                      exact_pct(F.col("Revenue") - F.col("Revenue_PY"), F.col("Revenue_PY")).alias("Revenue_YoY_Pct"),
+                      exact_pct(F.col("Profit") - F.col("Profit_PY"), F.abs(F.col("Profit_PY"))).alias("Profit_YoY_Pct"),
+                      exact_pct(F.col("Profit"), F.col("Revenue")).alias("MarginPct"))
+
+
+def customer_category_revenue(sale: DataFrame, customer_dim: DataFrame,
+                              customer_raw: DataFrame | None = None) -> DataFrame:
+    """Revenue, profit, margin and customers per customer category and year.
+
+    The fact is reduced to customer x year before meeting the customer
+    dimension, which grows with the business.
+    """
+    per = dated(sale).groupBy("customer_key", F.year("invoice_date_key").alias("Year")).agg(
+        F.sum("total_excluding_tax").alias("rev"), F.sum("profit").alias("prof"))
+    cats = bounded_broadcast(customer_dim.select(F.col("CustomerKey").alias("__u"), "Category"), customer_raw)
+    j = per.join(cats, per["customer_key"] == cats["__u"], "left")
+    agg = j.groupBy("Category", "Year").agg(money_sum("rev").alias("Revenue"), money_sum("prof").alias("Profit"),
+                                            F.count("customer_key").cast("bigint").alias("Customers"))
+    return agg.select("Category", "Year", "Revenue", "Profit",
+                      exact_pct(F.col("Profit"), F.col("Revenue")).alias("MarginPct"), "Customers")
+
+
+def run_monthly_time_intelligence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly_time_intelligence(_sale(spark, data_dir))
+
+
+def run_customer_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_input(spark, data_dir, "retail_customer")
+    return customer_category_revenue(_sale(spark, data_dir), clean_customer_dim(raw), raw)
+
+
+MONTHLY_TIME_INTELLIGENCE_SQL = f"""
+WITH r AS (SELECT MonthStart, Value AS Revenue FROM ({company_grid_sql('total_excluding_tax')})),
+ p AS (SELECT MonthStart, Value AS Profit FROM ({company_grid_sql('profit')})),
+ j AS (SELECT r.MonthStart, r.Revenue, p.Profit FROM r JOIN p USING (MonthStart)),
+ w AS (SELECT *,
+         CAST(sum(Revenue) OVER (PARTITION BY year(MonthStart) ORDER BY MonthStart
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,2)) AS Revenue_YTD,
+         CAST(sum(Profit) OVER (PARTITION BY year(MonthStart) ORDER BY MonthStart
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,2)) AS Profit_YTD,
+         CAST(lag(Revenue, 12) OVER (ORDER BY MonthStart) AS DECIMAL(38,2)) AS Revenue_PY,
+         CAST(lag(Profit, 12) OVER (ORDER BY MonthStart) AS DECIMAL(38,2)) AS Profit_PY
+       FROM j)
+SELECT MonthStart, Revenue, Profit, Revenue_YTD, Profit_YTD, Revenue_PY, Profit_PY,
+       {pct_sql('Revenue - Revenue_PY', 'Revenue_PY')} AS Revenue_YoY_Pct,
+       {pct_sql('Profit - Profit_PY', 'abs(Profit_PY)')} AS Profit_YoY_Pct,
+       {pct_sql('Profit', 'Revenue')} AS MarginPct
+FROM w
+"""
+
+CUSTOMER_CATEGORY_REVENUE_SQL = f"""
+WITH r AS (SELECT u.Category, CAST(year(s.invoice_date_key) AS INTEGER) AS Year,
+                  CAST(sum(s.total_excluding_tax) AS DECIMAL(38,2)) AS Revenue, CAST(sum(s.profit) AS DECIMAL(38,2)) AS Profit,
+                  CAST(count(DISTINCT s.customer_key) AS BIGINT) AS Customers
+           FROM sale s LEFT JOIN ({CLEAN_CUSTOMER_DIM_SQL}) u ON s.customer_key = u.CustomerKey
+           WHERE s.invoice_date_key IS NOT NULL GROUP BY 1, 2)
+SELECT Category, Year, Revenue, Profit, {pct_sql('Profit', 'Revenue')} AS MarginPct, Customers FROM r
+"""
