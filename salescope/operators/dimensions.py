@@ -102,15 +102,22 @@ def with_territory(sale: DataFrame, city_dim: DataFrame, city_raw: DataFrame | N
     return sale.join(lookup, sale["city_key"] == lookup["__ck"], "left").drop("__ck")
 
 
+DATE_ROLES = {"invoice": "invoice_date_key", "delivery": "delivery_date_key"}
+
+
 def sales_with_dimensions(sale: DataFrame, city_dim: DataFrame, customer_dim: DataFrame,
                           stock_dim: DataFrame, employee_dim: DataFrame,
-                          proofs: dict[str, DataFrame] | None = None) -> DataFrame:
+                          proofs: dict[str, DataFrame] | None = None, date_role: str = "invoice") -> DataFrame:
     """Each sale line with city, customer, product, salesperson and calendar attributes.
 
     Left joins keep every fact row. Small dimensions are broadcast after a
     size check; a large one (the customer dimension grows with the business)
     is shuffle-joined, and adaptive execution splits the hot cash-sale key.
+    ``date_role`` picks the date behind the calendar columns: the invoice
+    date (default) or the delivery date.
     """
+    if date_role not in DATE_ROLES:
+        raise ValueError(f"date_role must be one of {sorted(DATE_ROLES)}, not {date_role!r}")
     proofs = proofs or {}
     city = bounded_broadcast(city_dim.select(F.col("CityKey").alias("__c"), "Territory", "State", "City"),
                              proofs.get("city"))
@@ -124,7 +131,7 @@ def sales_with_dimensions(sale: DataFrame, city_dim: DataFrame, customer_dim: Da
            .join(cust, sale["customer_key"] == cust["__u"], "left")
            .join(item, sale["stock_item_key"] == item["__i"], "left")
            .join(emp, sale["salesperson_key"] == emp["__e"], "left"))
-    d = F.col("invoice_date_key")
+    d = F.col(DATE_ROLES[date_role])
     return out.select(
         F.col("sale_key").alias("SaleKey"), month_start(d).alias("MonthStart"),
         F.year(d).alias("Year"), F.quarter(d).alias("Quarter"),

@@ -38,6 +38,23 @@ def dated(sale: DataFrame) -> DataFrame:
             .withColumn(MONTH_COL, month_start("invoice_date_key")))
 
 
+def measures(model: DataFrame, by: list[str], where: Column | None = None) -> DataFrame:
+    """Revenue, profit, margin, quantity and transactions at any grain of the star-schema view.
+
+    ``model`` is :func:`salescope.operators.dimensions.sales_with_dimensions`
+    output (or a filtered view of it); ``where`` is applied before grouping,
+    the way a report's filters apply before its measures. Grouping on no
+    columns gives the grand total.
+    """
+    rows = model.where(where) if where is not None else model
+    grouped = rows.groupBy(*by) if by else rows.groupBy()
+    agg = grouped.agg(money_sum("Revenue").alias("Revenue"), money_sum("Profit").alias("Profit"),
+                      F.sum("Quantity").cast("bigint").alias("Quantity"),
+                      F.count_distinct("SaleKey").cast("bigint").alias("Transactions"))
+    return agg.select(*by, "Revenue", "Profit", exact_pct(F.col("Profit"), F.col("Revenue")).alias("MarginPct"),
+                      "Quantity", "Transactions")
+
+
 def sales_measures(sale: DataFrame, city_dim: DataFrame, city_raw: DataFrame | None = None) -> DataFrame:
     """Revenue, profit, margin, quantity and transactions per territory and month."""
     rows = with_territory(dated(sale), city_dim, city_raw)

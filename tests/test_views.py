@@ -61,3 +61,30 @@ def test_year_to_date_and_rolling_total_on_the_six_rows(spark):
     months = [dt.date(2019, 12, 1), dt.date(2020, 1, 1), dt.date(2020, 2, 1), dt.date(2020, 3, 1)]
     assert [ytd[m] for m in months] == [D("10.00"), D("100.00"), D("400.00"), D("450.00")]
     assert [roll[m] for m in months] == [D("10.00"), D("110.00"), D("410.00"), D("460.00")]
+
+
+def test_generic_measures_agree_with_territory_measures(spark):
+    import os
+    from pyspark.sql import functions as F
+    from salescope.operators import dimensions as Dm
+    from salescope.operators.measures import measures, run_sales_measures
+    from tests.conftest import data_root
+    folder = os.path.join(data_root(), "sf0.001")
+    model = Dm.run_sales_with_dimensions(spark, folder)
+    got = measures(model, ["Territory", "MonthStart"], F.col("MonthStart").isNotNull())
+    expected = run_sales_measures(spark, folder)
+    assert got.exceptAll(expected.select(*got.columns)).isEmpty()
+    assert expected.select(*got.columns).exceptAll(got).isEmpty()
+    total = measures(model, []).first()
+    assert total.Revenue == model.agg(F.sum("Revenue")).first()[0]
+
+
+def test_delivery_date_role(spark):
+    from salescope.operators import dimensions as Dm
+    sale = sale_rows(spark, [{"sale_key": 1, "invoice_date_key": "2020-01-30", "delivery_date_key": "2020-02-02"}])
+    empty = spark.createDataFrame([], "CityKey bigint, Territory string, State string, City string")
+    cust = spark.createDataFrame([], "CustomerKey bigint, Customer string, BuyingGroup string")
+    item = spark.createDataFrame([], "StockItemKey bigint, StockItem string")
+    emp = spark.createDataFrame([], "EmployeeKey bigint, Employee string")
+    row = Dm.sales_with_dimensions(sale, empty, cust, item, emp, date_role="delivery").first()
+    assert row.MonthStart == dt.date(2020, 2, 1) and row.Territory is None
