@@ -10,7 +10,7 @@
   only the buckets holding extract keys are rewritten.
 
 Both are idempotent: applying the same batch or extract again yields the
-same table.
+same table. Each first finishes a publish that an earlier run left pending.
 """
 
 from __future__ import annotations
@@ -73,6 +73,7 @@ def merge_monthly_measures(spark: SparkSession, table: str, batch: DataFrame, hi
     the touched months are read from it. Rows of a touched month that the
     batch did not touch are carried over unchanged. Returns the table after.
     """
+    store.recover_partitions(spark, table)
     touched = with_territory(dated(batch), city_dim, city_raw).select("Territory", MONTH_COL).distinct()
     months = sorted({r[MONTH_COL] for r in touched.select(MONTH_COL).distinct().collect()})
     if not months:
@@ -120,6 +121,7 @@ def upsert_customer_dim(spark: SparkSession, table: str, extract: DataFrame) ->
     Keys absent from the extract keep their stored row. Returns the
     dimension afterwards (without the version and bucket columns).
     """
+    store.recover_partitions(spark, table)
     incoming = current_customers(extract)
     buckets = sorted({r[BUCKET_COL] for r in incoming.select(BUCKET_COL).distinct().collect()})
     if buckets:
