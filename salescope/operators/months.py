@@ -102,10 +102,12 @@ def unloaded_late_rows(source: DataFrame, prod: DataFrame) -> DataFrame:
     """SOURCE rows of months PROD already holds whose key PROD lacks.
 
     Month-level loading never brings these in: their month counts as loaded.
+    The month list is broadcast (after its size check), so fact rows are never
+    shuffled by month, which would put a whole month into one task.
     """
     rows = source.where(F.col("invoice_date_key").isNotNull()).withColumn(
         MONTH_COL, month_start("invoice_date_key"))
-    held = months_present(prod)
+    held = bounded_broadcast(months_present(prod))
     in_held = rows.join(held, MONTH_COL, "left_semi")
     keys = prod.select("sale_key").where(F.col("sale_key").isNotNull())
     return in_held.join(keys, "sale_key", "left_anti").select(*SALE_COLUMN_NAMES, MONTH_COL)

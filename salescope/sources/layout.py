@@ -41,9 +41,13 @@ def tasks_for(df: DataFrame) -> int:
 
 
 def clustered(df: DataFrame, partitions: int) -> DataFrame:
-    """Range-partition by month and the cluster keys, sorted within each task."""
-    return (df.repartitionByRange(partitions, F.col(MONTH_COL), *[F.col(c) for c in CLUSTER_KEYS])
-            .sortWithinPartitions(MONTH_COL, *CLUSTER_KEYS))
+    """Range-partition by month and the cluster keys, sorted within each task.
+
+    The sale key ends the range key, so even a single hot (month, salesperson,
+    customer, date) value is split across tasks at sampled key boundaries.
+    """
+    keys = [MONTH_COL, *CLUSTER_KEYS, "sale_key"]
+    return df.repartitionByRange(partitions, *[F.col(c) for c in keys]).sortWithinPartitions(*keys)
 
 
 def write_clustered_sale(sale: DataFrame, table: str, partitions: int | None = None,

@@ -47,3 +47,12 @@ def test_clustered_layout_keeps_every_row(spark, scratch):
     plan = out.where((F.col("MonthStart") == "2021-07-01") & (F.col("salesperson_key") == 3))._jdf.queryExecution() \
         .executedPlan().toString()
     assert "PartitionFilters" in plan and "salesperson_key" in plan
+
+
+def test_a_hot_value_is_spread_over_tasks(spark, scratch):
+    from salescope.functions.calendar import month_start
+    from tests.rows import sale_rows
+    rows = sale_rows(spark, [{"sale_key": i, "invoice_date_key": "2020-01-01", "customer_key": 0} for i in range(4000)])
+    parts = layout.clustered(rows.withColumn("MonthStart", month_start("invoice_date_key")), 4)
+    sizes = [n for n in parts.rdd.glom().map(len).collect()]
+    assert len(sizes) == 4 and max(sizes) < 2000
