@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from salescope.functions.joins import bounded_broadcast
 from salescope.functions.numeric import exact_pct
 from salescope.functions.sqltext import clean_sql, pct_sql
-from salescope.functions.text import clean_text, name_key
+from salescope.functions.text import name_key
 from salescope.operators.dimensions import CLEAN_CITY_DIM_SQL, clean_city_dim, clean_employee_dim
-from salescope.operators.measures import dated, money_sum
+from salescope.operators.measures import dated
 from salescope.operators.views import SALES_BASE_VIEW_SQL, sales_base
 from salescope.session import ensure_checkpoint_dir
 from salescope.sources.inputs import read_input
@@ -73,12 +73,15 @@ def territory_filter(base: DataFrame, city_dim: DataFrame, grants: DataFrame, pr
 def principal_visibility(sale: DataFrame, city_dim: DataFrame, grants: DataFrame) -> DataFrame:
     """Rows and revenue each granted principal sees under the territory filter.
 
-    One pass over the fact: it is reduced to cities first, then attributed to
+    One pass over the fact: it is reduced to cities first (materialised in
+    the shared checkpoint folder, a few thousand rows), then attributed to
     territories and principals, all of which are small.
     """
     g = normalised_grants(grants)
     principals = g.groupBy("Principal").agg(F.max(F.col("Role").isin(*SEES_ALL_ROLES)).alias("SeesAll"))
-    by_city = sale.groupBy("city_key").agg(F.count(F.lit(1)).alias("n"), F.sum("total_excluding_tax").alias("rev"))
+    ensure_checkpoint_dir(sale.sparkSession)
+    by_city = (sale.groupBy("city_key").agg(F.count(F.lit(1)).alias("n"), F.sum("total_excluding_tax").alias("rev"))
+               .checkpoint())
     total = by_city.agg(F.sum("n").alias("n"), F.sum("rev").alias("rev")).first()
     by_terr = (by_city.join(_city_territory(city_dim), by_city["city_key"] == F.col("__ck"), "inner")
                .groupBy("TerritoryKey").agg(F.sum("n").alias("n"), F.sum("rev").alias("rev")))
@@ -101,14 +104,14 @@ def territory_manager_scorecard(sale: DataFrame, city_dim: DataFrame, grants: Da
     g = normalised_grants(grants)
     principals = g.groupBy("Principal").agg(F.max(F.col("Role").isin(*SEES_ALL_ROLES)).alias("SeesAll"))
     managers = principals.where(~F.col("SeesAll")).select("Principal")
-    rows = dated(sale)
-    bounds = rows.agg(F.min(F.year("invoice_date_key")).alias("lo"), F.max(F.year("invoice_date_key")).alias("hi")).first()
+    ensure_checkpoint_dir(sale.sparkSession)
+    by_city = (dated(sale).groupBy("city_key", F.year("invoice_date_key").alias("Year"))
+               .agg(F.sum("total_excluding_tax").alias("rev"), F.sum("profit").alias("prof")).checkpoint())
+    bounds = by_city.agg(F.min("Year").alias("lo"), F.max("Year").alias("hi")).first()
     if bounds["lo"] is None:
         years = managers.select("Principal", F.lit(None).cast("int").alias("Year")).where(F.lit(False))
     else:
         years = managers.select("Principal", F.explode(F.sequence(F.lit(bounds["lo"]), F.lit(bounds["hi"]))).alias("Year"))
-    by_city = rows.groupBy("city_key", F.year("invoice_date_key").alias("Year")).agg(
-        F.sum("total_excluding_tax").alias("rev"), F.sum("profit").alias("prof"))
     by_terr = (by_city.join(_city_territory(city_dim), by_city["city_key"] == F.col("__ck"), "inner")
                .groupBy("TerritoryKey", "Year").agg(F.sum("rev").alias("rev"), F.sum("prof").alias("prof")))
     managed = (g.where((F.col("Role") == "manager") & F.col("TerritoryKey").isNotNull())

@@ -1,5 +1,3 @@
-import pytest
-
 from salescope.operators import access
 from salescope.operators.views import sales_base
 from tests.rows import sale_rows
