@@ -1,4 +1,4 @@
-"""Fragments of DuckDB SQL shared by the reference queries used in tests."""
+"""Fragments of DuckDB SQL shared by the expected-result queries that tests compare with."""
 
 from __future__ import annotations
 

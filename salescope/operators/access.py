@@ -258,7 +258,7 @@ def run_management_chain_rollup(spark: SparkSession, data_dir: str) -> DataFrame
     return management_chain_rollup(read_input(spark, data_dir, "sale"), clean_employee_dim(raw), raw)
 
 
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------------------- expected-result SQL (DuckDB)
 
 _GRANTS = (f"SELECT lower({clean_sql('principal')}) AS Principal, lower({clean_sql('role')}) AS Role, "
            f"lower({clean_sql('territory')}) AS TerritoryKey FROM access_grant")

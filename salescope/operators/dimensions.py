@@ -176,7 +176,7 @@ def run_sales_with_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
         clean_employee_dim(raw["employee"]), proofs=raw)
 
 
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------------------- expected-result SQL (DuckDB)
 
 def _current_sql(table: str, key: str, select: str) -> str:
     return (f"SELECT {select} FROM (SELECT *, row_number() OVER (PARTITION BY {key} "

@@ -273,7 +273,7 @@ def run_trend_forecast(spark: SparkSession, data_dir: str, horizon: int = 12) ->
     return trend_forecast(read_input(spark, data_dir, "sale"), dim, horizon, raw)
 
 
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------------------- expected-result SQL (DuckDB)
 
 TERRITORY_ROWS_SQL = f"""
 SELECT s.*, c.Territory, CAST(date_trunc('month', s.invoice_date_key) AS DATE) AS MonthStart

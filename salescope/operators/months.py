@@ -143,7 +143,7 @@ def run_late_arrivals_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_arrivals_by_load(read_input(spark, data_dir, "sale"), read_input(spark, data_dir, "lineage"))
 
 
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------------------- expected-result SQL (DuckDB)
 
 MONTH_SLICE_SQL = """
 SELECT * FROM sale WHERE invoice_date_key >= DATE '2023-02-01' AND invoice_date_key < DATE '2023-03-01'

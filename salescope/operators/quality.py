@@ -262,7 +262,7 @@ def run_month_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return month_quality_report(read_input(spark, data_dir, "sale"))
 
 
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------------------- expected-result SQL (DuckDB)
 
 ENVIRONMENT_HEALTH_CHECK_SQL = """
 SELECT 'SOURCE' AS Database_Name, CAST(count(*) AS BIGINT) AS Row_Count,

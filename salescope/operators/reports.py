@@ -358,7 +358,7 @@ REPORT_DATASETS = {
 }
 
 
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------------------- expected-result SQL (DuckDB)
 
 _CITY = f"({CLEAN_CITY_DIM_SQL})"
 

@@ -92,7 +92,7 @@ def run_view_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return view_row_counts(read_input(spark, data_dir, "sale"))
 
 
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------------------- expected-result SQL (DuckDB)
 
 SALES_BASE_VIEW_SQL = """
 SELECT sale_key AS SaleKey, city_key AS CityKey, customer_key AS CustomerKey,

@@ -1,4 +1,4 @@
-"""Compare a Spark DataFrame with DuckDB's answer to reference SQL."""
+"""Compare a Spark DataFrame with DuckDB's answer to the SQL that states the expected result."""
 
 from __future__ import annotations
 

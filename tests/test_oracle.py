@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns what DuckDB returns on the same tables."""
+"""Every query with expected-result SQL returns what DuckDB returns on the same tables."""
 
 import os
 
@@ -70,6 +70,6 @@ def oracles():
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, oracles, folder, name):
+def test_matches_expected_result_sql(spark, oracles, folder, name):
     run, sql = CASES[name]
     assert_same(run(spark, os.path.join(data_root(), folder)), oracles[folder], sql)
