@@ -214,6 +214,7 @@ def management_chain_rollup(sale: DataFrame, employee_dim: DataFrame,
 
 
 # --------------------------------------------------------------------------- jobs
+# Each job reads its input tables from a data folder and runs the operator with its defaults.
 
 def run_territory_row_filter(spark: SparkSession, data_dir: str, principal: str = "Lakeside_Manager",
                              enabled: bool = True) -> DataFrame:

@@ -31,6 +31,7 @@ PERCENTILE_ACCURACY = 10_000
 
 
 def approx_distinct_customers_by_month(sale: DataFrame, lg_nom_entries: int = THETA_LG_NOM_ENTRIES) -> DataFrame:
+    """Exact rows and a Theta-sketch estimate of distinct non-null customers per month."""
     rows = dated(sale)
     return (rows.groupBy(MONTH_COL)
             .agg(F.count(F.lit(1)).cast("bigint").alias("Rows"),
@@ -40,6 +41,7 @@ def approx_distinct_customers_by_month(sale: DataFrame, lg_nom_entries: int = TH
 
 def approx_sale_value_percentiles(sale: DataFrame, city_dim: DataFrame, city_raw: DataFrame | None = None,
                                   accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
+    """Rows and approximate median, 90th and 99th percentile of line revenue per territory."""
     rows = with_territory(sale, city_dim, city_raw)
     q = F.percentile_approx("total_excluding_tax", [0.5, 0.9, 0.99], accuracy)
     agg = rows.groupBy("Territory").agg(F.count(F.lit(1)).cast("bigint").alias("Rows"), q.alias("q"))
@@ -48,6 +50,7 @@ def approx_sale_value_percentiles(sale: DataFrame, city_dim: DataFrame, city_raw
 
 
 def approx_top_stock_items(sale: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` products with the most units sold, ties to the smaller key."""
     totals = (sale.where(F.col("stock_item_key").isNotNull())
               .groupBy(F.col("stock_item_key").alias("StockItemKey"))
               .agg(F.sum("quantity").cast("double").alias("Quantity_Est")))

@@ -30,6 +30,7 @@ def current_rows(df: DataFrame, key: str, version_col: str = "valid_from") -> Da
 
 
 def clean_city_dim(city: DataFrame) -> DataFrame:
+    """Current cleaned row per city key: name, state, country, territory and population."""
     cur = current_rows(city, "city_key")
     return cur.select(
         F.col("city_key").alias("CityKey"),
@@ -41,6 +42,7 @@ def clean_city_dim(city: DataFrame) -> DataFrame:
 
 
 def clean_customer_dim(customer: DataFrame) -> DataFrame:
+    """Current cleaned row per customer key; key 0 (cash sales) is an ordinary customer."""
     cur = current_rows(customer, "customer_key")
     return cur.select(
         F.col("customer_key").alias("CustomerKey"),
@@ -53,6 +55,7 @@ def clean_customer_dim(customer: DataFrame) -> DataFrame:
 
 
 def clean_stock_item_dim(stock_item: DataFrame) -> DataFrame:
+    """Current cleaned row per stock item key, with that version's unit price."""
     cur = current_rows(stock_item, "stock_item_key")
     return cur.select(
         F.col("stock_item_key").alias("StockItemKey"),
@@ -141,6 +144,7 @@ def sales_with_dimensions(sale: DataFrame, city_dim: DataFrame, customer_dim: Da
 
 
 # --------------------------------------------------------------------------- jobs
+# Each job reads its input tables from a data folder and runs the operator with its defaults.
 
 def run_clean_city_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_city_dim(read_input(spark, data_dir, "city"))

@@ -29,6 +29,7 @@ def metric_column(metric: str) -> str:
 
 
 def money_sum(c: str | Column) -> Column:
+    """Sum of a money column as ``decimal(38,2)``."""
     return F.sum(c).cast("decimal(38,2)")
 
 
@@ -226,6 +227,7 @@ def trend_forecast(sale: DataFrame, city_dim: DataFrame, horizon: int = 12,
 
 
 # --------------------------------------------------------------------------- jobs
+# Each job reads its input tables from a data folder and runs the operator with its defaults.
 
 def _city(spark: SparkSession, data_dir: str):
     raw = read_input(spark, data_dir, "city")

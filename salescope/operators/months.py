@@ -134,6 +134,7 @@ def late_arrivals_by_load(sale: DataFrame, lineage: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------------------------- jobs
+# Each job reads its input tables from a data folder and runs the operator with its defaults.
 
 def run_month_slice(spark: SparkSession, data_dir: str, year: int = 2023, month: int = 2) -> DataFrame:
     return month_slice(read_input(spark, data_dir, "sale"), year, month).select(*SALE_COLUMN_NAMES)

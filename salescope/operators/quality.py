@@ -241,6 +241,7 @@ def month_quality_report(sale: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------------------------- jobs
+# Each job reads its input tables from a data folder and runs the operator with its defaults.
 
 def run_environment_health_check(spark: SparkSession, data_dir: str, tier: str = "SOURCE") -> DataFrame:
     return health_detail(read_input(spark, data_dir, "sale"), tier)

@@ -70,6 +70,7 @@ def headline_kpis(sale: DataFrame, city_dim: DataFrame, city_raw: DataFrame | No
 
 
 def annual_revenue_vs_target(sale: DataFrame, targets: DataFrame) -> DataFrame:
+    """Revenue (every dated row) against the summed monthly targets per year, with green/red status."""
     revenue = dated(sale).groupBy(F.year("invoice_date_key").alias("Year")).agg(
         money_sum("total_excluding_tax").alias("Revenue"))
     target = targets.groupBy(F.year(MONTH_COL).alias("Year")).agg(money_sum("TargetRevenue").alias("Target"))
@@ -86,11 +87,13 @@ def company_series(sale: DataFrame, metric: str = "Revenue") -> DataFrame:
 
 
 def monthly_trend(sale: DataFrame, metric: str = "Revenue") -> DataFrame:
+    """The metric per month over the whole history, 0 for months without sales."""
     return company_series(sale, metric).select(MONTH_COL, "Value")
 
 
 def territory_share(sale: DataFrame, city_dim: DataFrame, metric: str = "Revenue",
                     city_raw: DataFrame | None = None) -> DataFrame:
+    """The metric per territory (NULL is its own group) and its exact share of the total."""
     col = metric_column(metric)
     by_city = sale.groupBy("city_key").agg(F.sum(col).alias("v"))
     lookup = _city_lookup(city_dim, city_raw, "Territory")
@@ -101,12 +104,14 @@ def territory_share(sale: DataFrame, city_dim: DataFrame, metric: str = "Revenue
 
 
 def revenue_forecast(sale: DataFrame, horizon: int = 12) -> DataFrame:
+    """Company monthly revenue with a linear trend fitted on complete months, projected ``horizon`` months."""
     series = company_series(sale, "Revenue")
     return linear_trend(series, [], "Value", complete_month(), horizon, "Actual")
 
 
 def revenue_by_salesperson(sale: DataFrame, employee_dim: DataFrame,
                            employee_raw: DataFrame | None = None) -> DataFrame:
+    """Revenue over the whole history and its rank for every salesperson key, with the name."""
     revenue = (sale.where(F.col("salesperson_key").isNotNull())
                .groupBy(F.col("salesperson_key").alias("SalespersonKey"))
                .agg(money_sum("total_excluding_tax").alias("Revenue")))
@@ -118,6 +123,7 @@ def revenue_by_salesperson(sale: DataFrame, employee_dim: DataFrame,
 
 
 def monthly_target_variance(sale: DataFrame, targets: DataFrame) -> DataFrame:
+    """Company revenue against the summed salesperson targets per month, with variance and variance percent."""
     revenue = dated(sale).groupBy(MONTH_COL).agg(money_sum("total_excluding_tax").alias("Revenue"))
     target = targets.groupBy(MONTH_COL).agg(money_sum("TargetRevenue").alias("Target"))
     j = revenue.join(target, MONTH_COL, "full_outer")
@@ -128,6 +134,7 @@ def monthly_target_variance(sale: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def quarterly_ytd_vs_target(sale: DataFrame, targets: DataFrame) -> DataFrame:
+    """Cumulative revenue and target at each quarter end; quarter 4 equals the annual totals."""
     d = F.col("invoice_date_key")
     revenue = dated(sale).groupBy(F.year(d).alias("Year"), F.quarter(d).alias("Quarter")).agg(
         money_sum("total_excluding_tax").alias("q_rev"))
@@ -144,6 +151,7 @@ def quarterly_ytd_vs_target(sale: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def product_margin(sale: DataFrame, stock_dim: DataFrame, stock_raw: DataFrame | None = None) -> DataFrame:
+    """Revenue, profit and exact margin per product key (never grouped by name)."""
     per = sale.groupBy(F.col("stock_item_key").alias("StockItemKey")).agg(
         money_sum("total_excluding_tax").alias("Revenue"), money_sum("profit").alias("Profit"))
     names = bounded_broadcast(stock_dim.select(F.col("StockItemKey").alias("__i"), "StockItem"), stock_raw)
@@ -167,11 +175,13 @@ def buying_group_profit_stream(sale: DataFrame, customer_dim: DataFrame, metric:
 
 
 def volume_vs_revenue(sale: DataFrame) -> DataFrame:
+    """Units sold (returns negative) against revenue per product key."""
     return sale.groupBy(F.col("stock_item_key").alias("StockItemKey")).agg(
         F.sum("quantity").cast("bigint").alias("Quantity"), money_sum("total_excluding_tax").alias("Revenue"))
 
 
 def shipping_days_by_territory(sale: DataFrame, city_dim: DataFrame, city_raw: DataFrame | None = None) -> DataFrame:
+    """Mean whole days from invoice to delivery per territory; undelivered or undated rows are skipped."""
     days = F.datediff("delivery_date_key", "invoice_date_key")
     per = sale.groupBy("city_key").agg(F.count(days).alias("n"), F.sum(days).alias("s"))
     lookup = _city_lookup(city_dim, city_raw, "Territory")
@@ -183,11 +193,13 @@ def shipping_days_by_territory(sale: DataFrame, city_dim: DataFrame, city_raw: D
 
 
 def rolling_12m_forecast(sale: DataFrame, horizon: int = 12) -> DataFrame:
+    """Rolling twelve-month revenue with a trend fitted on full windows of complete months."""
     series = rolling_12(company_series(sale, "Revenue"), [])
     return linear_trend(series, [], "Rolling12", F.col("Full") & complete_month(), horizon, "Rolling12")
 
 
 def city_sales_map(sale: DataFrame, city_dim: DataFrame, city_raw: DataFrame | None = None) -> DataFrame:
+    """Revenue and profit per city key with the city's name, state and territory."""
     per = sale.groupBy(F.col("city_key").alias("CityKey")).agg(
         money_sum("total_excluding_tax").alias("Revenue"), money_sum("profit").alias("Profit"))
     lookup = _city_lookup(city_dim, city_raw, "City", "State", "Territory")
@@ -215,6 +227,7 @@ def top_customers(sale: DataFrame, customer_dim: DataFrame, n: int = 20) -> Data
 
 def city_detail_drillthrough(sale: DataFrame, city_dim: DataFrame, territory: str = "Lakeside",
                              city_raw: DataFrame | None = None) -> DataFrame:
+    """Revenue, profit and quantity per city of one territory (matched ignoring case and edge spaces)."""
     cities = (city_dim.where(F.lower(F.col("Territory")) == F.lit(territory.strip().lower()))
               .select(F.col("CityKey").alias("__ck"), "State", "City"))
     keys = bounded_broadcast(cities.select("__ck"), city_raw)
@@ -227,6 +240,7 @@ def city_detail_drillthrough(sale: DataFrame, city_dim: DataFrame, territory: st
 
 
 def chiller_dry_item_mix(sale: DataFrame, city_dim: DataFrame, city_raw: DataFrame | None = None) -> DataFrame:
+    """Chilled and dry item volumes per territory and year, with the exact chilled share."""
     per = dated(sale).groupBy("city_key", F.year("invoice_date_key").alias("Year")).agg(
         F.sum("total_chiller_items").alias("c"), F.sum("total_dry_items").alias("d"))
     lookup = _city_lookup(city_dim, city_raw, "Territory")
@@ -239,6 +253,7 @@ def chiller_dry_item_mix(sale: DataFrame, city_dim: DataFrame, city_raw: DataFra
 
 
 def revenue_by_delivery_month(sale: DataFrame) -> DataFrame:
+    """Revenue, profit and rows per delivery month (the delivery date role); undelivered rows left out."""
     return (sale.where(F.col("delivery_date_key").isNotNull())
             .groupBy(month_start("delivery_date_key").alias(MONTH_COL))
             .agg(money_sum("total_excluding_tax").alias("Revenue"), money_sum("profit").alias("Profit"),
@@ -246,6 +261,7 @@ def revenue_by_delivery_month(sale: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------------------------- jobs
+# Each job reads its input tables from a data folder and runs the operator with its defaults.
 
 def _sale(spark, d):
     return read_input(spark, d, "sale")

@@ -25,6 +25,7 @@ Z_95 = 1.959964
 
 
 def seasonal_forecast(series: DataFrame, horizon: int = 12, z: float = Z_95) -> DataFrame:
+    """Fitted and projected months with trend, seasonal index, forecast and a ``z``-sigma interval."""
     t = (month_index(MONTH_COL) - month_index("SpanStart")).cast("double")
     every = Window.partitionBy()
     fit = complete_month()

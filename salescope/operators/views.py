@@ -73,6 +73,7 @@ def view_row_counts(sale: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------------------------- jobs
+# Each job reads its input tables from a data folder and runs the operator with its defaults.
 
 def run_sales_base_view(spark: SparkSession, data_dir: str) -> DataFrame:
     sale = read_input(spark, data_dir, "sale")

@@ -175,6 +175,7 @@ def load_health(spark: SparkSession, table: str, print_: str) -> dict | None:
 
 
 def save_health(spark: SparkSession, table: str, print_: str, detail: dict) -> None:
+    """Record the diagnostic of the table content with this fingerprint."""
     path = f"{table}/{HEALTH}/{print_}.json"
     if not store.exists(spark, path):
         store.mkdirs(spark, f"{table}/{HEALTH}")
@@ -248,6 +249,7 @@ def run_cycle(spark: SparkSession, source: DataFrame, dev: str, prod: str,
 
 
 def cycle_frame(spark: SparkSession, staged: StageResult, promoted: PromoteResult) -> DataFrame:
+    """The one-row report of a load cycle."""
     return spark.createDataFrame([(staged.year, staged.month, staged.rows, promoted.status, promoted.before,
                                    promoted.inserted, promoted.after)], CYCLE_SCHEMA)
 

@@ -56,6 +56,7 @@ CUSTOMER_COLUMNS = ["CustomerKey", "Customer", "BillToCustomer", "Category", "Bu
 
 
 def read_measures(spark: SparkSession, table: str) -> DataFrame:
+    """The stored territory-by-month aggregate."""
     return store.read_partitioned(spark, table, MEASURES_SCHEMA, MONTH_COL).select(*MEASURE_COLUMNS)
 
 
@@ -105,6 +106,7 @@ def current_customers(extract: DataFrame) -> DataFrame:
 
 
 def read_customer_store(spark: SparkSession, table: str) -> DataFrame:
+    """The stored customer dimension with its version and bucket columns."""
     return store.read_partitioned(spark, table, CUSTOMER_STORE_SCHEMA, BUCKET_COL)
 
 

@@ -33,6 +33,7 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 
 def counters(stream: DataFrame) -> DataFrame:
+    """The running counters of the diagnostic as one global streaming aggregate."""
     return stream.agg(
         F.count(F.lit(1)).alias("Row_Count"),
         F.min("invoice_date_key").alias("Earliest_Date"), F.max("invoice_date_key").alias("Latest_Date"),

@@ -27,6 +27,7 @@ RESULT_SCHEMA = T.StructType([
 
 
 def monthly_totals(stream: DataFrame) -> DataFrame:
+    """Revenue, profit and rows per invoice month of the streamed rows (undated rows left out)."""
     return (stream.where(F.col("invoice_date_key").isNotNull())
             .groupBy(month_start("invoice_date_key").alias(MONTH_COL))
             .agg(F.sum("total_excluding_tax").cast("decimal(38,2)").alias("Revenue"),
@@ -35,6 +36,7 @@ def monthly_totals(stream: DataFrame) -> DataFrame:
 
 
 def read_result(spark: SparkSession, table: str) -> DataFrame:
+    """The maintained monthly result table."""
     return store.read_partitioned(spark, table, RESULT_SCHEMA, MONTH_COL).select(MONTH_COL, "Revenue", "Profit", "Rows")
 
 
