@@ -15,15 +15,16 @@ MANIFEST_SCHEMA = T.StructType([
 ])
 
 
-def refresh_report_datasets(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+def refresh_report_datasets(spark: SparkSession, data_dir: str, target: str, parallel: int = 4) -> DataFrame:
     """Write each report dataset as a table under its name, as one new version.
 
     Readers (:func:`salescope.sources.store.read_set_member`) see the previous
     set until every dataset has been written and audited; if any fails, the
-    old set stays current. Returns the manifest: one row per dataset.
+    old set stays current. The datasets are written as ``parallel``
+    concurrent jobs. Returns the manifest: one row per dataset.
     """
     frames = {name: build(spark, data_dir) for name, build in REPORT_DATASETS.items()}
-    counts = store.write_set(spark, target, frames)
+    counts = store.write_set(spark, target, frames, parallel=parallel)
     return spark.createDataFrame([(name, int(n)) for name, n in counts.items()], MANIFEST_SCHEMA)
 
 

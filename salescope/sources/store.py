@@ -27,6 +27,7 @@ or an operator to remove.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -357,22 +358,30 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     return names[-1] if names else None
 
 
-def write_set(spark: SparkSession, root: str, frames: dict[str, DataFrame]) -> dict[str, int]:
+def write_set(spark: SparkSession, root: str, frames: dict[str, DataFrame], parallel: int = 1) -> dict[str, int]:
     """Write several tables as one new version; publish only if all succeed.
 
     Returns the row count of each table. If any write or audit fails, nothing
-    is published and readers keep the previous version.
+    is published and readers keep the previous version. With ``parallel`` > 1
+    the tables are written as concurrent Spark jobs, so the small final
+    stages of one job overlap the scans of another.
     """
     version = new_token()
-    counts = {}
-    for name, df in frames.items():
+
+    def write_one(name: str) -> int:
         observation = Observation(f"set_{name}_{version.replace('-', '_')}")
         folder = f"{root}/sets/{version}/{name}"
-        df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(folder)
+        frames[name].observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(folder)
         rows = int(observation.get["rows"])
         if spark.read.parquet(folder).count() != rows:
             raise PublishError(f"audit failed for {folder}")
-        counts[name] = rows
+        return rows
+
+    if parallel > 1:
+        with ThreadPoolExecutor(max_workers=parallel) as pool:
+            counts = dict(zip(frames, pool.map(write_one, list(frames))))
+    else:
+        counts = {name: write_one(name) for name in frames}
     mkdirs(spark, f"{root}/_committed")
     touch(spark, f"{root}/_committed/{version}")
     return counts
