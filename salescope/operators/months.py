@@ -42,8 +42,15 @@ def month_slice(sale: DataFrame, year: int, month: int, date_col: str = "invoice
 
 
 def months_present(df: DataFrame, date_col: str = "invoice_date_key", keep_null: bool = False) -> DataFrame:
-    """Distinct ``MonthStart`` values of a table (map-side partial distinct first)."""
-    months = df.select(month_start(date_col).alias(MONTH_COL))
+    """Distinct ``MonthStart`` values of a table (map-side partial distinct first).
+
+    A tier table already carries ``MonthStart`` (derived from the invoice
+    date) as its partition column, so no date column is read for it.
+    """
+    if MONTH_COL in df.columns and date_col == "invoice_date_key":
+        months = df.select(MONTH_COL)
+    else:
+        months = df.select(month_start(date_col).alias(MONTH_COL))
     if not keep_null:
         months = months.where(F.col(MONTH_COL).isNotNull())
     return months.distinct()
