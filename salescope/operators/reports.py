@@ -630,3 +630,39 @@ WITH r AS (SELECT u.Category, CAST(year(s.invoice_date_key) AS INTEGER) AS Year,
            WHERE s.invoice_date_key IS NOT NULL GROUP BY 1, 2)
 SELECT Category, Year, Revenue, Profit, {pct_sql('Profit', 'Revenue')} AS MarginPct, Customers FROM r
 """
+
+
+def customer_retention_by_month(sale: DataFrame) -> DataFrame:
+    """Customers buying each month and how many of them also bought in the twelve months before.
+
+    The fact is reduced to distinct (customer, month) pairs first; a window
+    over each customer's months (at most one row per month, so even the
+    cash-sale customer's partition stays small) finds the previous purchase
+    month. Null customer keys are not customers.
+    """
+    pairs = (dated(sale).where(F.col("customer_key").isNotNull())
+             .select("customer_key", MONTH_COL).distinct())
+    prev = F.lag(MONTH_COL).over(Window.partitionBy("customer_key").orderBy(MONTH_COL))
+    flagged = pairs.withColumn("__prev", prev).withColumn(
+        "__retained", F.col("__prev").isNotNull() & (F.col("__prev") >= F.add_months(MONTH_COL, -12)))
+    per = flagged.groupBy(MONTH_COL).agg(F.count(F.lit(1)).cast("bigint").alias("Customers"),
+                                         F.count_if("__retained").cast("bigint").alias("Retained"))
+    return per.select(MONTH_COL, "Customers", "Retained",
+                      exact_pct(F.col("Retained"), F.col("Customers")).alias("RetainedPct"))
+
+
+def run_customer_retention_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_retention_by_month(_sale(spark, data_dir))
+
+
+CUSTOMER_RETENTION_BY_MONTH_SQL = f"""
+WITH p AS (SELECT DISTINCT customer_key, CAST(date_trunc('month', invoice_date_key) AS DATE) AS MonthStart
+           FROM sale WHERE invoice_date_key IS NOT NULL AND customer_key IS NOT NULL),
+ f AS (SELECT MonthStart,
+              EXISTS (SELECT 1 FROM p q WHERE q.customer_key = p.customer_key AND q.MonthStart < p.MonthStart
+                      AND q.MonthStart >= p.MonthStart - INTERVAL 12 MONTH) AS retained
+       FROM p),
+ g AS (SELECT MonthStart, CAST(count(*) AS BIGINT) AS Customers, CAST(count(*) FILTER (WHERE retained) AS BIGINT) AS Retained
+       FROM f GROUP BY 1)
+SELECT MonthStart, Customers, Retained, {pct_sql('Retained', 'Customers')} AS RetainedPct FROM g
+"""

@@ -54,6 +54,7 @@ CASES = {
     "revenue_by_delivery_month": (reports.run_revenue_by_delivery_month, reports.REVENUE_BY_DELIVERY_MONTH_SQL),
     "monthly_time_intelligence": (reports.run_monthly_time_intelligence, reports.MONTHLY_TIME_INTELLIGENCE_SQL),
     "customer_category_revenue": (reports.run_customer_category_revenue, reports.CUSTOMER_CATEGORY_REVENUE_SQL),
+    "customer_retention_by_month": (reports.run_customer_retention_by_month, reports.CUSTOMER_RETENTION_BY_MONTH_SQL),
     "territory_row_filter": (access.run_territory_row_filter, access.TERRITORY_ROW_FILTER_SQL),
     "principal_visibility": (access.run_principal_visibility, access.PRINCIPAL_VISIBILITY_SQL),
     "territory_manager_scorecard": (access.run_territory_manager_scorecard, access.TERRITORY_MANAGER_SCORECARD_SQL),
