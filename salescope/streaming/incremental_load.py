@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from salescope.functions.calendar import month_start
 from salescope.schema import MONTH_COL, SALE_COLUMN_NAMES, SALE_SCHEMA
+from salescope.session import ensure_checkpoint_dir
 from salescope.sources import store
 from salescope.streaming.sources import run_to_end, sale_stream
 
@@ -64,6 +65,7 @@ def _expand(df: DataFrame, mult: str = "__mult") -> DataFrame:
 def apply_batch(spark: SparkSession, tables: StreamTables, batch: DataFrame, batch_id: int) -> None:
     """Fold one micro-batch of sale rows into PROD, quarantine and copies."""
     tag = str(batch_id)
+    ensure_checkpoint_dir(spark)
     for table in (tables.prod, tables.quarantine, tables.copies):
         store.undo_tagged(spark, table, tag)
         store.recover_partitions(spark, table)
@@ -93,7 +95,10 @@ def apply_batch(spark: SparkSession, tables: StreamTables, batch: DataFrame, bat
                .select("sale_key", "__has_prod",
                        (F.coalesce("__quarantined", F.lit(False)) | (F.col("__versions") > 1) | F.col("__any_bad"))
                        .alias("__unclean")))
-    verdict = verdict.cache()
+    # Frozen in the shared checkpoint folder: the tables it was decided from
+    # change while this batch publishes, and a lost executor must not make
+    # Spark recompute it from their new state.
+    verdict = verdict.checkpoint()
     rows = versions.join(verdict, "sale_key", "inner")
 
     # Quarantine: every batch row of an unclean key, plus what PROD and copies held for newly unclean keys.
@@ -134,7 +139,6 @@ def apply_batch(spark: SparkSession, tables: StreamTables, batch: DataFrame, bat
     emptied = [leaf for leaf in emptied if leaf not in staged_p.partitions]
     if staged_p.partitions or emptied:
         store.publish_partitions(spark, staged_p, mode="replace", tag=tag, depth=2, also_retire=emptied)
-    verdict.unpersist()
     versions.unpersist()
 
 
