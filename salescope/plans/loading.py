@@ -126,8 +126,10 @@ def stage_latest_month(spark: SparkSession, source: DataFrame, dev: str, prod: s
 
     With nothing new, DEV is left as it was. The month's rows are written to
     DEV's staging area and published only after their count is audited, so a
-    failed write leaves DEV unchanged too.
+    failed write leaves DEV unchanged too. A stopped earlier write is first
+    finished or marked abandoned, so the month choice sees whole tables.
     """
+    recover(spark, dev, prod)
     target = latest_missing_month(source, None, source_months=source_months,
                                   prod_months=tier_months(spark, prod)).first()
     if target is None:
@@ -195,7 +197,9 @@ def promote(spark: SparkSession, dev: str, prod: str) -> PromoteResult:
     PROD before the append is on record: the new rows passed the DEV gate
     and share no key with PROD, so the diagnostic after is the sum of the
     two. Without a record the whole of PROD is checked once and recorded.
+    A stopped earlier promotion is finished first.
     """
+    recover(spark, dev, prod)
     dev_rows = read_tier(spark, dev)
     enforce_gate(dev_rows, "DEV")
     frozen = pending_months(dev_rows, None, prod_months=tier_months(spark, prod)).collect()

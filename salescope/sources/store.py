@@ -79,7 +79,10 @@ def mkdirs(spark: SparkSession, path: str) -> None:
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> None:
+    """Move ``src`` to ``dst``; refuses an existing target (a folder rename would nest inside it)."""
     fs = _fs(spark, src)
+    if fs.exists(_path(spark, dst)):
+        raise PublishError(f"cannot rename {src}: {dst} already exists")
     parent = _path(spark, dst).getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)

@@ -6,6 +6,7 @@ EMP = "EmployeeKey bigint, Employee string, PreferredName string, IsSalesperson
 
 
 def employees(spark, links):
+    # Made-up staff and sign-in emails for the test.
     return spark.createDataFrame([(k, f"e{k}", None, True, m, f"e{k}@example.test") for k, m in links], EMP)
 
 

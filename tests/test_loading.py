@@ -191,3 +191,15 @@ def test_dirty_history_is_caught_through_the_record(spark, scratch):
     with pytest.raises(QualityGateError, match="city_key"):
         L.promote(spark, dev2, prod)
     assert keys(spark, prod) == [1, 2, 3, 6]
+
+
+def test_promotion_finishes_a_stopped_one_first(spark, scratch):
+    import json
+    dev = tier(spark, scratch, "dev", mini(spark, [1, 2, 3, 4, 5]))
+    prod = tier(spark, scratch, "prod", mini(spark, [6]))
+    staged = store.stage_partitions(L.read_tier(spark, dev), prod, MONTH_COL)
+    record = {"add": staged.partitions, "retire": [], "rows": staged.rows}
+    store.write_text(spark, f"{prod}/_commits/{staged.txn}.pending", json.dumps(record))
+    store.rename(spark, f"{staged.folder}/{staged.partitions[0]}", f"{prod}/{staged.partitions[0]}")
+    got = L.promote(spark, dev, prod)
+    assert got.status == "NO_OP" and keys(spark, prod) == [1, 2, 3, 4, 5, 6]

@@ -100,3 +100,11 @@ def test_snapshot_sets_publish_together(spark, scratch):
                                       "b": frame(spark, [(4, 4, None)]).select(F.raise_error("boom"))})
     assert store.latest_version(spark, root) == first
     assert store.read_set_member(spark, root, "a").first()["sale_key"] == 1
+
+
+def test_rename_refuses_an_existing_target(spark, scratch):
+    os.makedirs(os.path.join(scratch, "a"))
+    os.makedirs(os.path.join(scratch, "b"))
+    with pytest.raises(store.PublishError):
+        store.rename(spark, os.path.join(scratch, "a"), os.path.join(scratch, "b"))
+    assert os.listdir(os.path.join(scratch, "b")) == []
