@@ -217,15 +217,17 @@ def promote(spark: SparkSession, dev: str, prod: str) -> PromoteResult:
         existing = prod_rows.select("sale_key").where(F.col("sale_key").between(bounds["lo"], bounds["hi"]))
         if not keys.join(existing, "sale_key", "left_semi").isEmpty():
             raise KeyClashError(f"sale keys of {labels} already exist in PROD; nothing was promoted")
-    staged = store.stage_partitions(new_rows, prod, MONTH_COL)
-    if staged.rows:
+    staged = store.stage_partitions(new_rows, prod, MONTH_COL) if months else None
+    inserted = staged.rows if staged else 0
+    if inserted:
         store.publish_partitions(spark, staged, mode="append")
     after_rows = read_tier(spark, prod)
     after = after_rows.count()
-    if after != before + staged.rows:
-        store.unpublish(spark, staged)
+    if after != before + inserted:
+        if staged:
+            store.unpublish(spark, staged)
         raise ReconciliationError(
-            f"PROD holds {after} rows after the publish, expected {before} + {staged.rows}; undone")
+            f"PROD holds {after} rows after the publish, expected {before} + {inserted}; undone")
     if prior is not None or not before:
         added = health_detail(new_rows, "PROD").first().asDict()
         detail = combine_details(prior, added) if prior is not None else added
@@ -235,7 +237,7 @@ def promote(spark: SparkSession, dev: str, prod: str) -> PromoteResult:
     failed = gate_failures(detail)
     if failed:
         raise QualityGateError("PROD", failed)
-    return PromoteResult("SUCCESS", before, staged.rows, after, f"Promoted {labels}")
+    return PromoteResult("SUCCESS", before, inserted, after, f"Promoted {labels}")
 
 
 def run_cycle(spark: SparkSession, source: DataFrame, dev: str, prod: str,
