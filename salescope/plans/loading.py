@@ -107,6 +107,13 @@ def read_tier(spark: SparkSession, table: str) -> DataFrame:
     return store.read_partitioned(spark, table, SALE_TIER_SCHEMA, MONTH_COL)
 
 
+def register_tier(spark: SparkSession, table: str, name: str) -> DataFrame:
+    """Make a tier's published rows queryable in Spark SQL under ``name``."""
+    rows = read_tier(spark, table)
+    rows.createOrReplaceTempView(name)
+    return rows
+
+
 def tier_months(spark: SparkSession, table: str) -> DataFrame:
     """Months present in a tier, from its partition folders (no data is read)."""
     values = [store.partition_value(n) for n in store.published_partitions(spark, table)]
