@@ -39,6 +39,11 @@ def _city_territory(city_dim: DataFrame) -> DataFrame:
     return city_dim.select(F.col("CityKey").alias("__ck"), F.lower(F.col("Territory")).alias("TerritoryKey"))
 
 
+def current_principal(spark: SparkSession) -> str:
+    """The signed-in user of the Spark session, for filters called without a principal."""
+    return spark.range(1).select(F.current_user().alias("u")).first()["u"]
+
+
 def sees_everything(grants: DataFrame, principal: str) -> bool:
     """Whether the principal holds an admin or owner grant (one tiny lookup)."""
     key = principal.strip().lower()
@@ -55,7 +60,7 @@ def visible_cities(grants: DataFrame, city_dim: DataFrame, principal: str) -> Da
     return _city_territory(city_dim).join(terr, "TerritoryKey", "left_semi").select("__ck")
 
 
-def territory_filter(base: DataFrame, city_dim: DataFrame, grants: DataFrame, principal: str,
+def territory_filter(base: DataFrame, city_dim: DataFrame, grants: DataFrame, principal: str | None = None,
                      enabled: bool = True, city_raw: DataFrame | None = None) -> DataFrame:
     """Base-view rows the principal may see.
 
@@ -63,7 +68,10 @@ def territory_filter(base: DataFrame, city_dim: DataFrame, grants: DataFrame, pr
     rows. A manager sees the rows of cities in their territories; rows with no
     city or an unmatched one stay hidden. Anyone else sees nothing. The city
     list is bounded by the city dimension and is broadcast after a size check.
+    Without a ``principal`` the session's signed-in user is used.
     """
+    if principal is None:
+        principal = current_principal(base.sparkSession)
     if not enabled or sees_everything(grants, principal):
         return base
     cities = bounded_broadcast(visible_cities(grants, city_dim, principal), city_raw)

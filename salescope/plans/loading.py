@@ -127,6 +127,28 @@ def as_tier_rows(df: DataFrame) -> DataFrame:
     return df.select(*SALE_COLUMN_NAMES).withColumn(MONTH_COL, month_start("invoice_date_key"))
 
 
+def replace_staging(rows: DataFrame, dev: str) -> int:
+    """Replace everything in DEV with ``rows`` (sale columns plus ``MonthStart``); return the row count.
+
+    The rows are staged and audited first, so a failed write leaves DEV as it was.
+    """
+    staged = store.stage_partitions(rows, dev, MONTH_COL)
+    store.publish_partitions(rows.sparkSession, staged, mode="replace_all")
+    return staged.rows
+
+
+def append_months(rows: DataFrame, prod: str) -> store.Staged:
+    """Append whole new months to PROD in one publish; refuses a month PROD already has.
+
+    Returns the staged write (its ``rows`` and partitions), so a caller can
+    undo it with :func:`salescope.sources.store.unpublish`.
+    """
+    staged = store.stage_partitions(rows, prod, MONTH_COL)
+    if staged.rows:
+        store.publish_partitions(rows.sparkSession, staged, mode="append")
+    return staged
+
+
 def stage_latest_month(spark: SparkSession, source: DataFrame, dev: str, prod: str,
                        source_months: DataFrame | None = None) -> StageResult:
     """Replace DEV with every SOURCE row of the newest month PROD lacks.
@@ -142,10 +164,8 @@ def stage_latest_month(spark: SparkSession, source: DataFrame, dev: str, prod: s
     if target is None:
         return StageResult("NO_OP", None, None, 0, "Nothing new in SOURCE; DEV left unchanged")
     year, month = int(target["InvoiceYear"]), int(target["InvoiceMonth"])
-    rows = as_tier_rows(month_slice(source, year, month))
-    staged = store.stage_partitions(rows, dev, MONTH_COL)
-    store.publish_partitions(spark, staged, mode="replace_all")
-    return StageResult("SUCCESS", year, month, staged.rows,
+    loaded = replace_staging(as_tier_rows(month_slice(source, year, month)), dev)
+    return StageResult("SUCCESS", year, month, loaded,
                        f"Run the promotion to move {year}-{month:02d} from DEV to PROD")
 
 
@@ -224,10 +244,8 @@ def promote(spark: SparkSession, dev: str, prod: str) -> PromoteResult:
         existing = prod_rows.select("sale_key").where(F.col("sale_key").between(bounds["lo"], bounds["hi"]))
         if not keys.join(existing, "sale_key", "left_semi").isEmpty():
             raise KeyClashError(f"sale keys of {labels} already exist in PROD; nothing was promoted")
-    staged = store.stage_partitions(new_rows, prod, MONTH_COL) if months else None
+    staged = append_months(new_rows, prod) if months else None
     inserted = staged.rows if staged else 0
-    if inserted:
-        store.publish_partitions(spark, staged, mode="append")
     after_rows = read_tier(spark, prod)
     after = after_rows.count()
     if after != before + inserted:

@@ -76,3 +76,11 @@ def test_territory_filter(spark):
     assert count("NORTH_MGR") == 2
     assert count("north_mgr", enabled=False) == 6
     assert count("idle") == 0 and count("ghost") == 0 and count("stranger") == 0
+
+
+def test_filter_defaults_to_the_session_user(spark):
+    city = spark.createDataFrame([(1, "a", "s", "c", "North", 1)], CITY)
+    user = access.current_principal(spark)
+    grants = spark.createDataFrame([(f" {user.upper()} ", "owner", None)], GRANT)
+    base = sales_base(sale_rows(spark, [{"sale_key": 1, "city_key": 1}, {"sale_key": 2, "city_key": None}]))
+    assert access.territory_filter(base, city, grants).count() == 2
