@@ -20,7 +20,7 @@ from salescope.functions.joins import bounded_broadcast
 from salescope.functions.numeric import exact_pct
 from salescope.functions.sqltext import clean_sql, pct_sql
 from salescope.functions.text import name_key
-from salescope.operators.dimensions import CLEAN_CITY_DIM_SQL, clean_city_dim, clean_employee_dim
+from salescope.operators.dimensions import CLEAN_CITY_DIM_SQL, CLEAN_EMPLOYEE_DIM_SQL, clean_city_dim, clean_employee_dim
 from salescope.operators.measures import dated
 from salescope.operators.views import SALES_BASE_VIEW_SQL, sales_base
 from salescope.session import ensure_checkpoint_dir
@@ -314,3 +314,48 @@ SELECT Principal, Year, Revenue, Profit, {pct_sql('Profit', 'Revenue')} AS Margi
        {pct_sql('Revenue - PriorRevenue', 'PriorRevenue')} AS GrowthPct
 FROM k
 """
+
+
+def _walk_sql() -> str:
+    """DuckDB: every employee's upward chain (keys once each) and how it ends."""
+    return f"""
+WITH RECURSIVE e AS ({CLEAN_EMPLOYEE_DIM_SQL}),
+ walk(EmployeeKey, cur, chain) AS (
+   SELECT EmployeeKey, ManagerKey, [EmployeeKey] FROM e
+   UNION ALL
+   SELECT w.EmployeeKey, e.ManagerKey, list_append(w.chain, e.EmployeeKey)
+   FROM walk w JOIN e ON e.EmployeeKey = w.cur WHERE NOT list_contains(w.chain, e.EmployeeKey)),
+ ranked AS (SELECT *, row_number() OVER (PARTITION BY EmployeeKey ORDER BY len(chain) DESC) AS rn FROM walk)
+SELECT EmployeeKey, chain, cur IS NULL AS reachable FROM ranked WHERE rn = 1
+"""
+
+
+EMPLOYEE_PATHS_SQL = f"""
+WITH c AS ({_walk_sql()})
+SELECT EmployeeKey, CASE WHEN reachable THEN list_reverse(chain) END AS Path,
+       CAST(CASE WHEN reachable THEN len(chain) END AS INTEGER) AS Level, reachable AS Reachable
+FROM c
+"""
+
+_PAIRS_SQL = f"""SELECT EmployeeKey AS Member, unnest(chain) AS Leader FROM ({_walk_sql()})"""
+
+MANAGEMENT_CHAIN_ROLLUP_SQL = f"""
+WITH own AS (SELECT salesperson_key AS Member, sum(total_excluding_tax) AS own FROM sale
+             WHERE salesperson_key IS NOT NULL GROUP BY 1),
+ p AS ({_PAIRS_SQL}),
+ team AS (SELECT p.Leader AS EmployeeKey, CAST(count(*) AS BIGINT) AS TeamSize,
+                 CAST(COALESCE(sum(own.own), 0) AS DECIMAL(38,2)) AS TeamRevenue
+          FROM p LEFT JOIN own USING (Member) GROUP BY 1),
+ e AS ({CLEAN_EMPLOYEE_DIM_SQL})
+SELECT e.EmployeeKey, CAST(COALESCE(own.own, 0) AS DECIMAL(38,2)) AS OwnRevenue, team.TeamSize, team.TeamRevenue
+FROM e LEFT JOIN own ON own.Member = e.EmployeeKey LEFT JOIN team ON team.EmployeeKey = e.EmployeeKey
+"""
+
+HIERARCHY_ROW_FILTER_SQL = f"""
+WITH e AS ({CLEAN_EMPLOYEE_DIM_SQL}),
+ caller AS (SELECT Email FROM e WHERE ManagerKey IS NULL AND Email IS NOT NULL ORDER BY EmployeeKey LIMIT 1),
+ callers AS (SELECT EmployeeKey FROM e WHERE Email = (SELECT Email FROM caller)),
+ scope AS (SELECT DISTINCT Member FROM ({_PAIRS_SQL}) WHERE Leader IN (SELECT EmployeeKey FROM callers)),
+ b AS ({SALES_BASE_VIEW_SQL})
+SELECT b.* FROM b WHERE b.SalespersonKey IN (SELECT Member FROM scope)
+"""

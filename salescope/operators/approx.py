@@ -70,3 +70,14 @@ def run_approx_sale_value_percentiles(spark: SparkSession, data_dir: str) -> Dat
 
 def run_approx_top_stock_items(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     return approx_top_stock_items(read_input(spark, data_dir, "sale"), k)
+
+
+# --------------------------------------------------------------------------- expected-result SQL (DuckDB)
+
+# The item totals are exact, so the estimates equal these sums.
+APPROX_TOP_STOCK_ITEMS_SQL = """
+WITH t AS (SELECT stock_item_key AS StockItemKey, CAST(sum(quantity) AS DOUBLE) AS Quantity_Est
+           FROM sale WHERE stock_item_key IS NOT NULL GROUP BY 1),
+ r AS (SELECT *, row_number() OVER (ORDER BY Quantity_Est DESC, StockItemKey) AS Position FROM t)
+SELECT CAST(Position AS INTEGER) AS Position, StockItemKey, Quantity_Est FROM r WHERE Position <= 20
+"""

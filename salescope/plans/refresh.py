@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from salescope.operators import reports
 from salescope.operators.reports import REPORT_DATASETS
 from salescope.session import work_dir
 from salescope.sources import store
@@ -30,3 +31,10 @@ def refresh_report_datasets(spark: SparkSession, data_dir: str, target: str, par
 
 def run_refresh_report_datasets(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     return refresh_report_datasets(spark, data_dir, target or work_dir(spark, "reports"))
+
+
+# --------------------------------------------------------------------------- expected-result SQL (DuckDB)
+
+REFRESH_REPORT_DATASETS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS Dataset, CAST(count(*) AS BIGINT) AS Rows FROM ({getattr(reports, name.upper() + '_SQL')})"
+    for name in REPORT_DATASETS)

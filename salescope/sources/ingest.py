@@ -105,3 +105,10 @@ def run_ingest_sale_source(spark: SparkSession, data_dir: str, target: str | Non
 def run_conform_sale_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     report, _ = conform(spark.read.parquet(f"{data_dir.rstrip('/')}/sale.parquet"))
     return report
+
+
+# --------------------------------------------------------------------------- expected-result SQL (DuckDB)
+
+INGEST_SALE_SOURCE_SQL = """
+SELECT *, CAST(date_trunc('month', invoice_date_key) AS DATE) AS MonthStart FROM sale
+"""

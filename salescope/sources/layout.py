@@ -71,3 +71,10 @@ def write_clustered_sale(sale: DataFrame, table: str, partitions: int | None = N
 def run_write_clustered_sale(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rewrite ``<data_dir>/sale.parquet`` clustered (into a fresh shared folder by default)."""
     return write_clustered_sale(read_input(spark, data_dir, "sale"), target or work_dir(spark, "sale_clustered"))
+
+
+# --------------------------------------------------------------------------- expected-result SQL (DuckDB)
+
+WRITE_CLUSTERED_SALE_SQL = """
+SELECT *, CAST(date_trunc('month', invoice_date_key) AS DATE) AS MonthStart FROM sale
+"""

@@ -4,7 +4,9 @@ import os
 
 import pytest
 
-from salescope.operators import access, dimensions, measures, months, quality, reports, scorecards, views
+from salescope.operators import access, approx, dimensions, measures, months, quality, reports, scorecards, views
+from salescope.plans import refresh
+from salescope.sources import ingest, layout
 from tests.conftest import data_root
 from tests.oracle import assert_same, duck
 
@@ -59,6 +61,13 @@ CASES = {
     "principal_visibility": (access.run_principal_visibility, access.PRINCIPAL_VISIBILITY_SQL),
     "territory_manager_scorecard": (access.run_territory_manager_scorecard, access.TERRITORY_MANAGER_SCORECARD_SQL),
     "salesperson_scorecard": (scorecards.run_salesperson_scorecard, scorecards.SALESPERSON_SCORECARD_SQL),
+    "employee_paths": (access.run_employee_paths, access.EMPLOYEE_PATHS_SQL),
+    "management_chain_rollup": (access.run_management_chain_rollup, access.MANAGEMENT_CHAIN_ROLLUP_SQL),
+    "hierarchy_row_filter": (access.run_hierarchy_row_filter, access.HIERARCHY_ROW_FILTER_SQL),
+    "approx_top_stock_items": (approx.run_approx_top_stock_items, approx.APPROX_TOP_STOCK_ITEMS_SQL),
+    "ingest_sale_source": (ingest.run_ingest_sale_source, ingest.INGEST_SALE_SOURCE_SQL),
+    "write_clustered_sale": (layout.run_write_clustered_sale, layout.WRITE_CLUSTERED_SALE_SQL),
+    "refresh_report_datasets": (refresh.run_refresh_report_datasets, refresh.REFRESH_REPORT_DATASETS_SQL),
 }
 
 FOLDERS = ["sf0.001", "odd"]
