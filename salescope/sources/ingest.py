@@ -112,3 +112,19 @@ def run_conform_sale_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 INGEST_SALE_SOURCE_SQL = """
 SELECT *, CAST(date_trunc('month', invoice_date_key) AS DATE) AS MonthStart FROM sale
 """
+
+_DECLARED_VALUES = ", ".join(f"('{c}', '{k}')" for c, k in SALE_COLUMNS)
+
+# The declared columns beside the table's own column types (DuckDB type names mapped to Spark's).
+CONFORM_SALE_SCHEMA_SQL = f"""
+WITH declared(name, Expected) AS (VALUES {_DECLARED_VALUES}),
+ found AS (SELECT column_name AS name,
+                  CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'DATE' THEN 'date'
+                                 WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'DOUBLE' THEN 'double'
+                                 ELSE lower(replace(data_type, ' ', '')) END AS Found
+           FROM information_schema.columns WHERE table_name = 'sale')
+SELECT COALESCE(d.name, f.name) AS Column, d.Expected, f.Found,
+       CASE WHEN f.Found IS NULL THEN 'missing' WHEN d.Expected IS NULL THEN 'extra'
+            WHEN f.Found = d.Expected THEN 'ok' ELSE 'cast' END AS Status
+FROM declared d FULL OUTER JOIN found f ON d.name = f.name
+"""

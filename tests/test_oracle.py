@@ -66,6 +66,7 @@ CASES = {
     "hierarchy_row_filter": (access.run_hierarchy_row_filter, access.HIERARCHY_ROW_FILTER_SQL),
     "approx_top_stock_items": (approx.run_approx_top_stock_items, approx.APPROX_TOP_STOCK_ITEMS_SQL),
     "ingest_sale_source": (ingest.run_ingest_sale_source, ingest.INGEST_SALE_SOURCE_SQL),
+    "conform_sale_schema": (ingest.run_conform_sale_schema, ingest.CONFORM_SALE_SCHEMA_SQL),
     "write_clustered_sale": (layout.run_write_clustered_sale, layout.WRITE_CLUSTERED_SALE_SQL),
     "refresh_report_datasets": (refresh.run_refresh_report_datasets, refresh.REFRESH_REPORT_DATASETS_SQL),
 }
