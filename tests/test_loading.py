@@ -203,3 +203,21 @@ def test_promotion_finishes_a_stopped_one_first(spark, scratch):
     store.rename(spark, f"{staged.folder}/{staged.partitions[0]}", f"{prod}/{staged.partitions[0]}")
     got = L.promote(spark, dev, prod)
     assert got.status == "NO_OP" and keys(spark, prod) == [1, 2, 3, 4, 5, 6]
+
+
+def test_failure_before_publishing_leaves_prod_unchanged(spark, scratch, monkeypatch):
+    dev = tier(spark, scratch, "dev", mini(spark, [1, 2, 3]))
+    prod = tier(spark, scratch, "prod", mini(spark, [4, 5, 6]))
+
+    def broken(*args, **kwargs):
+        raise OSError("storage went away")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(L.store, "publish_partitions", broken)
+        with pytest.raises(OSError):
+            L.promote(spark, dev, prod)
+    assert keys(spark, prod) == [4, 5, 6]
+    got = L.promote(spark, dev, prod)
+    assert (got.status, got.inserted) == ("SUCCESS", 3) and keys(spark, prod) == [1, 2, 3, 4, 5, 6]
+    abandoned = [n for n in os.listdir(os.path.join(prod, "_commits")) if n.endswith(".abandoned")]
+    assert len(abandoned) == 1
