@@ -129,7 +129,9 @@ def late_arrivals_by_load(sale: DataFrame, lineage: DataFrame) -> DataFrame:
     log = bounded_broadcast(lineage.select(F.col("lineage_key").alias("__lk"),
                                            F.col("source_system_cutoff_time").alias("Load_Cutoff")))
     j = sale.join(log, sale["lineage_key"] == log["__lk"], "left")
-    late = F.col("invoice_date_key") < F.date_sub(F.to_date("Load_Cutoff"), 1)
+    # The cutoff's UTC calendar date, whatever the session time zone: whole days since the epoch.
+    cutoff_day = F.date_from_unix_date(F.floor(F.unix_seconds("Load_Cutoff") / 86400).cast("int"))
+    late = F.col("invoice_date_key") < F.date_sub(cutoff_day, 1)
     return (j.groupBy("lineage_key")
             .agg(F.max("Load_Cutoff").alias("Load_Cutoff"),
                  F.count(F.lit(1)).cast("bigint").alias("Rows"),

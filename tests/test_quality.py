@@ -75,3 +75,20 @@ def test_null_profile_lists_every_column(spark):
             quality.null_key_profile(mini(spark, k1={"description": ""}, k2={"city_key": None})).collect()}
     assert len(prof) == 21
     assert prof["city_key"] == (1, 6) and prof["description"] == (0, 6) and prof["delivery_date_key"] == (6, 6)
+
+
+def test_late_rows_use_the_utc_date_of_the_cutoff(spark):
+    import datetime as dt
+    from salescope.operators.months import late_arrivals_by_load
+    sale = sale_rows(spark, [{"sale_key": 1, "invoice_date_key": "2021-01-01", "lineage_key": 7},
+                             {"sale_key": 2, "invoice_date_key": "2021-01-02", "lineage_key": 7}])
+    cutoff = dt.datetime(2021, 1, 3, 23, 30, tzinfo=dt.timezone.utc)
+    lineage = spark.createDataFrame([(7, cutoff)], "lineage_key bigint, source_system_cutoff_time timestamp")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Asia/Tokyo", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            row = late_arrivals_by_load(sale, lineage).first()
+            assert (row.Rows, row.Late_Rows) == (2, 1), zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
