@@ -24,9 +24,20 @@ _NULL_COLS = {
     "city_key": "Null_CityKeys",
 }
 
-# Gate check names, in the order they are reported.
-GATE_CHECKS = ["has_rows", "customer_key", "stock_item_key", "salesperson_key", "city_key",
-               "sale_key_unique"]
+# Gate check names, in the order they are reported, with the diagnostic count each one tests.
+GATE_CHECKS = {
+    "has_rows": "Row_Count",
+    "customer_key": "Null_CustomerKeys",
+    "stock_item_key": "Null_StockItemKeys",
+    "salesperson_key": "Null_SalespersonKeys",
+    "city_key": "Null_CityKeys",
+    "sale_key_unique": "Duplicate_SaleKeys",
+}
+
+
+def _check_holds(name: str, count):
+    """A check holds when its count is 0 (rows: above 0); a missing count never holds."""
+    return count > 0 if name == "has_rows" else count == 0
 
 
 class QualityGateError(RuntimeError):
@@ -88,17 +99,10 @@ def health_summary(detail: DataFrame) -> DataFrame:
 
 
 def _gate_columns() -> list:
-    checks = {
-        "has_rows": F.col("Row_Count") > 0,
-        "customer_key": F.col("Null_CustomerKeys") == 0,
-        "stock_item_key": F.col("Null_StockItemKeys") == 0,
-        "salesperson_key": F.col("Null_SalespersonKeys") == 0,
-        "city_key": F.col("Null_CityKeys") == 0,
-        "sale_key_unique": F.col("Duplicate_SaleKeys") == 0,
-    }
     failed = F.array_compact(F.array(*[
-        F.when(F.coalesce(ok, F.lit(False)), F.lit(None).cast("string")).otherwise(F.lit(name))
-        for name, ok in checks.items()]))
+        F.when(F.coalesce(_check_holds(name, F.col(count)), F.lit(False)), F.lit(None).cast("string"))
+        .otherwise(F.lit(name))
+        for name, count in GATE_CHECKS.items()]))
     return [(F.size(failed) == 0).alias("Passed"), failed.alias("Failed")]
 
 
@@ -126,12 +130,8 @@ def enforce_gate(sale: DataFrame, tier: str = "DEV") -> dict:
 
 def gate_failures(detail: dict) -> list[str]:
     """The gate's failed checks, in order, for a diagnostic row held as a dict."""
-    checks = [
-        ("has_rows", (detail["Row_Count"] or 0) > 0),
-        *[(key, detail[name] == 0) for key, name in _NULL_COLS.items()],
-        ("sale_key_unique", detail["Duplicate_SaleKeys"] == 0),
-    ]
-    return [name for name, ok in checks if not ok]
+    return [name for name, count in GATE_CHECKS.items()
+            if detail[count] is None or not _check_holds(name, detail[count])]
 
 
 def combine_details(prior: dict, new: dict, shared_keys: int = 0) -> dict:
