@@ -31,7 +31,7 @@ def _norm(v):
             return None
         return round(v, 6)
     if isinstance(v, decimal.Decimal):
-        return str(v.quantize(decimal.Decimal("0.01"))) if v == v.to_integral_value() or True else str(v)
+        return format(v.normalize(), "f")
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
