@@ -26,18 +26,20 @@ def main(argv: list[str] | None = None) -> int:
 
     parser = argparse.ArgumentParser(prog="salescope")
     sub = parser.add_subparsers(dest="command", required=True)
+    helps = {"cycle": "stage the newest missing month into DEV and promote it to PROD",
+             "backfill": "repeat load cycles, newest month first, until nothing is new or a gate fails"}
     for name in ("cycle", "backfill"):
-        p = sub.add_parser(name)
+        p = sub.add_parser(name, help=helps[name])
         p.add_argument("--source", required=True)
         p.add_argument("--dev", required=True)
         p.add_argument("--prod", required=True)
-    p = sub.add_parser("recover")
+    p = sub.add_parser("recover", help="finish or discard writes a stopped job left on DEV and PROD")
     p.add_argument("--dev", required=True)
     p.add_argument("--prod", required=True)
-    p = sub.add_parser("refresh")
+    p = sub.add_parser("refresh", help="rebuild every report dataset and publish them as one set")
     p.add_argument("--data", required=True)
     p.add_argument("--out", required=True)
-    p = sub.add_parser("report")
+    p = sub.add_parser("report", help="write one report dataset as Parquet")
     p.add_argument("name", choices=sorted(REPORT_DATASETS))
     p.add_argument("--data", required=True)
     p.add_argument("--out", required=True)
