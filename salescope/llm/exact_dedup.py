@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.llm.tables import whole_text, written
+from salescope.llm.tables import small_or_hashed, whole_text, written
 from salescope.sources.inputs import read_input
 
 PREFIX_CHARS = 256
@@ -44,10 +44,11 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.xxhash64(F.left(bare, F.lit(PREFIX_CHARS))).alias("prefix")), "dedup_coarse")
     suspects = coarse.join(_repeated(coarse, "length"), "length", "left_semi")
     suspects = suspects.join(_repeated(suspects, "length", "prefix"), ["length", "prefix"], "left_semi")
-    suspects = suspects.select(F.col("id").alias("suspect_id"), F.lit(True).alias("suspect")).distinct()
+    suspects = written(suspects.select(F.col("id").alias("suspect_id"), F.lit(True).alias("suspect")).distinct(),
+                       "dedup_suspects")
 
     texts = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
-    marked = texts.join(suspects.hint("shuffle_hash"), F.col("id").eqNullSafe(F.col("suspect_id")), "left")
+    marked = texts.join(small_or_hashed(suspects), F.col("id").eqNullSafe(F.col("suspect_id")), "left")
     full_hash = F.sha2(without_white_space(F.col("text")), 256)
     fine = written(marked.select(
         "id", F.char_length("text").alias("chars"), F.col("suspect").isNotNull().alias("suspect"),
@@ -70,8 +71,9 @@ def remove_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     for two different texts loses nothing.
     """
     copies = duplicate_groups(docs, id_col, text_col).where("NOT kept").select("id", "full_hash").distinct()
+    copies = written(copies, "dedup_copies")
     full_hash = F.sha2(without_white_space(whole_text(text_col)), 256)
-    return docs.join(copies.hint("shuffle_hash"),
+    return docs.join(small_or_hashed(copies),
                      docs[id_col].eqNullSafe(copies["id"]) & (full_hash == copies["full_hash"]), "left_anti")
 
 

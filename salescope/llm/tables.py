@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from salescope.session import work_dir
 
 
+#: Rows of ids and hashes that are sent whole to every task, some 30 MB.
+SMALL_ROWS = 250_000
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder under ``spark.checkpoint.dir`` and read it back.
 
@@ -19,6 +23,15 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_or_hashed(keys: DataFrame) -> DataFrame:
+    """Mark the key side of a join with texts: sent to every task if a count proves it small.
+
+    Beyond ``SMALL_ROWS`` both sides are shuffled, and the texts need no sorting.
+    """
+    rows = keys.limit(SMALL_ROWS + 1).count()
+    return F.broadcast(keys) if rows <= SMALL_ROWS else keys.hint("shuffle_hash")
+
+
 def whole_text(text: str) -> Column:
     """The text column with null read as the empty text."""
     return F.coalesce(F.col(text), F.lit(""))
