@@ -3,11 +3,27 @@
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 1_500_000
+MARKS = frozenset(".,;:!?")
+
+
+def _to_bytes(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes()
+
+
+def _parts(piece: str) -> list[tuple[str, str]]:
+    """Words of a piece that are encoded apart, each with the mark after it; a later one starts with its line end."""
+    head, end, tail = piece.partition("\n")
+    lines = [head, end + tail] if end and head == head.strip() and tail == tail.strip() and "\n" not in tail else [piece]
+    return [(line[:-1], line[-1]) if line[-1] in MARKS and line[:-1].lstrip("\n").isalpha() else (line, "")
+            for line in lines]
 
 
 class PieceEncoder:
@@ -16,7 +32,8 @@ class PieceEncoder:
     A single space between two other characters always starts a new token in tokenizers that
     split on white space before merging, so a text's ids are those of its pieces in a row, each
     later piece with its space in front. Texts in which a space touches other white space or
-    an end are encoded whole.
+    an end are encoded whole. Marks after a word and single line ends are tokens of their own, so
+    ``word`` also gives the ids of ``word.``.
     """
 
     def __init__(self, path: str):
@@ -26,28 +43,85 @@ class PieceEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._ids: dict[str, bytes] = {}
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def prepared(text: str) -> str:
+            text = normalizer.normalize_str(text) if normalizer else text
+            return splitter.pre_tokenize_str(text)[-1][0]
+
+        self._letters = {c: prepared(chr(c)) for c in range(256) if chr(c).isalpha()}
+        self._space_mark = prepared(" a")[:-1]
+        self._line_end = self.encode_whole(["\n"])[0]
+        self._marks = {"": b""} | dict(zip(MARKS, self.encode_whole(list(MARKS))))
 
     def encode_whole(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers, without the memory."""
-        return [np.array(e.ids, "<u4").tobytes()
-                for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [_to_bytes(e.ids) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of words with a space, or the line end they begin with, in front.
+
+        Words of Latin-1 letters need no step but the merges.
+        """
+        tokenize, letters = self._tokenizer.model.tokenize, self._letters
+        out, other = [], []
+        for i, word in enumerate(words):
+            first = word[0] == "\n"
+            bare = word[1:] if first else word
+            if bare.isalpha() and max(bare) < "\u0100":
+                bare = bare.translate(letters)
+                ids = _to_bytes([t.id for t in tokenize(bare if first else self._space_mark + bare)])
+                out.append(self._line_end + ids if first else ids)
+            else:
+                out.append(b"")
+                other.append((i, word if first else " " + word))
+        for (i, _), ids in zip(other, self.encode_whole([text for _, text in other])):
+            out[i] = ids
+        return out
+
+    def _piece_ids(self, pieces: list[str]) -> list[bytes | None]:
+        """Ids of each piece with a space in front; None for pieces that are empty or touch white space."""
         known = self._ids
         if len(known) > REMEMBERED_PIECES:
             known.clear()
-        split = [text.split(" ") for text in texts]
-        new = [piece for piece in set().union(*split).difference(known) if piece and piece == piece.strip()]
-        known.update(zip(new, self.encode_whole([" " + piece for piece in new])))
-        out = self.encode_whole([pieces[0] for pieces in split])
-        for i, pieces in enumerate(split):
-            if len(pieces) > 1:
-                try:
-                    known[pieces[0]]  # a first piece that is empty or ends in white space is unknown
-                    out[i] += b"".join(map(known.__getitem__, pieces[1:]))
-                except KeyError:
-                    out[i] = self.encode_whole([texts[i]])[0]
+        out = list(map(known.get, pieces))
+        missing = [i for i, ids in enumerate(out) if ids is None]
+        new = {piece: _parts(piece) for piece in (pieces[i] for i in missing) if piece and piece == piece.strip()}
+        words = list({word for parts in new.values() for word, _ in parts}.difference(known))
+        known.update(zip(words, self._word_ids(words)))
+        for piece, parts in new.items():
+            if piece not in known:
+                known[piece] = b"".join([known[word] + self._marks[mark] for word, mark in parts])
+        for i in missing:
+            out[i] = known.get(pieces[i])
+        return out
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
+        texts = pc.fill_null(texts, "")
+        split = pc.split_pattern(texts, " ")
+        starts = split.offsets.to_numpy()
+        starts = starts - starts[0]
+        coded = split.flatten().dictionary_encode()
+        pieces, codes = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy().copy()
+        known = self._piece_ids(pieces)
+        bare = np.array([ids is None for ids in known])
+        whole = np.logical_or.reduceat(bare[codes], starts[:-1]) & (np.diff(starts) > 1)
+
+        # A text's first piece has no space in front, so that it gets a code of its own.
+        firsts = [pieces[code] for code in codes[starts[:-1]]]
+        codes[starts[:-1]] = len(pieces) + np.arange(len(firsts))
+        ids = [i or b"" for i in known] + self.encode_whole(firsts)
+        sizes = np.array([len(i) for i in ids]) // 4
+        ids_before = np.cumsum(sizes) - sizes
+        ends = np.cumsum(sizes[codes])
+        places = np.repeat(ids_before[codes] - ends + sizes[codes], sizes[codes])
+        places += np.arange(len(places))
+        found = np.frombuffer(b"".join(ids), "<u4")[places].tobytes()
+        bounds = np.append(0, ends)[starts] * 4
+        out = [found[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+        for i in np.flatnonzero(whole):
+            out[i] = self.encode_whole([texts[int(i)].as_py()])[0]
         return out
 
 

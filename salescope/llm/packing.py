@@ -126,8 +126,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, end_i
         for batch in slices(batches):
             first = batch["part"][0].as_py() << 40
             types = [batch["doc_id"].type, pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
-            texts = [text or "" for text in batch["text"].to_pylist()]
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(texts)):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
                 ids += end
                 held[documents] = [doc_id, ids, len(ids) // 4]
                 for window in packer.add(documents, len(ids) // 4):

@@ -98,8 +98,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
 
         for batch in slices(batches):
             part, id_arrow = batch["part"][0].as_py(), batch["doc_id"].type
-            texts = [text or "" for text in batch["text"].to_pylist()]
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(texts)):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
                 doc_ids.append(doc_id)
                 encoded.append(ids + end)
                 tokens += len(ids) // 4 + 1
