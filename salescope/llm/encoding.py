@@ -19,10 +19,13 @@ def _to_bytes(ids: list[int]) -> bytes:
 
 
 def _parts(piece: str) -> list[tuple[str, str]]:
-    """Words of a piece that are encoded apart, each with the mark after it; a later one starts with its line end."""
+    """Words of a piece that are encoded apart, each with the mark after it.
+
+    A word that follows a line end is given with a space in front, which no piece has.
+    """
     head, end, tail = piece.partition("\n")
-    lines = [head, end + tail] if end and head == head.strip() and tail == tail.strip() and "\n" not in tail else [piece]
-    return [(line[:-1], line[-1]) if line[-1] in MARKS and line[:-1].lstrip("\n").isalpha() else (line, "")
+    lines = [head, " " + tail] if end and head == head.strip() and tail == tail.strip() and "\n" not in tail else [piece]
+    return [(line[:-1], line[-1]) if line[-1] in MARKS and line[:-1].lstrip(" ").isalpha() else (line, "")
             for line in lines]
 
 
@@ -59,14 +62,14 @@ class PieceEncoder:
         return [_to_bytes(e.ids) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _word_ids(self, words: list[str]) -> list[bytes]:
-        """Ids of words with a space, or the line end they begin with, in front.
+        """Ids of words with a space in front, or with a line end if they are given with a space.
 
         Words of Latin-1 letters need no step but the merges.
         """
         tokenize, letters = self._tokenizer.model.tokenize, self._letters
         out, other = [], []
         for i, word in enumerate(words):
-            first = word[0] == "\n"
+            first = word[0] == " "
             bare = word[1:] if first else word
             if bare.isalpha() and max(bare) < "\u0100":
                 bare = bare.translate(letters)
@@ -74,7 +77,7 @@ class PieceEncoder:
                 out.append(self._line_end + ids if first else ids)
             else:
                 out.append(b"")
-                other.append((i, word if first else " " + word))
+                other.append((i, "\n" + bare if first else " " + word))
         for (i, _), ids in zip(other, self.encode_whole([text for _, text in other])):
             out[i] = ids
         return out
