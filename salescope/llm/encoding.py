@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-REMEMBERED_PIECES = 1_500_000
+REMEMBERED_PIECES = 600_000
 MARKS = frozenset(".,;:!?")
 
 
