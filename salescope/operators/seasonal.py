@@ -1,13 +1,15 @@
 """Monthly revenue forecast with seasonality and prediction intervals.
 
 Additive model fitted on complete months of the company-wide series:
-``Value = a + b t + s(calendar month) + e``. The trend is ordinary least
-squares on ``t`` (months since the first month); the seasonal index of a
-calendar month is the mean trend residual of that month (OLS residuals have
-mean zero, so the indices are centred); the interval is
-``Forecast +- z * sigma`` with ``sigma`` the standard deviation of what
-remains. Everything runs as window aggregates over the monthly rows, so the
-fact is scanned once and only the monthly series is windowed.
+``Value = b t + m(calendar month) + e``, by least squares on both parts at once.
+The slope comes from values and ``t`` (months since the first month) less their
+means over the same calendar month, so that the season cannot leak into it.
+``Trend`` has the mean of the month effects as its level and ``Seasonal`` is a
+month's distance from it. The interval is the usual one for a new observation:
+its error has ``n`` less the number of fitted terms as degrees of freedom, and it
+widens with the distance from the fitted months. No calendar month occurs twice
+in a series of a year or less, which leaves all fitted columns null; so are the
+bounds while no degree of freedom is left.
 """
 
 from __future__ import annotations
@@ -30,14 +32,21 @@ def seasonal_forecast(series: DataFrame, horizon: int = 12, z: float = Z_95) ->
     every = Window.partitionBy()
     fit = complete_month()
     y = F.col("Value").cast("double")
-    base = (series.withColumn("__t", t).withColumn("__fit", fit)
-            .withColumn("__b", F.regr_slope(F.when(fit, y), F.when(fit, t)).over(every))
-            .withColumn("__a", F.regr_intercept(F.when(fit, y), F.when(fit, t)).over(every))
-            .withColumn("__moy", F.month(MONTH_COL)))
-    base = base.withColumn("__res", F.when(F.col("__fit"), y - (F.col("__a") + F.col("__b") * F.col("__t"))))
-    base = base.withColumn("__s", F.avg("__res").over(Window.partitionBy("__moy")))
-    base = base.withColumn("__sigma", F.stddev_samp(F.col("__res") - F.col("__s")).over(every))
-    season = base.where("__fit").select(F.col("__moy").alias("moy"), F.col("__s").alias("Seasonal")).dropDuplicates(["moy"])
+    same_month = Window.partitionBy("__moy")
+    base = (series.withColumn("__t", F.when(fit, t)).withColumn("__y", F.when(fit, y)).withColumn("__fit", fit)
+            .withColumn("__moy", F.month(MONTH_COL))
+            .withColumn("__tm", F.avg("__t").over(same_month)).withColumn("__ym", F.avg("__y").over(same_month))
+            .withColumn("__n", F.count("__t").over(same_month)))
+    dt, dy = F.col("__t") - F.col("__tm"), F.col("__y") - F.col("__ym")
+    base = base.withColumn("__stt", F.nullif(F.sum(dt * dt).over(every), F.lit(0.0)))
+    base = base.withColumn("__b", F.sum(dt * dy).over(every) / F.col("__stt"))
+    effect = F.col("__ym") - F.col("__b") * F.col("__tm")
+    base = base.withColumn("__a", F.avg(F.when(F.col("__fit"), effect)).over(every))
+    free = F.count("__t").over(every) - F.size(F.collect_set(F.when(F.col("__fit"), F.col("__moy"))).over(every)) - 1
+    error = dy - F.col("__b") * dt
+    base = base.withColumn("__sigma", F.sqrt(F.sum(error * error).over(every) / F.when(free > 0, free)))
+    season = base.where("__fit").select(F.col("__moy").alias("moy"), (effect - F.col("__a")).alias("Seasonal"),
+                                        "__tm", "__n", "__stt").dropDuplicates(["moy"])
     lc = F.when(F.col("LastDate") == F.last_day("LastDate"), F.col("SpanEnd")).otherwise(F.add_months("SpanEnd", -1))
     head = base.select("SpanStart", "SpanEnd", "__a", "__b", "__sigma", lc.alias("__lc")).dropDuplicates(["SpanStart"])
     future = (head.select("SpanStart", "SpanEnd", "__a", "__b", "__sigma", "__lc",
@@ -50,11 +59,13 @@ def seasonal_forecast(series: DataFrame, horizon: int = 12, z: float = Z_95) ->
               .select(MONTH_COL, "SpanStart", F.col("Value").alias("Actual"), "__a", "__b", "__sigma"))
     rows = inside.unionByName(future)
     rows = rows.join(season, F.month(rows[MONTH_COL]) == season["moy"], "left")
-    trend = F.col("__a") + F.col("__b") * (month_index(MONTH_COL) - month_index("SpanStart")).cast("double")
+    at = (month_index(MONTH_COL) - month_index("SpanStart")).cast("double")
+    trend = F.col("__a") + F.col("__b") * at
     forecast = trend + F.coalesce("Seasonal", F.lit(0.0))
+    away = at - F.col("__tm")
+    half = F.lit(z) * F.col("__sigma") * F.sqrt(1 + 1 / F.col("__n") + away * away / F.col("__stt"))
     return rows.select(MONTH_COL, "Actual", trend.alias("Trend"), F.col("Seasonal"), forecast.alias("Forecast"),
-                       (forecast - F.lit(z) * F.col("__sigma")).alias("Lower"),
-                       (forecast + F.lit(z) * F.col("__sigma")).alias("Upper"))
+                       (forecast - half).alias("Lower"), (forecast + half).alias("Upper"))
 
 
 def run_seasonal_revenue_forecast(spark: SparkSession, data_dir: str, horizon: int = 12) -> DataFrame:

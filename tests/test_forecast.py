@@ -46,3 +46,30 @@ def test_seasonal_forecast_brackets_the_forecast(spark):
     assert all(r.Lower <= r.Forecast <= r.Upper for r in out)
     fitted = [r for r in out if r.Actual is not None]
     assert all(abs(float(r.Actual) - r.Forecast) < 1e-6 for r in fitted)
+
+
+def seasonal_sales(spark, months, noise=lambda i: 0):
+    rows = [{"sale_key": i, "invoice_date_key": f"{2020 + i // 12}-{i % 12 + 1:02d}-{28 if i % 12 == 1 else 30}",
+             "total_excluding_tax": 1000 + 10 * i + 50 * (i % 12) + noise(i)} for i in range(months)]
+    y, m = 2020 + (months - 1) // 12, (months - 1) % 12 + 1
+    end = (dt.date(y + m // 12, m % 12 + 1, 1) - dt.timedelta(days=1)).isoformat()
+    return sale_rows(spark, [*rows, {"sale_key": 999, "invoice_date_key": end, "total_excluding_tax": 0}])
+
+
+def test_seasonal_forecast_recovers_trend_and_season(spark):
+    out = seasonal.seasonal_forecast(reports.company_series(seasonal_sales(spark, 36)), horizon=12).orderBy("MonthStart").collect()
+    assert len(out) == 48
+    for i, r in enumerate(out):
+        assert r.Forecast == pytest.approx(1000 + 10 * i + 50 * (i % 12), abs=1e-6)
+
+
+def test_seasonal_interval_holds_the_truth_and_widens(spark):
+    sales = seasonal_sales(spark, 48, noise=lambda i: (i * 7919 % 41) - 20)
+    out = seasonal.seasonal_forecast(reports.company_series(sales), horizon=24).orderBy("MonthStart").collect()[48:]
+    assert all(r.Lower <= 1000 + 10 * i + 50 * (i % 12) <= r.Upper for i, r in enumerate(out, 48))
+    assert out[12].Upper - out[12].Lower > out[0].Upper - out[0].Lower > 20
+
+
+def test_a_year_has_no_seasonal_forecast(spark):
+    out = seasonal.seasonal_forecast(reports.company_series(seasonal_sales(spark, 12)), horizon=2).collect()
+    assert all(r.Forecast is None and r.Upper is None for r in out)
