@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import accumulate, pairwise
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -23,21 +25,39 @@ WINDOW = 20
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 #: Character classes from narrow to wide, with the bits per character that a random string of the class exceeds.
 CLASSES = ((re.compile(r"[0-9]+"), 2.9), (re.compile(r"[0-9A-Fa-f-]+"), 3.1), (re.compile(r".+"), 3.8))
-#: Strings that look random but are public: UUIDs, paths, placeholders, and words joined by signs.
+#: Strings that look random but are public: UUIDs, placeholders and numbers.
 ALLOWED = re.compile(
-    r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|/?([\w-]+/)+[\w-]*|.*(example|sample|placeholder|changeme|xxxx).*"
-    r"|[A-Za-z_+/=-]+|[0-9-]+", re.I | re.A)
-
-_PART = np.arange(WINDOW + 1)
+    r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|.*(example|sample|placeholder|changeme|xxxx).*|[0-9-]+", re.I | re.A)
+#: Paths, and words joined by signs. Keys can have these forms too, so only stretches that read like words are let off.
+WORDY = re.compile(r"/?([\w-]+/)+[\w-]*|[A-Za-z_+/=-]+", re.A)
+#: Letters, each with those that often follow it in English, German, French or Spanish words.
+FOLLOWERS = """abcdgilmnprstu beil caehiklortu daeiou eabcdefghilmnprstuvx feio gaenrsu haeilort iabcdefglmnorstvz j keot
+    laeilotuy mabeimop nacdeginostuvz obcdilmnprstu paelopr qu racegimnorstu saceghiopstu taehiorstuyz uabceilmnprst
+    vaeio we xt y zaeiu"""
+#: Pairs usual in words, and those of the alphabet in its order.
+USUAL = frozenset([letters[0] + after for letters in FOLLOWERS.split() for after in letters[1:]]
+                  + [a + b for a, b in pairwise(ascii_lowercase)])
+#: Unusual pairs in a window: most words joined have fewer, most random strings more.
+UNUSUAL_PAIRS = 9
+
+_PART = np.arange(WINDOW + 2)
 _PART = (_PART * np.log2(np.maximum(_PART, 1))).tolist()
 SPAN = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
 
-def random_stretches(text: str, bits: float) -> list[tuple[int, int]]:
+def unusual_pairs(text: str) -> list[int]:
+    """For each character, how many pairs of neighbours up to it are unlike words; signs and numbers are not."""
+    pairs = map("".join, pairwise(text.lower()))
+    return list(accumulate((p.isalnum() and not p.isdigit() and p not in USUAL for p in pairs), initial=0))
+
+
+def random_stretches(text: str, bits: float, wordy: bool = False) -> list[tuple[int, int]]:
     """Stretches whose windows of 20 characters all have at least ``bits`` of Shannon entropy per character.
 
-    The window's character counts change by one character in and one out at each step.
+    The window's character counts change by one character in and one out at each step. In a
+    ``wordy`` text, windows that read like words do not count.
     """
+    unusual = unusual_pairs(text) if wordy else None
     counts: dict[str, int] = {}
     total, out = 0.0, []
     limit = WINDOW * (np.log2(WINDOW) - bits) + 1e-9
@@ -50,8 +70,8 @@ def random_stretches(text: str, bits: float) -> list[tuple[int, int]]:
             n = counts[gone]
             counts[gone] = n - 1
             total += _PART[n - 1] - _PART[n]
-        if i >= WINDOW - 1 and total <= limit:
-            start = i - WINDOW + 1
+        start = i - WINDOW + 1
+        if start >= 0 and total <= limit and (not wordy or unusual[i] - unusual[start] >= UNUSUAL_PAIRS):
             if out and start <= out[-1][1]:
                 out[-1] = (out[-1][0], i + 1)
             else:
@@ -70,7 +90,7 @@ def secret_spans(text: str) -> list[tuple[int, int, int]]:
         if ALLOWED.fullmatch(found):
             continue
         bits = next(bits for chars, bits in CLASSES if chars.fullmatch(found))
-        for start, end in random_stretches(found, bits):
+        for start, end in random_stretches(found, bits, bool(WORDY.fullmatch(found))):
             start, end = start + match.start(), end + match.start()
             if not any(a < end and start < b for a, _, b in known):
                 spans.append((start, 3, end))
@@ -83,7 +103,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Kinds are ``assign`` (a value given to a password, token or key), ``access`` (an access key
     id), ``hex`` (a run of hexadecimal digits) and ``entropy``: stretches of other strings whose
     sliding-window entropy exceeds that of words in their character class, unless the allow-list
-    knows their form. One row per input row; null and empty texts have no spans.
+    knows their form or they are paths or joined words by their letter pairs. One row per input row; null and empty texts have no spans.
     """
     schema = T.StructType([
         T.StructField("doc_id", docs.schema[id_col].dataType),

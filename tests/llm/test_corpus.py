@@ -54,6 +54,20 @@ def test_secret_spans(spark):
                    5: [], 6: [], 7: [], 8: [], 9: []}
 
 
+def test_keys_in_the_form_of_paths_or_words_are_secrets():
+    # All keys below are made up for this test.
+    for key in ["uV3kTq9/Zr7bXw2LmPf8sHd/Jc5nGyQ1aKe6RtWx", "/Hq7Lw2Zt/9bNfKx4RmVc8/PjYs3Gd", "qWzKfXpLvTjRmHgBnYcD",
+                "xKqZ_vTjWpLfRmHg-bNcYdGs"]:
+        assert secrets.secret_spans(f"aws_secret_access_key = {key} end") == [(24, 3, 24 + len(key))]
+    path = "src/main/resources/templates/"
+    (start, kind, end), = secrets.secret_spans(path + "uV3kTq9Zr7bXw2LmPf8sHd")
+    assert kind == 3 and start > 15 and end == len(path) + 22
+    for words in [path + "customer_invoice2", "/home/user/projects/website/images2024/header", "Geschwindigkeitsbegrenzung",
+                  "AbstractSingletonProxyFactoryBean", "one_long-name/joined+by=many_signs",
+                  "=" * 30, "=" * 30 + "1"]:
+        assert secrets.secret_spans(words) == []
+
+
 def test_vector_links_match_brute_force(spark):
     random = np.random.default_rng(1)
     centres = random.normal(size=(12, 16))
