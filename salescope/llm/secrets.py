@@ -23,11 +23,16 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 
 WINDOW = 20
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-#: Character classes from narrow to wide, with the bits per character that a random string of the class exceeds.
-CLASSES = ((re.compile(r"[0-9]+"), 2.9), (re.compile(r"[0-9A-Fa-f-]+"), 3.1), (re.compile(r".+"), 3.8))
+#: Runs of narrow character classes, which a key may be beside a name or sign, and the bits per character that
+#: random strings of the class exceed.
+HEX_RUN, HEX_BITS = re.compile(r"[0-9A-Fa-f-]{20,}"), 3.1
+LETTER_RUN, LETTER_BITS = re.compile(r"[a-z]{20,}|[A-Z]{20,}"), 3.4
+ANY_BITS = 3.8
 #: Strings that look random but are public: UUIDs, placeholders and numbers.
-ALLOWED = re.compile(
-    r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|.*(example|sample|placeholder|changeme|xxxx).*|[0-9-]+", re.I | re.A)
+UUID = r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
+ALLOWED = re.compile(rf"{UUID}|.*(example|sample|placeholder|changeme|xxxx).*|[0-9-]+", re.I | re.A)
+#: UUIDs and numbers between signs, inside a longer string.
+PUBLIC_PART = re.compile(rf"(?<![^\W_])(?:{UUID}|[0-9][0-9-]{{11,}})(?![^\W_])", re.I | re.A)
 #: Paths, and words joined by signs. Keys can have these forms too, so only stretches that read like words are let off.
 WORDY = re.compile(r"/?([\w-]+/)+[\w-]*|[A-Za-z_+/=-]+", re.A)
 #: Letters, each with those that often follow it in English, German, French or Spanish words.
@@ -79,6 +84,22 @@ def random_stretches(text: str, bits: float, wordy: bool = False) -> list[tuple[
     return out
 
 
+def random_parts(text: str) -> list[tuple[int, int]]:
+    """Stretches of a string without white space that are too random for the characters they consist of."""
+    found = random_stretches(text, ANY_BITS, bool(WORDY.fullmatch(text)))
+    hexes = text if HEX_RUN.fullmatch(text) else PUBLIC_PART.sub(lambda m: "-" * len(m.group()), text)
+    for runs, bits, wordy in ((HEX_RUN.finditer(hexes), HEX_BITS, False), (LETTER_RUN.finditer(text), LETTER_BITS, True)):
+        for run in runs:
+            found += [(run.start() + a, run.start() + b) for a, b in random_stretches(run.group(), bits, wordy)]
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(found):
+        if out and start <= out[-1][1]:
+            out[-1] = (out[-1][0], max(end, out[-1][1]))
+        else:
+            out.append((start, end))
+    return out
+
+
 def secret_spans(text: str) -> list[tuple[int, int, int]]:
     """Spans as (start, index of the kind in ``KINDS``, end), in that order."""
     spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 12]
@@ -89,8 +110,7 @@ def secret_spans(text: str) -> list[tuple[int, int, int]]:
         found = match.group()
         if ALLOWED.fullmatch(found):
             continue
-        bits = next(bits for chars, bits in CLASSES if chars.fullmatch(found))
-        for start, end in random_stretches(found, bits, bool(WORDY.fullmatch(found))):
+        for start, end in random_parts(found):
             start, end = start + match.start(), end + match.start()
             if not any(a < end and start < b for a, _, b in known):
                 spans.append((start, 3, end))

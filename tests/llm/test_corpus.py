@@ -68,6 +68,18 @@ def test_keys_in_the_form_of_paths_or_words_are_secrets():
         assert secrets.secret_spans(words) == []
 
 
+def test_keys_beside_names_are_held_to_the_bits_of_their_own_characters():
+    # All keys, ids and numbers below are made up for this test.
+    key = "9F86D081884C7D659A2FEAA0C55AD015A3BF4F1B"
+    for name in ["sig=", "0x", "request_signature_", "/v1/"]:
+        (start, kind, end), = secrets.secret_spans(name + key)
+        assert kind == 3 and start <= len(name) and end == len(name) + len(key)
+    assert secrets.secret_spans("id=qzjwmkvxhtpqrzgdlwcb") != []
+    for public in ["id=3B47C31E-DB14-4FC9-8C95-61DD5E642FDF", "order-id-839201748392017465",
+                   "id=4929-1038-5567-2843-9016"]:
+        assert all(kind != 3 for _, kind, _ in secrets.secret_spans(public))
+
+
 def test_vector_links_match_brute_force(spark):
     random = np.random.default_rng(1)
     centres = random.normal(size=(12, 16))
