@@ -68,13 +68,25 @@ def remove_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """The documents without their exact copies, all columns as they were.
 
     A row goes only if both its id and its text are those of a copy found, so that an id used
-    for two different texts loses nothing.
+    for two different texts loses nothing. Of rows that repeat the id and text that stay, the one
+    with the longest text is left.
     """
-    copies = duplicate_groups(docs, id_col, text_col).where("NOT kept").select("id", "full_hash").distinct()
-    copies = written(copies, "dedup_copies")
-    full_hash = F.sha2(without_white_space(whole_text(text_col)), 256)
-    return docs.join(small_or_hashed(copies),
-                     docs[id_col].eqNullSafe(copies["id"]) & (full_hash == copies["full_hash"]), "left_anti")
+    alike = duplicate_groups(docs, id_col, text_col).where("group_size > 1")
+    copies = written(alike.groupBy("id", "full_hash", "kept").count().where("NOT kept OR count > 1"), "dedup_copies")
+    text = whole_text(text_col)
+    full_hash = F.sha2(without_white_space(text), 256)
+
+    def joined(found: DataFrame, how: str) -> DataFrame:
+        return docs.join(small_or_hashed(found),
+                         docs[id_col].eqNullSafe(found["id"]) & (full_hash == found["full_hash"]), how)
+
+    others = joined(copies.select("id", "full_hash"), "left_anti")
+    repeated = copies.where("kept").select("id", "full_hash")
+    if repeated.isEmpty():
+        return others
+    longest = F.max_by(F.struct("*"), F.struct(F.char_length(text), text))
+    return others.union(joined(repeated, "left_semi").groupBy(F.col(id_col), full_hash).agg(
+        longest.alias("row")).select("row.*"))
 
 
 def run_exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

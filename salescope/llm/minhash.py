@@ -221,7 +221,10 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = P
 
 
 def remove_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents with one of each group of near copies, all columns as they were."""
+    """The documents with one of each group of near copies, all columns as they were.
+
+    Rows that share an id stay or go together: ``exact_dedup.remove_duplicates`` drops repeated rows.
+    """
     groups = near_duplicates(docs, id_col=id_col, text_col=text_col)
     copies = written(groups.where("NOT kept").select(F.col("id").alias("copy_id")).distinct(), "near_copies")
     return docs.join(small_or_hashed(copies), docs[id_col] == copies["copy_id"], "left_anti")

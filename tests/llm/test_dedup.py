@@ -32,6 +32,15 @@ def test_removing_copies_keeps_columns_repeated_ids_and_null_ids(spark):
     assert exact_dedup.remove_duplicates(docs(spark, [])).count() == 0
 
 
+def test_one_of_fully_repeated_rows_stays(spark):
+    rows = [(1, "a b")] * 3 + [(1, "ab"), (2, "ab"), (1, "other"), (4, "c"), (4, "c"),
+                                 (None, "d"), (None, "d"), (5, None), (5, "")]
+    kept = exact_dedup.remove_duplicates(docs(spark, rows))
+    assert kept.columns == ["doc_id", "text", "size"]
+    assert sorted((r.doc_id or 0, r.text or "", r.size) for r in kept.collect()) == [
+        (0, "d", 1), (1, "a b", 1), (1, "other", 1), (4, "c", 1), (5, "", 1)]
+
+
 def test_components_of_a_chain_a_star_and_random_links(spark):
     random.seed(3)
     links = [(i, i + 1) for i in range(1000, 1040)] + [(2000, i) for i in range(2001, 2050)] + [
