@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 SLICE_BYTES = 4 << 20
 BLOCK_BYTES = 1 << 19
 WHITE_SPACE = b" \t\n\v\f\r"
+#: All ASCII characters but letters and digits.
+PUNCTUATION = bytes(c for c in range(128) if not chr(c).isalnum())
 
 _BASE = 0x9E3779B97F4A7C15
 _ONE = np.uint64(1)
