@@ -63,3 +63,13 @@ def test_odd_rows_take_no_part(spark):
     assert [tuple(r) for r in got.collect()] == [(0, 1, 1, 2, 21, 17)]
     assert hn.hard_negatives(frame(spark, rows), F.col("id") == 99).count() == 0
     assert hn.hard_negatives(frame(spark, rows).limit(0), F.col("id") == 0).count() == 0
+
+
+def test_negatives_of_a_table(spark, scratch):
+    random.seed(4)
+    rows = [(i, [random.gauss(0, 0.2) for _ in range(4)], random.randrange(10)) for i in range(1500)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int").write.parquet(f"{scratch}/embeddings.parquet")
+    stored = [(i, (label + 1) % 10 if i % 7 == 0 else label, np.floor(256 * np.float32(v).astype(float)))
+              for i, v, label in rows]
+    got = [tuple(r) for r in hn.run_hard_negatives(spark, scratch).collect()]
+    assert len(got) == len(set(got)) and set(got) == expected(stored, lambda i: i % 100 == 0)

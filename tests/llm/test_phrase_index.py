@@ -1,3 +1,4 @@
+import hashlib
 import random
 import re
 
@@ -100,3 +101,15 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
 def test_segment_without_words():
     segment = phrase_index.Segment(np.array([0, 0]), b"", b"", b"")
     assert list(segment.find(np.array([5], np.uint64), np.array([0]), 1)) == []
+
+
+def test_contamination_of_tables(spark, scratch):
+    docs, items = corpus(5)
+    docs = [d for d in docs if d[0] != 504] + [(600, f"before {items[3][1]} " * 3), (601, max((i[1] or "" for i in items), key=len))]
+    for name, df in zip(("documents", "benchmark"), frames(spark, docs, items)):
+        df.write.parquet(f"{scratch}/{name}.parquet")
+    got = phrase_index.run_decontamination(spark, scratch)
+    assert got.columns == ["doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated"]
+    assert {r.doc_id: tuple(r)[1:] for r in got.collect()} == {
+        i: (n, hit, len(met), hashlib.sha256(",".join(met).encode()).hexdigest(), any_)
+        for i, (n, hit, met, any_) in expected(docs, items, 10, 0).items()}

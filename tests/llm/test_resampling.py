@@ -85,3 +85,12 @@ def test_nothing_to_draw(spark):
     assert resampling.resampled(frame(spark, []), frame(spark, [])).count() == 0
     few = resampling.resampled(frame(spark, [(1, "two words")]), frame(spark, []))
     assert few.select("n_features", F.col("rank")).collect() == [(3, None)]
+
+
+def test_draw_from_tables(spark, scratch):
+    rows, target = list(enumerate(texts(400, 7))), texts(15, 8)
+    frame(spark, rows).withColumnRenamed("id", "n").write.parquet(f"{scratch}/documents.parquet")
+    frame(spark, list(enumerate(target))).write.parquet(f"{scratch}/benchmark.parquet")
+    got = resampling.run_resampling(spark, scratch)
+    assert got.columns == ["doc_id", "n_features", "weight", "score", "rank"]
+    assert {r[0]: tuple(r)[1:] for r in got.collect()} == {i: v[1:] for i, v in expected(rows, target).items()}
