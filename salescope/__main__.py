@@ -2,14 +2,20 @@
 
     python -m salescope cycle    --source SALE_FILES --dev DEV --prod PROD
     python -m salescope backfill --source SALE_FILES --dev DEV --prod PROD
-    python -m salescope recover  --dev DEV --prod PROD
+    python -m salescope stopped  --dev DEV --prod PROD
+    python -m salescope repair   --prod PROD
+    python -m salescope resync   --source SALE_FILES --prod PROD
+    python -m salescope publish  --source SALE_FILES --dev DEV --prod PROD --data TABLES --out REPORTS
     python -m salescope refresh  --data TABLES --out REPORTS
     python -m salescope report   NAME --data TABLES --out PATH
 
 ``cycle`` stages the newest missing month and promotes it; ``backfill``
-repeats cycles until nothing is new or a gate fails; ``recover`` finishes an
-interrupted promotion; ``refresh`` rebuilds every report dataset as one set;
-``report`` writes a single report dataset as Parquet.
+repeats cycles until nothing is new or a gate fails; ``stopped`` lists what
+stopped jobs wrote and never published; ``repair`` moves rows that fail the
+gate into quarantine; ``resync`` replaces months that differ from the source;
+``publish`` runs a cycle and rebuilds every report dataset from PROD;
+``refresh`` rebuilds them from raw tables; ``report`` writes a single one as
+Parquet.
 """
 
 from __future__ import annotations
@@ -26,19 +32,19 @@ def main(argv: list[str] | None = None) -> int:
 
     parser = argparse.ArgumentParser(prog="salescope")
     sub = parser.add_subparsers(dest="command", required=True)
-    helps = {"cycle": "stage the newest missing month into DEV and promote it to PROD",
-             "backfill": "repeat load cycles, newest month first, until nothing is new or a gate fails"}
-    for name in ("cycle", "backfill"):
-        p = sub.add_parser(name, help=helps[name])
-        p.add_argument("--source", required=True)
-        p.add_argument("--dev", required=True)
-        p.add_argument("--prod", required=True)
-    p = sub.add_parser("recover", help="finish or discard writes a stopped job left on DEV and PROD")
-    p.add_argument("--dev", required=True)
-    p.add_argument("--prod", required=True)
-    p = sub.add_parser("refresh", help="rebuild every report dataset and publish them as one set")
-    p.add_argument("--data", required=True)
-    p.add_argument("--out", required=True)
+    jobs = {
+        "cycle": ("stage the newest missing month into DEV and promote it to PROD", "source dev prod"),
+        "backfill": ("repeat load cycles, newest month first, until nothing is new or a gate fails", "source dev prod"),
+        "stopped": ("list what stopped jobs wrote and never published", "dev prod"),
+        "repair": ("move PROD's rows that fail the gate into quarantine", "prod"),
+        "resync": ("replace PROD's months that differ from the source", "source prod"),
+        "publish": ("run a load cycle and rebuild every report dataset from PROD", "source dev prod data out"),
+        "refresh": ("rebuild every report dataset from raw tables and publish them as one set", "data out"),
+    }
+    for name, (text, options) in jobs.items():
+        p = sub.add_parser(name, help=text)
+        for option in options.split():
+            p.add_argument(f"--{option}", required=True)
     p = sub.add_parser("report", help="write one report dataset as Parquet")
     p.add_argument("name", choices=sorted(REPORT_DATASETS))
     p.add_argument("--data", required=True)
@@ -46,19 +52,28 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = build_session()
-    from salescope.plans import loading, refresh
+    from salescope.plans import loading, refresh, repair
+    from salescope.sources import store
+
+    def show(rows) -> None:
+        for row in rows.collect():
+            print(json.dumps(row.asDict(), default=str))
 
     if args.command == "cycle":
         staged, promoted = loading.run_cycle(spark, spark.read.parquet(args.source), args.dev, args.prod)
         print(json.dumps({"stage": staged.__dict__, "promote": promoted.__dict__}))
     elif args.command == "backfill":
-        for row in loading.backfill(spark, spark.read.parquet(args.source), args.dev, args.prod).collect():
-            print(json.dumps(row.asDict()))
-    elif args.command == "recover":
-        print(json.dumps(loading.recover(spark, args.dev, args.prod)))
+        show(loading.backfill(spark, spark.read.parquet(args.source), args.dev, args.prod))
+    elif args.command == "stopped":
+        print(json.dumps({tier: store.stopped_writes(spark, tier) for tier in (args.dev, args.prod)}))
+    elif args.command == "repair":
+        print(json.dumps({"moved": repair.repair_history(spark, args.prod)}))
+    elif args.command == "resync":
+        show(repair.resync_months(spark, spark.read.parquet(args.source), args.prod))
+    elif args.command == "publish":
+        show(refresh.load_and_publish(spark, spark.read.parquet(args.source), args.dev, args.prod, args.data, args.out))
     elif args.command == "refresh":
-        for row in refresh.refresh_report_datasets(spark, args.data, args.out).collect():
-            print(json.dumps(row.asDict()))
+        show(refresh.refresh_report_datasets(spark, args.data, args.out))
     elif args.command == "report":
         REPORT_DATASETS[args.name](spark, args.data).write.mode("errorifexists").parquet(args.out)
     return 0

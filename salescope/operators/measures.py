@@ -34,9 +34,9 @@ def money_sum(c: str | Column) -> Column:
 
 
 def dated(sale: DataFrame) -> DataFrame:
-    """Rows with an invoice date, with their ``MonthStart``."""
-    return (sale.where(F.col("invoice_date_key").isNotNull())
-            .withColumn(MONTH_COL, month_start("invoice_date_key")))
+    """Rows with an invoice date, with their ``MonthStart``; that of a tier table is kept, as it prunes partitions."""
+    rows = sale.where(F.col("invoice_date_key").isNotNull())
+    return rows if MONTH_COL in sale.columns else rows.withColumn(MONTH_COL, month_start("invoice_date_key"))
 
 
 def measures(model: DataFrame, by: list[str], where: Column | None = None) -> DataFrame:

@@ -6,19 +6,19 @@
   all-or-nothing publish, reconciles the row count and gates PROD.
 * :func:`run_cycle` does both; :func:`backfill` repeats cycles, newest month
   first, until nothing is new or a gate fails.
-* :func:`recover` finishes a promotion that stopped part way.
-
-DEV and PROD are month-partitioned tables in the store
-(:mod:`salescope.sources.store`), always read by path through it. Only month
-lists and one-row summaries reach the driver. There is a single writer per
-table; concurrent load cycles on the same tables are not supported.
+* :func:`recover_and_complete` repeats a promotion that stopped part way.
+
+DEV and PROD are month-partitioned tables in stores of their own
+(:mod:`salescope.sources.store`), always read through them. A publish is one
+small file, so a job that stops leaves either table as it was. Columns beyond
+the declared ones travel with their rows. Only month lists and one-row
+summaries reach the driver. There is a single writer per table; concurrent
+load cycles on the same tables are not supported.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
-import json
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -26,11 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salescope.functions.calendar import month_start
 from salescope.operators.months import latest_missing_month, month_slice, months_present, pending_months
 from salescope.operators.quality import (QualityGateError, combine_details, enforce_gate, gate_failures,
                                          health_detail)
-from salescope.schema import MONTH_COL, SALE_COLUMN_NAMES, SALE_TIER_SCHEMA
+from salescope.schema import MONTH_COL, SALE_TIER_SCHEMA, as_tier_rows
 from salescope.sources import store
 
 STAGE_SCHEMA = T.StructType([
@@ -103,8 +102,8 @@ class PromoteResult:
 
 
 def read_tier(spark: SparkSession, table: str) -> DataFrame:
-    """A tier table's published rows: the sale columns plus ``MonthStart``."""
-    return store.read_partitioned(spark, table, SALE_TIER_SCHEMA, MONTH_COL)
+    """A tier table's published rows: the sale columns, any others it was given, and ``MonthStart``."""
+    return store.read(spark, table, default=SALE_TIER_SCHEMA)
 
 
 def register_tier(spark: SparkSession, table: str, name: str) -> DataFrame:
@@ -116,37 +115,18 @@ def register_tier(spark: SparkSession, table: str, name: str) -> DataFrame:
 
 def tier_months(spark: SparkSession, table: str) -> DataFrame:
     """Months present in a tier, from its partition folders (no data is read)."""
-    values = [store.partition_value(n) for n in store.published_partitions(spark, table)]
+    values = [store.partition_value(n) for n in store.state(spark, table).partitions()]
     dates = sorted(dt.date.fromisoformat(v) for v in values if v is not None)
     schema = T.StructType([T.StructField(MONTH_COL, T.DateType(), True)])
     return spark.createDataFrame([(d,) for d in dates], schema)
 
 
-def as_tier_rows(df: DataFrame) -> DataFrame:
-    """The sale columns in table order with ``MonthStart`` derived from the invoice date."""
-    return df.select(*SALE_COLUMN_NAMES).withColumn(MONTH_COL, month_start("invoice_date_key"))
-
-
 def replace_staging(rows: DataFrame, dev: str) -> int:
     """Replace everything in DEV with ``rows`` (sale columns plus ``MonthStart``); return the row count.
 
     The rows are staged and audited first, so a failed write leaves DEV as it was.
     """
-    staged = store.stage_partitions(rows, dev, MONTH_COL)
-    store.publish_partitions(rows.sparkSession, staged, mode="replace_all")
-    return staged.rows
-
-
-def append_months(rows: DataFrame, prod: str) -> store.Staged:
-    """Append whole new months to PROD in one publish; refuses a month PROD already has.
-
-    Returns the staged write (its ``rows`` and partitions), so a caller can
-    undo it with :func:`salescope.sources.store.unpublish`.
-    """
-    staged = store.stage_partitions(rows, prod, MONTH_COL)
-    if staged.rows:
-        store.publish_partitions(rows.sparkSession, staged, mode="append")
-    return staged
+    return store.write(rows, dev, MONTH_COL, mode="replace_all").rows
 
 
 def stage_latest_month(spark: SparkSession, source: DataFrame, dev: str, prod: str,
@@ -155,10 +135,8 @@ def stage_latest_month(spark: SparkSession, source: DataFrame, dev: str, prod: s
 
     With nothing new, DEV is left as it was. The month's rows are written to
     DEV's staging area and published only after their count is audited, so a
-    failed write leaves DEV unchanged too. A stopped earlier write is first
-    finished or marked abandoned, so the month choice sees whole tables.
+    failed write leaves DEV unchanged too.
     """
-    recover(spark, dev, prod)
     target = latest_missing_month(source, None, source_months=source_months,
                                   prod_months=tier_months(spark, prod)).first()
     if target is None:
@@ -169,46 +147,18 @@ def stage_latest_month(spark: SparkSession, source: DataFrame, dev: str, prod: s
                        f"Run the promotion to move {year}-{month:02d} from DEV to PROD")
 
 
-HEALTH = "_health"
-
-
-def fingerprint(df: DataFrame) -> str:
-    """Identity of a table's content: a hash of the files it is read from.
-
-    Spark names every written file uniquely, so any rewrite changes it.
-    """
-    return hashlib.sha256("\n".join(sorted(df.inputFiles())).encode()).hexdigest()
-
+def health_note(detail: dict) -> dict:
+    """A diagnostic as a note to publish with PROD."""
+    return {"health": {k: v.isoformat() if isinstance(v, dt.date) else str(v) if isinstance(v, Decimal) else v
+                       for k, v in detail.items()}}
 
-def _encode(detail: dict) -> str:
-    return json.dumps({k: (v.isoformat() if isinstance(v, dt.date) else str(v) if isinstance(v, Decimal) else v)
-                       for k, v in detail.items()})
 
-
-def _decode(text: str) -> dict:
-    raw = json.loads(text)
-    out = {}
-    for k, v in raw.items():
-        if v is not None and k in ("Earliest_Date", "Latest_Date"):
-            v = dt.date.fromisoformat(v)
-        elif v is not None and k in ("Total_Revenue", "Total_Profit"):
-            v = Decimal(v)
-        out[k] = v
-    return out
-
-
-def load_health(spark: SparkSession, table: str, print_: str) -> dict | None:
-    """The diagnostic recorded for the table content with this fingerprint, if any."""
-    path = f"{table}/{HEALTH}/{print_}.json"
-    return _decode(store.read_text(spark, path)) if store.exists(spark, path) else None
-
-
-def save_health(spark: SparkSession, table: str, print_: str, detail: dict) -> None:
-    """Record the diagnostic of the table content with this fingerprint."""
-    path = f"{table}/{HEALTH}/{print_}.json"
-    if not store.exists(spark, path):
-        store.mkdirs(spark, f"{table}/{HEALTH}")
-        store.write_text(spark, path, _encode(detail))
+def recorded_health(at: store.State) -> dict | None:
+    """The diagnostic published with this state of PROD, if any."""
+    raw = at.notes.get("health")
+    kinds = {"Earliest_Date": dt.date.fromisoformat, "Latest_Date": dt.date.fromisoformat,
+             "Total_Revenue": Decimal, "Total_Profit": Decimal}
+    return raw and {k: kinds[k](v) if k in kinds and v is not None else v for k, v in raw.items()}
 
 
 def promote(spark: SparkSession, dev: str, prod: str) -> PromoteResult:
@@ -220,45 +170,40 @@ def promote(spark: SparkSession, dev: str, prod: str) -> PromoteResult:
     do not add up. A PROD gate failure raises after the append; the new rows
     stay, as they passed every check of their own.
 
-    The PROD gate is exact without rescanning PROD when the diagnostic of
-    PROD before the append is on record: the new rows passed the DEV gate
-    and share no key with PROD, so the diagnostic after is the sum of the
-    two. Without a record the whole of PROD is checked once and recorded.
-    A stopped earlier promotion is finished first.
+    The PROD gate is exact without rescanning PROD when its diagnostic was
+    published with it: the new rows passed the DEV gate and share no key with
+    PROD, so the diagnostic after is the sum of the two. Without a record the
+    whole of PROD is checked once.
     """
-    recover(spark, dev, prod)
     dev_rows = read_tier(spark, dev)
     enforce_gate(dev_rows, "DEV")
     frozen = pending_months(dev_rows, None, prod_months=tier_months(spark, prod)).collect()
-    prod_rows = read_tier(spark, prod)
+    now = store.state(spark, prod)
+    prod_rows = store.read(spark, prod, default=SALE_TIER_SCHEMA, at=now)
     before = prod_rows.count()
     if not frozen:
         return PromoteResult("NO_OP", before, 0, before, "No DEV month is missing from PROD")
-    prior = load_health(spark, prod, fingerprint(prod_rows)) if before else None
     months = [dt.date(r["InvoiceYear"], r["InvoiceMonth"], 1) for r in frozen if r["InvoiceYear"] is not None]
     labels = ", ".join(f"{m:%Y-%m}" for m in months) or "none dated"
-    new_rows = dev_rows.where(F.col(MONTH_COL).isin(months)) if months else dev_rows.where(F.lit(False))
+    detail = recorded_health(now) or health_detail(prod_rows, "PROD").first().asDict()
+    inserted = 0
     if months:
+        new_rows = dev_rows.where(F.col(MONTH_COL).isin(months))
         keys = new_rows.select("sale_key")
         bounds = keys.agg(F.min("sale_key").alias("lo"), F.max("sale_key").alias("hi")).first()
         existing = prod_rows.select("sale_key").where(F.col("sale_key").between(bounds["lo"], bounds["hi"]))
         if not keys.join(existing, "sale_key", "left_semi").isEmpty():
             raise KeyClashError(f"sale keys of {labels} already exist in PROD; nothing was promoted")
-    staged = append_months(new_rows, prod) if months else None
-    inserted = staged.rows if staged else 0
-    after_rows = read_tier(spark, prod)
-    after = after_rows.count()
+        added = health_detail(new_rows, "PROD").first().asDict()
+        detail = combine_details(detail, added) if before else added
+        staged = store.stage(new_rows, prod, by=MONTH_COL)
+        inserted = staged.rows
+        store.publish(spark, staged, notes=health_note(detail))
+    after = read_tier(spark, prod).count()
     if after != before + inserted:
-        if staged:
-            store.unpublish(spark, staged)
+        store.restore(spark, prod, now)
         raise ReconciliationError(
             f"PROD holds {after} rows after the publish, expected {before} + {inserted}; undone")
-    if prior is not None or not before:
-        added = health_detail(new_rows, "PROD").first().asDict()
-        detail = combine_details(prior, added) if prior is not None else added
-    else:
-        detail = health_detail(after_rows, "PROD").first().asDict()
-    save_health(spark, prod, fingerprint(after_rows), detail)
     failed = gate_failures(detail)
     if failed:
         raise QualityGateError("PROD", failed)
@@ -289,13 +234,11 @@ def backfill(spark: SparkSession, source: DataFrame, dev: str, prod: str, max_cy
     """Run load cycles, newest month first, until nothing is new or a gate fails.
 
     Every cycle publishes one month to PROD, so a stopped run resumes from the
-    PROD it left: it first finishes any interrupted promotion, then continues
-    with the next missing month. SOURCE's month list is computed once per run.
+    PROD it left, with the next missing month. SOURCE's month list is computed once per run.
     Returns one row per cycle run, the last being the stopping cycle.
     ``max_cycles`` bounds the number of cycles of this run (a pause point,
     not a filter); the next run carries on.
     """
-    recover(spark, dev, prod)
     source_months = spark.createDataFrame(months_present(source).collect(),
                                           T.StructType([T.StructField(MONTH_COL, T.DateType(), True)]))
     out = []
@@ -317,22 +260,12 @@ def backfill(spark: SparkSession, source: DataFrame, dev: str, prod: str, max_cy
     return spark.createDataFrame(out, BACKFILL_SCHEMA)
 
 
-def recover(spark: SparkSession, dev: str, prod: str) -> list[dict]:
-    """Finish or discard interrupted writes on DEV and PROD.
-
-    A promotion that had recorded its partitions is rolled forward, so each of
-    its months is published whole exactly once; staged writes that were never
-    recorded are marked abandoned and never published.
-    """
-    return store.recover_partitions(spark, dev) + store.recover_partitions(spark, prod)
-
-
 def recover_and_complete(spark: SparkSession, dev: str, prod: str) -> DataFrame:
     """Bring PROD to the state a complete promotion of DEV gives; return PROD's rows.
 
-    Rerunning changes nothing: recovered months are present, so the promotion
-    that follows is a no-op for them.
+    A stopped promotion has published all its months or none. What it wrote
+    unpublished stays unread (:func:`salescope.sources.store.stopped_writes`
+    lists it), and the promotion starts over. Rerunning changes nothing.
     """
-    recover(spark, dev, prod)
     promote(spark, dev, prod)
-    return read_tier(spark, prod).select(*SALE_COLUMN_NAMES)
+    return read_tier(spark, prod).drop(MONTH_COL)

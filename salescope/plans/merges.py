@@ -10,7 +10,7 @@
   only the buckets holding extract keys are rewritten.
 
 Both are idempotent: applying the same batch or extract again yields the
-same table. Each first finishes a publish that an earlier run left pending.
+same table.
 """
 
 from __future__ import annotations
@@ -57,13 +57,12 @@ CUSTOMER_COLUMNS = ["CustomerKey", "Customer", "BillToCustomer", "Category", "Bu
 
 def read_measures(spark: SparkSession, table: str) -> DataFrame:
     """The stored territory-by-month aggregate."""
-    return store.read_partitioned(spark, table, MEASURES_SCHEMA, MONTH_COL).select(*MEASURE_COLUMNS)
+    return store.read(spark, table, default=MEASURES_SCHEMA).select(*MEASURE_COLUMNS)
 
 
 def write_measures(measures: DataFrame, table: str) -> None:
     """Create (or fully replace) the stored aggregate table."""
-    store.write_partitioned(measures.select(*[f.name for f in MEASURES_SCHEMA.fields]), table, MONTH_COL,
-                            mode="replace_all")
+    store.write(measures.select(*MEASURES_SCHEMA.names), table, MONTH_COL, mode="replace_all")
 
 
 def merge_monthly_measures(spark: SparkSession, table: str, batch: DataFrame, history: DataFrame,
@@ -74,7 +73,6 @@ def merge_monthly_measures(spark: SparkSession, table: str, batch: DataFrame, hi
     the touched months are read from it. Rows of a touched month that the
     batch did not touch are carried over unchanged. Returns the table after.
     """
-    store.recover_partitions(spark, table)
     touched = with_territory(dated(batch), city_dim, city_raw).select("Territory", MONTH_COL).distinct()
     months = sorted({r[MONTH_COL] for r in touched.select(MONTH_COL).distinct().collect()})
     if not months:
@@ -88,8 +86,7 @@ def merge_monthly_measures(spark: SparkSession, table: str, batch: DataFrame, hi
     kept = stored.join(pairs, stored["Territory"].eqNullSafe(pairs["__t"]) &
                        (stored[MONTH_COL] == pairs["__m"]), "left_anti")
     merged = kept.unionByName(fresh.select(*MEASURE_COLUMNS))
-    store.write_partitioned(merged.select(*[f.name for f in MEASURES_SCHEMA.fields]), table, MONTH_COL,
-                            mode="replace")
+    store.write(merged.select(*MEASURES_SCHEMA.names), table, MONTH_COL, mode="replace")
     return read_measures(spark, table)
 
 
@@ -107,14 +104,13 @@ def current_customers(extract: DataFrame) -> DataFrame:
 
 def read_customer_store(spark: SparkSession, table: str) -> DataFrame:
     """The stored customer dimension with its version and bucket columns."""
-    return store.read_partitioned(spark, table, CUSTOMER_STORE_SCHEMA, BUCKET_COL)
+    return store.read(spark, table, default=CUSTOMER_STORE_SCHEMA)
 
 
 def write_customer_store(extract: DataFrame, table: str) -> None:
     """Create (or fully replace) the stored customer dimension from an extract."""
     rows = current_customers(extract)
-    store.write_partitioned(rows.select(*[f.name for f in CUSTOMER_STORE_SCHEMA.fields]), table, BUCKET_COL,
-                            mode="replace_all")
+    store.write(rows.select(*CUSTOMER_STORE_SCHEMA.names), table, BUCKET_COL, mode="replace_all")
 
 
 def upsert_customer_dim(spark: SparkSession, table: str, extract: DataFrame) -> DataFrame:
@@ -123,7 +119,6 @@ def upsert_customer_dim(spark: SparkSession, table: str, extract: DataFrame) ->
     Keys absent from the extract keep their stored row. Returns the
     dimension afterwards (without the version and bucket columns).
     """
-    store.recover_partitions(spark, table)
     incoming = current_customers(extract)
     buckets = sorted({r[BUCKET_COL] for r in incoming.select(BUCKET_COL).distinct().collect()})
     if buckets:
@@ -135,6 +130,6 @@ def upsert_customer_dim(spark: SparkSession, table: str, extract: DataFrame) ->
             F.col("n.CustomerKey").isNotNull() & (F.col("n.ValidFrom") > F.col("s.ValidFrom")))
         cols = [f.name for f in CUSTOMER_STORE_SCHEMA.fields]
         merged = j.select(*[F.when(take_new, F.col(f"n.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in cols])
-        store.write_partitioned(merged, table, BUCKET_COL, mode="replace")
+        store.write(merged, table, BUCKET_COL, mode="replace")
     return read_customer_store(spark, table).select(*CUSTOMER_COLUMNS)
 

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salescope.functions.calendar import month_start
+
 # The 21 declared columns of the sale extract, in table order, with their types.
 SALE_COLUMNS: list[tuple[str, str]] = [
     ("sale_key", "bigint"),
@@ -57,6 +61,13 @@ MONTH_COL = "MonthStart"
 SALE_TIER_SCHEMA = T.StructType(
     list(SALE_SCHEMA.fields) + [T.StructField(MONTH_COL, T.DateType(), True)])
 
+def as_tier_rows(df: DataFrame) -> DataFrame:
+    """The sale columns in table order, then all others, with ``MonthStart`` derived from the invoice date."""
+    others = [c for c in df.columns if c not in SALE_COLUMN_NAMES and c != MONTH_COL]
+    return df.select(*[F.col(f"`{c}`") for c in [*SALE_COLUMN_NAMES, *others]],
+                     month_start("invoice_date_key").alias(MONTH_COL))
+
+
 # Base-view name for each fact column it exposes, in view order.
 BASE_VIEW_COLUMNS: list[tuple[str, str]] = [
     ("sale_key", "SaleKey"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salescope.functions.calendar import month_start
-from salescope.schema import MONTH_COL, SALE_COLUMNS, SALE_TIER_SCHEMA, spark_type
+from salescope.schema import MONTH_COL, SALE_COLUMNS, spark_type
 from salescope.session import work_dir
 from salescope.sources import store
 
@@ -87,11 +87,8 @@ def ingest_sale_source(spark: SparkSession, files: str, source_table: str) -> Da
     raw = spark.read.parquet(files)
     _, table = conform(raw)
     table = table.withColumn(MONTH_COL, month_start("invoice_date_key"))
-    store.write_partitioned(table, source_table, MONTH_COL, mode="replace_all")
-    extra = [f for f in table.schema.fields if f.name not in SALE_TIER_SCHEMA.fieldNames()]
-    schema = T.StructType([f for f in SALE_TIER_SCHEMA.fields if f.name != MONTH_COL] + extra
-                          + [SALE_TIER_SCHEMA[MONTH_COL]])
-    return store.read_partitioned(spark, source_table, schema, MONTH_COL)
+    store.write(table, source_table, MONTH_COL, mode="replace_all")
+    return store.read(spark, source_table)
 
 
 # --------------------------------------------------------------------------- jobs

@@ -1,15 +1,16 @@
-"""Input tables: one Parquet dataset per table name under a data folder."""
+"""Input tables: one Parquet dataset per table name under a data folder, or DataFrames by name."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
 
+from pyspark.sql import DataFrame, SparkSession
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``; Spark prunes columns and pushes filters."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+Tables = str | Mapping[str, DataFrame]
 
 
-def count_rows(df: DataFrame) -> int:
-    """Row count of a (small) input, used to prove a table fits a broadcast."""
-    return df.count()
+def read_input(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
+    """Read ``<folder>/<name>.parquet``, or take the table from a mapping that holds it."""
+    if isinstance(tables, Mapping):
+        return tables[name]
+    return spark.read.parquet(f"{tables.rstrip('/')}/{name}.parquet")

@@ -1,71 +1,75 @@
-"""Clustered physical layout of the sale table for selective reads.
+"""Physical layout of the sale table for selective reads.
 
 The table is partitioned by invoice month, so date-range filters prune whole
-folders. Inside a month the rows are range-partitioned and sorted on
-salesperson, customer and invoice date, so Parquet row-group statistics let
-equality filters on salesperson (and, within it, customer) skip most row
-groups; Parquet bloom filters on both keys skip the rest. Range partitioning
-samples the sort keys, and a cap on records per file splits any large run,
-so the hot cash-sale customer cannot make one file or task hold most data.
+folders. Inside a month the rows are dealt into a grid of tiles by ranges of
+salesperson and ranges of customer, and no file mixes tiles: an equality filter
+on either key meets one row or one column of the grid, and the minimum and
+maximum that Parquet keeps skip the other files. Rows are sorted inside a file,
+and bloom filters on both keys skip row groups.
+
+The ranges are quantiles, so hot keys fill a range of their own, and a tile with
+many rows is split over several tasks and files.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.functions.calendar import month_start
-from salescope.schema import MONTH_COL, SALE_COLUMN_NAMES, SALE_TIER_SCHEMA
+from salescope.schema import MONTH_COL, as_tier_rows
 from salescope.session import work_dir
 from salescope.sources import store
 from salescope.sources.inputs import read_input
 
-CLUSTER_KEYS = ["salesperson_key", "customer_key", "invoice_date_key"]
-
-
-# Input bytes per writing task; each task writes its month ranges as files of about this size or less.
-TARGET_TASK_BYTES = 256 * 1024 * 1024
-
-
-def tasks_for(df: DataFrame) -> int:
-    """Number of range partitions for a rewrite: input bytes over the target, at least the shuffle width."""
-    spark = df.sparkSession
-    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in df.inputFiles():
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return max(floor, -(-total // TARGET_TASK_BYTES))
-
-
-def clustered(df: DataFrame, partitions: int) -> DataFrame:
-    """Range-partition by month and the cluster keys, sorted within each task.
-
-    The sale key ends the range key, so even a single hot (month, salesperson,
-    customer, date) value is split across tasks at sampled key boundaries.
-    """
-    keys = [MONTH_COL, *CLUSTER_KEYS, "sale_key"]
-    return df.repartitionByRange(partitions, *[F.col(c) for c in keys]).sortWithinPartitions(*keys)
-
-
-def write_clustered_sale(sale: DataFrame, table: str, partitions: int | None = None,
-                         max_records_per_file: int = 1_000_000) -> DataFrame:
+CLUSTER_KEYS = ["salesperson_key", "customer_key"]
+ROWS_PER_FILE = 2_000_000
+#: Ranges of each key in a month, whatever its size, and at most.
+LEAST_RANGES, MOST_RANGES = 3, 32
+
+
+def _range_of(key: str, starts: list) -> F.Column:
+    """The number of the range a key falls into; null keys fall into the first."""
+    return sum((F.coalesce(F.col(key) >= start, F.lit(False)).cast("int") for start in sorted(set(starts))), F.lit(0))
+
+
+def clustered(rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Deal tier rows into one task for each file of each month and tile."""
+    size = rows.agg(F.count("*").alias("n"), F.count_distinct(MONTH_COL).alias("months")).first()
+    ranges = math.ceil(math.sqrt(size["n"] / max(size["months"], 1) / rows_per_file))
+    ranges = min(max(ranges, LEAST_RANGES), MOST_RANGES)
+    shares = [i / ranges for i in range(1, ranges)]
+    starts = rows.agg(*[F.percentile_approx(k, shares, 10_000).alias(k) for k in CLUSTER_KEYS]).first()
+    tile = [_range_of(k, starts[k] or []) for k in CLUSTER_KEYS]
+    tiled = rows.withColumn("__tile", (tile[0] * ranges + tile[1]).cast("int"))
+
+    # At most MOST_RANGES ** 2 tiles a month: a list of files that is small whatever the number of rows.
+    found = tiled.groupBy(MONTH_COL, "__tile").count().collect()
+    first, files = 0, []
+    for month, number, count in found:
+        split = math.ceil(count / rows_per_file)
+        files.append((month, number, first, split))
+        first += split
+    if not files:
+        return rows
+    plan = rows.sparkSession.createDataFrame(files, "__month date, __number int, __first int, __split int")
+    placed = tiled.join(F.broadcast(plan), F.col(MONTH_COL).eqNullSafe(F.col("__month"))
+                        & (F.col("__tile") == F.col("__number")))
+    part = F.col("__first") + F.pmod(F.xxhash64("sale_key", "invoice_id", "description"), F.col("__split"))
+    return (placed.repartitionById(first, part.cast("int")).select(*rows.columns)
+            .sortWithinPartitions(MONTH_COL, *CLUSTER_KEYS, "invoice_date_key"))
+
+
+def write_clustered_sale(sale: DataFrame, table: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Rewrite the sale rows into ``table`` in the clustered layout; return it read back.
 
-    Every input row is kept as often as it occurs; only ``MonthStart`` is added.
+    Every input row is kept as often as it occurs, with all columns; only ``MonthStart`` is added.
     """
-    spark: SparkSession = sale.sparkSession
-    n = partitions or tasks_for(sale)
-    rows = clustered(sale.select(*SALE_COLUMN_NAMES).withColumn(MONTH_COL, month_start("invoice_date_key")), n)
-    options = {
-        "parquet.bloom.filter.enabled#salesperson_key": "true",
-        "parquet.bloom.filter.enabled#customer_key": "true",
-        "maxRecordsPerFile": str(max_records_per_file),
-    }
-    store.write_partitioned(rows, table, MONTH_COL, mode="replace_all", options=options, rebalance=False)
-    return store.read_partitioned(spark, table, SALE_TIER_SCHEMA, MONTH_COL)
+    options = {f"parquet.bloom.filter.enabled#{key}": "true" for key in CLUSTER_KEYS}
+    store.write(clustered(as_tier_rows(sale), rows_per_file), table, MONTH_COL, mode="replace_all", options=options,
+                rebalance=False)
+    return store.read(sale.sparkSession, table)
 
 
 def run_write_clustered_sale(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -1,27 +1,15 @@
-"""Parquet tables with write-audit-publish semantics on any Hadoop file system.
-
-Two kinds of table are supported, both plain Parquet that Spark reads with
-partition pruning:
-
-* **Partitioned tables** (the tiers): Hive-style ``MonthStart=...`` folders
-  directly under the table folder. A write is staged under
-  ``_staging/<txn>/``, audited by reading its row count back, and published by
-  renaming each staged partition folder into the table. Folder renames are
-  atomic, so a reader never sees part of a partition. Before the first rename
-  the list of partitions is recorded in ``_commits/<txn>.pending``; the record
-  is renamed to ``.committed`` after the last one. Readers skip partitions of
-  pending transactions, and :func:`recover_partitions` rolls a stopped
-  transaction forward. Folders whose names start with ``_`` are ignored by
-  Spark's partition discovery, so staged data is never read by accident.
-
-* **Snapshot sets**: a group of tables written together under
-  ``sets/<version>/`` and made visible by creating one marker file in
-  ``_committed/``. Readers resolve the newest committed version, so they see
-  either the whole old set or the whole new one.
-
-The store never deletes anything: superseded partitions are moved under
-``_retired/<txn>/`` and old snapshots stay where they are, for a retention job
-or an operator to remove.
+"""Parquet tables that change as a whole, on any file system that Spark writes to.
+
+A store is a folder with one or more tables. Every write goes to a fresh folder
+``data/<table>/write=<token>/`` and stays invisible until a *manifest*, one small file under
+``log/``, names the folders that are live in each table. The newest complete manifest is the
+state of the store, so several tables change together or not at all, readers see the old or
+the new state and nothing between, and a job that stops leaves at most folders that no
+manifest names. Nothing is renamed or removed: folders that are no longer live stay for running
+readers, until a retention job clears them. One job at a time may write to a store.
+
+The manifest also keeps each table's schema, which grows when a write brings new columns
+(older rows read as null), and ``notes`` that hold for this one state.
 """
 
 from __future__ import annotations
@@ -36,64 +24,37 @@ from pyspark.sql import types as T
 
 from salescope.session import new_token
 
-STAGING = "_staging"
-COMMITS = "_commits"
-RETIRED = "_retired"
+ROWS = "rows"
+WRITE_COL = "write"
 
 
 class PublishError(RuntimeError):
-    """A staged write could not be published as a whole."""
+    """A write could not be published as a whole."""
 
 
-# --------------------------------------------------------------------------- file system
+# --------------------------------------------------------------------------- small files
 
-def _jvm(spark: SparkSession):
-    return spark.sparkContext._jvm
-
-
-def _path(spark: SparkSession, path: str):
-    return _jvm(spark).org.apache.hadoop.fs.Path(path)
-
-
-def _fs(spark: SparkSession, path: str):
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    return _path(spark, path).getFileSystem(conf)
+def _open(spark: SparkSession, path: str):
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    where = jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(conf), where
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    return bool(_fs(spark, path).exists(_path(spark, path)))
-
-
-def child_names(spark: SparkSession, path: str, dirs_only: bool = True) -> list[str]:
-    """Names of the entries of a folder, sorted; empty when it does not exist."""
-    fs = _fs(spark, path)
-    jp = _path(spark, path)
-    if not fs.exists(jp):
-        return []
-    out = [st.getPath().getName() for st in fs.listStatus(jp) if st.isDirectory() or not dirs_only]
-    return sorted(out)
-
-
-def mkdirs(spark: SparkSession, path: str) -> None:
-    _fs(spark, path).mkdirs(_path(spark, path))
+    fs, where = _open(spark, path)
+    return bool(fs.exists(where))
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> None:
-    """Move ``src`` to ``dst``; refuses an existing target (a folder rename would nest inside it)."""
-    fs = _fs(spark, src)
-    if fs.exists(_path(spark, dst)):
-        raise PublishError(f"cannot rename {src}: {dst} already exists")
-    parent = _path(spark, dst).getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    if not fs.rename(_path(spark, src), _path(spark, dst)):
-        raise PublishError(f"could not rename {src} to {dst}")
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, sorted; none when it does not exist."""
+    fs, where = _open(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(where)) if fs.exists(where) else []
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file; fails if it already exists."""
-    fs = _fs(spark, path)
-    out = fs.create(_path(spark, path), False)
+def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:
+    """Write a small text file; without ``overwrite`` it must not exist."""
+    fs, where = _open(spark, path)
+    out = fs.create(where, overwrite)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
@@ -101,42 +62,35 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    fs = _fs(spark, path)
-    stream = fs.open(_path(spark, path))
+    fs, where = _open(spark, path)
+    stream = fs.open(where)
     try:
-        return _jvm(spark).org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    _fs(spark, path).create(_path(spark, path), False).close()
-
-
-# --------------------------------------------------------------------------- partitioned tables
+# --------------------------------------------------------------------------- manifests
 
 @dataclass
-class Staged:
-    """A write sitting in the staging area, audited but not yet visible.
+class State:
+    """One version of a store: per table its ``schema`` (as JSON) and ``live`` folders."""
 
-    ``partitions`` are leaf partition paths relative to the table, such as
-    ``MonthStart=2024-06-01`` or ``MonthStart=2024-06-01/Batch=3``.
-    """
+    version: int = 0
+    tables: dict[str, dict] = field(default_factory=dict)
+    notes: dict = field(default_factory=dict)
 
-    table: str
-    txn: str
-    rows: int
-    partitions: list[str]
-    retire: list[str] = field(default_factory=list)
-    tag: str | None = None
+    def live(self, table: str = ROWS) -> list[str]:
+        return self.tables.get(table, {}).get("live", [])
 
-    @property
-    def folder(self) -> str:
-        return f"{self.table}/{STAGING}/{self.txn}"
+    def partitions(self, table: str = ROWS) -> list[str]:
+        """The partitions that hold rows, such as ``MonthStart=2024-06-01``."""
+        return sorted({partition(leaf) for leaf in self.live(table)})
 
 
-def _cols(partition_cols: str | list[str]) -> list[str]:
-    return [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
+def partition(leaf: str) -> str:
+    """``write=.../MonthStart=2024-06-01`` -> ``MonthStart=2024-06-01``."""
+    return leaf.partition("/")[2]
 
 
 def partition_value(name: str) -> str | None:
@@ -145,253 +99,188 @@ def partition_value(name: str) -> str | None:
     return None if value == "__HIVE_DEFAULT_PARTITION__" else value
 
 
-def partition_values(leaf: str) -> dict[str, str | None]:
-    """``a=1/b=2`` -> ``{'a': '1', 'b': '2'}``."""
-    return {part.split("=", 1)[0]: partition_value(part) for part in leaf.split("/")}
+def _manifest(root: str, version: int) -> str:
+    return f"{root}/log/{version:012d}.json"
 
 
-def leaf_partitions(spark: SparkSession, root: str, depth: int = 1) -> list[str]:
-    """Relative paths of the partition folders ``depth`` levels below ``root``."""
-    level = [""]
-    for _ in range(depth):
-        nxt = []
-        for prefix in level:
-            base = f"{root}/{prefix}" if prefix else root
-            for name in child_names(spark, base):
-                if "=" in name and not name.startswith(("_", ".")):
-                    nxt.append(f"{prefix}/{name}" if prefix else name)
-        level = nxt
-    return sorted(level)
+def _parsed(spark: SparkSession, root: str, version: int) -> State | None:
+    """A manifest, or None while it is incomplete."""
+    try:
+        return State(version, **json.loads(read_text(spark, _manifest(root, version))))
+    except json.JSONDecodeError:
+        return None
 
 
-def _records(spark: SparkSession, table: str, state: str) -> list[dict]:
-    folder = f"{table}/{COMMITS}"
-    out = []
-    for name in child_names(spark, folder, dirs_only=False):
-        if name.endswith("." + state):
-            record = json.loads(read_text(spark, f"{folder}/{name}"))
-            record["txn"] = name.rsplit(".", 1)[0]
-            out.append(record)
-    return out
+def _newest(spark: SparkSession, root: str) -> tuple[State, int]:
+    """The newest complete state, and the first version number that is free.
 
+    ``log/newest`` says where to begin, so that the search does not grow with the history.
+    """
+    try:
+        version = int(read_text(spark, f"{root}/log/newest")) if exists(spark, f"{root}/log/newest") else 0
+    except ValueError:
+        version = 0
+    found = (_parsed(spark, root, version) if version else None) or State()
+    version = found.version + 1
+    while exists(spark, _manifest(root, version)):
+        found = _parsed(spark, root, version) or found
+        version += 1
+    return found, version
 
-def _pending_leaves(spark: SparkSession, table: str) -> set[str]:
-    pending = set()
-    for record in _records(spark, table, "pending"):
-        pending.update(record["add"])
-    return pending
 
+def state(spark: SparkSession, root: str) -> State:
+    """The newest published state; an empty one for a new store."""
+    return _newest(spark, root)[0]
 
-def published_partitions(spark: SparkSession, table: str, depth: int = 1) -> list[str]:
-    """Leaf partitions visible in the table, those of pending transactions excluded."""
-    pending = _pending_leaves(spark, table)
-    return [n for n in leaf_partitions(spark, table, depth) if n not in pending]
 
+# --------------------------------------------------------------------------- reading and writing
 
-def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
+def read(spark: SparkSession, root: str, table: str = ROWS, default: T.StructType | None = None,
+         at: State | None = None, with_write: bool = False) -> DataFrame:
+    """A table's rows in the newest state, or in the state ``at``.
 
+    ``default`` is the schema of a table that was never written. ``with_write`` adds the column
+    ``write``, which tells the write that each row came from.
+    """
+    at = at or state(spark, root)
+    if table not in at.tables and default is None:
+        raise FileNotFoundError(f"no table {table} was published under {root}")
+    schema = T.StructType.fromJson(at.tables[table]["schema"]) if table in at.tables else default
+    full = T.StructType([*schema.fields, T.StructField(WRITE_COL, T.StringType())])
+    base = f"{root}/data/{table}"
+    rows = (spark.read.schema(full).option("basePath", base).parquet(*[f"{base}/{leaf}" for leaf in at.live(table)])
+            if at.live(table) else spark.createDataFrame([], full))
+    return rows.select(*[F.col(f"`{c}`") for c in (full if with_write else schema).names])
 
-def read_partitioned(spark: SparkSession, table: str, schema: T.StructType,
-                     partition_cols: str | list[str]) -> DataFrame:
-    """Read the published partitions of a table (all of them, or none if it is new).
 
-    Partitions of a transaction that is still pending are left out, so a
-    promotion that stopped half way is invisible until it is recovered.
-    """
-    if not exists(spark, table):
-        return empty_frame(spark, schema)
-    df = spark.read.schema(schema).parquet(table)
-    for leaf in _pending_leaves(spark, table):
-        match = F.lit(True)
-        for col, value in partition_values(leaf).items():
-            kind = schema[col].dataType
-            match = match & (F.col(col).isNull() if value is None else (F.col(col) == F.lit(value).cast(kind)))
-        df = df.where(~F.coalesce(match, F.lit(False)))
-    return df
-
-
-def stage_partitions(df: DataFrame, table: str, partition_cols: str | list[str],
-                     sort_within: list[str] | None = None, options: dict[str, str] | None = None,
-                     rebalance: bool = True) -> Staged:
-    """Write ``df`` into the staging area of ``table``, partitioned by ``partition_cols``.
-
-    With ``rebalance`` the rows are first redistributed by the partition
-    columns with adaptive execution sizing the tasks, so each partition gets
-    files of a sensible size: small partitions are not split into one file per
-    input task, and a large one is split across several tasks. The row count
-    is taken while writing (no second pass) and checked against the staged
-    files before anything can be published.
+@dataclass
+class Staged:
+    """Audited rows of one write that no manifest names yet."""
+
+    root: str
+    table: str
+    rows: int
+    leaves: list[str]
+    schema: T.StructType
+    mode: str
+    drop: list[str]
+
+
+def stage(df: DataFrame, root: str, table: str = ROWS, by: list[str] | str = (), mode: str = "append",
+          drop: list[str] = (), sort_within: list[str] | None = None, options: dict[str, str] | None = None,
+          rebalance: bool = True, level: int = 0) -> Staged:
+    """Write rows, partitioned ``by`` columns, without showing them to readers.
+
+    ``mode`` says what publishing does with the table: ``append`` adds partitions and refuses those
+    that hold rows, ``add`` also adds to them, ``replace`` puts the new partitions in place of
+    theirs, ``replace_all`` leaves the new rows alone. Live folders in ``drop`` go as well.
+
+    With ``rebalance``, adaptive execution gives each partition files of a sensible size. The rows
+    are counted while they are written and again in the files.
     """
-    spark = df.sparkSession
-    cols = _cols(partition_cols)
-    txn = new_token()
-    staged_dir = f"{table}/{STAGING}/{txn}"
-    observation = Observation(f"stage_{txn.replace('-', '_')}")
-    # The count is observed in the writing stage itself, whose task results
-    # Spark applies once each, so recomputed upstream stages cannot inflate it.
-    observed = df.hint("rebalance", *cols) if rebalance else df
-    observed = observed.observe(observation, F.count(F.lit(1)).alias("rows"))
+    spark, by = df.sparkSession, [by] if isinstance(by, str) else list(by)
+    write = f"{WRITE_COL}={new_token()}-{level}"
+    folder = f"{root}/data/{table}/{write}"
+    counted = Observation(write)
+    rows = (df.hint("rebalance", *by) if rebalance else df).observe(counted, F.count(F.lit(1)).alias("rows"))
     if sort_within:
-        observed = observed.sortWithinPartitions(*cols, *sort_within)
-    writer = observed.write.mode("errorifexists").partitionBy(*cols)
-    for key, value in (options or {}).items():
-        writer = writer.option(key, value)
-    writer.parquet(staged_dir)
-    rows = int(observation.get["rows"])
-    written = spark.read.parquet(staged_dir).count() if rows else 0
-    if written != rows:
-        raise PublishError(f"staged {written} rows in {staged_dir}, expected {rows}")
-    parts = leaf_partitions(spark, staged_dir, len(cols))
-    return Staged(table=table, txn=txn, rows=rows, partitions=parts)
-
-
-def publish_partitions(spark: SparkSession, staged: Staged, mode: str = "append", tag: str | None = None,
-                       depth: int | None = None, also_retire: list[str] | None = None) -> None:
-    """Make staged partitions visible.
-
-    ``append`` refuses partitions that already exist; ``replace`` retires the
-    existing folders of the staged partitions first; ``replace_all`` retires
-    every published partition, so the table then holds exactly the staged rows.
-    ``tag`` labels the transaction (a stream's batch id) so it can be undone;
-    ``also_retire`` names further partitions to retire that the staged write
-    leaves empty.
-    """
-    table = staged.table
-    sample = staged.partitions or also_retire or []
-    levels = depth or (sample[0].count("/") + 1 if sample else 1)
-    current = published_partitions(spark, table, levels)
-    if mode == "append":
-        clash = sorted(set(staged.partitions) & set(current))
-        if clash:
-            raise PublishError(f"partitions already published in {table}: {clash}")
-        staged.retire = []
-    elif mode == "replace":
-        staged.retire = sorted(set(staged.partitions) & set(current))
-    elif mode == "replace_all":
-        staged.retire = list(current)
-    else:
-        raise ValueError(f"unknown publish mode {mode!r}")
-    if also_retire:
-        staged.retire = sorted(set(staged.retire) | (set(also_retire) & set(current)))
-    staged.tag = tag
-    mkdirs(spark, f"{table}/{COMMITS}")
-    record = {"add": staged.partitions, "retire": staged.retire, "rows": staged.rows, "tag": tag}
-    write_text(spark, f"{table}/{COMMITS}/{staged.txn}.pending", json.dumps(record))
-    _roll_forward(spark, table, staged.txn, record)
-
-
-def _roll_forward(spark: SparkSession, table: str, txn: str, record: dict) -> None:
-    for name in record["retire"]:
-        live = f"{table}/{name}"
-        if exists(spark, live) and not exists(spark, f"{table}/{RETIRED}/{txn}/{name}"):
-            rename(spark, live, f"{table}/{RETIRED}/{txn}/{name}")
-    for name in record["add"]:
-        src = f"{table}/{STAGING}/{txn}/{name}"
-        if exists(spark, src):
-            rename(spark, src, f"{table}/{name}")
-    rename(spark, f"{table}/{COMMITS}/{txn}.pending", f"{table}/{COMMITS}/{txn}.committed")
-
-
-def _roll_back(spark: SparkSession, table: str, txn: str, record: dict) -> None:
-    for name in record["add"]:
-        if exists(spark, f"{table}/{name}") and not exists(spark, f"{table}/{STAGING}/{txn}/{name}"):
-            rename(spark, f"{table}/{name}", f"{table}/{STAGING}/{txn}/{name}")
-    for name in record["retire"]:
-        src = f"{table}/{RETIRED}/{txn}/{name}"
-        if exists(spark, src) and not exists(spark, f"{table}/{name}"):
-            rename(spark, src, f"{table}/{name}")
-    folder = f"{table}/{COMMITS}"
-    for state in ("committed", "pending"):
-        if exists(spark, f"{folder}/{txn}.{state}"):
-            rename(spark, f"{folder}/{txn}.{state}", f"{folder}/{txn}.rolledback")
-
-
-def unpublish(spark: SparkSession, staged: Staged) -> None:
-    """Undo a publish made in this run: move its partitions back and restore retired ones."""
-    _roll_back(spark, staged.table, staged.txn,
-               {"add": staged.partitions, "retire": staged.retire})
-
-
-def undo_tagged(spark: SparkSession, table: str, tag: str) -> int:
-    """Roll back every transaction carrying ``tag``, newest first; returns how many."""
-    records = [r for state in ("pending", "committed") for r in _records(spark, table, state)
-               if r.get("tag") == tag]
-    for record in sorted(records, key=lambda r: r["txn"], reverse=True):
-        _roll_back(spark, table, record["txn"], record)
-    return len(records)
-
-
-def recover_partitions(spark: SparkSession, table: str) -> list[dict]:
-    """Finish every pending transaction and mark unpublished staging folders abandoned.
-
-    Returns one entry per transaction looked at: ``{"txn", "action"}`` with
-    action ``completed`` or ``abandoned``. Abandoned folders are left in place
-    (never read, never published); rerunning finds nothing more to do.
-    """
-    actions = []
-    for record in _records(spark, table, "pending"):
-        txn = record.pop("txn")
-        _roll_forward(spark, table, txn, record)
-        actions.append({"txn": txn, "action": "completed"})
-    known = {n.rsplit(".", 1)[0] for n in child_names(spark, f"{table}/{COMMITS}", dirs_only=False)}
-    for txn in child_names(spark, f"{table}/{STAGING}"):
-        if txn not in known:
-            mkdirs(spark, f"{table}/{COMMITS}")
-            write_text(spark, f"{table}/{COMMITS}/{txn}.abandoned",
-                       json.dumps({"add": [], "retire": [], "rows": 0}))
-            actions.append({"txn": txn, "action": "abandoned"})
-    return actions
-
-
-def write_partitioned(df: DataFrame, table: str, partition_cols: str | list[str], mode: str = "append",
-                      sort_within: list[str] | None = None, options: dict[str, str] | None = None,
-                      tag: str | None = None, rebalance: bool = True) -> Staged:
-    """Stage, audit and publish in one call."""
-    staged = stage_partitions(df, table, partition_cols, sort_within=sort_within, options=options,
-                              rebalance=rebalance)
-    publish_partitions(df.sparkSession, staged, mode=mode, tag=tag, depth=len(_cols(partition_cols)))
+        rows = rows.sortWithinPartitions(*by, *sort_within)
+    rows.write.mode("errorifexists").options(**(options or {})).partitionBy(*by).parquet(folder)
+    expected = int(counted.get["rows"])
+    found = spark.read.schema(df.schema).parquet(folder).count() if expected else 0
+    if found != expected:
+        raise PublishError(f"{folder} holds {found} rows, expected {expected}")
+    leaves = [write] if expected else []
+    for _ in by:
+        leaves = [f"{leaf}/{name}" for leaf in leaves for name in child_names(spark, f"{root}/data/{table}/{leaf}")
+                  if "=" in name]
+    schema = T.StructType([f for f in df.schema if f.name not in by] + [df.schema[c] for c in by])
+    return Staged(root, table, expected, leaves, schema, mode, list(drop))
+
+
+def _grown(old: dict | None, new: T.StructType) -> T.StructType:
+    """The stored columns, then the new ones; a column keeps its type."""
+    kept = {f.name: f for f in (T.StructType.fromJson(old) if old else [])}
+    for f in new:
+        if kept.setdefault(f.name, f).dataType != f.dataType:
+            raise PublishError(f"column {f.name} is {kept[f.name].dataType}, not {f.dataType}")
+    return T.StructType([T.StructField(f.name, f.dataType) for f in kept.values()])
+
+
+def planned(spark: SparkSession, *writes: Staged, notes: dict | None = None) -> State:
+    """The state that publishing these writes to one store would give; for checks before they show."""
+    now, version = _newest(spark, writes[0].root)
+    tables = dict(now.tables)
+    for write in writes:
+        old = tables.get(write.table, {"schema": None, "live": []})
+        fresh = {partition(leaf) for leaf in write.leaves}
+        if write.mode == "append" and fresh & {partition(leaf) for leaf in old["live"]}:
+            raise PublishError(f"partitions of {write.root} already hold rows: {sorted(fresh)}")
+        kept = [] if write.mode == "replace_all" else [
+            leaf for leaf in old["live"]
+            if leaf not in write.drop and not (write.mode == "replace" and partition(leaf) in fresh)]
+        schema = _grown(None if write.mode == "replace_all" else old["schema"], write.schema)
+        tables[write.table] = {"schema": schema.jsonValue(), "live": kept + write.leaves}
+    return State(version, tables, notes or {})
+
+
+def publish(spark: SparkSession, *writes: Staged, notes: dict | None = None) -> State:
+    """Make writes to one store visible, all at once."""
+    return _commit(spark, writes[0].root, planned(spark, *writes, notes=notes))
+
+
+def restore(spark: SparkSession, root: str, old: State) -> State:
+    """Go back to an earlier state, as a new version."""
+    return _commit(spark, root, State(_newest(spark, root)[1], old.tables, old.notes))
+
+
+def _commit(spark: SparkSession, root: str, new: State) -> State:
+    write_text(spark, _manifest(root, new.version), json.dumps({"tables": new.tables, "notes": new.notes}))
+    write_text(spark, f"{root}/log/newest", str(new.version), overwrite=True)
+    return new
+
+
+def write(df: DataFrame, root: str, by: list[str] | str = (), mode: str = "append", table: str = ROWS, **how) -> Staged:
+    """Stage and publish in one call."""
+    staged = stage(df, root, table, by, mode, **how)
+    publish(df.sparkSession, staged)
     return staged
 
 
-# --------------------------------------------------------------------------- snapshot sets
+def write_together(spark: SparkSession, root: str, frames: dict[str, DataFrame], parallel: int = 1,
+                   notes: dict | None = None) -> dict[str, int]:
+    """Write several tables anew and publish them as one; return their row counts.
 
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    names = child_names(spark, f"{root}/_committed", dirs_only=False)
-    return names[-1] if names else None
+    If any of them fails, readers keep all the old ones. ``parallel`` tables are written at a time.
+    """
+    with ThreadPoolExecutor(parallel) as pool:
+        staged = list(pool.map(lambda name: stage(frames[name], root, name, mode="replace_all", rebalance=False), frames))
+    publish(spark, *staged, notes=notes)
+    return {s.table: s.rows for s in staged}
 
 
-def write_set(spark: SparkSession, root: str, frames: dict[str, DataFrame], parallel: int = 1) -> dict[str, int]:
-    """Write several tables as one new version; publish only if all succeed.
+def merge_small(spark: SparkSession, root: str, table: str = ROWS, by: list[str] | str = (), fan: int = 8,
+                **how) -> Staged | None:
+    """Stage one write in place of ``fan`` or more small ones in a partition; None if there are too few.
 
-    Returns the row count of each table. If any write or audit fails, nothing
-    is published and readers keep the previous version. With ``parallel`` > 1
-    the tables are written as concurrent Spark jobs, so the small final
-    stages of one job overlap the scans of another.
+    A merged write is one level above its parts and only merges with others of that level, so a row
+    is rewritten as often as the logarithm of the number of writes.
     """
-    version = new_token()
-
-    def write_one(name: str) -> int:
-        observation = Observation(f"set_{name}_{version.replace('-', '_')}")
-        folder = f"{root}/sets/{version}/{name}"
-        frames[name].observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(folder)
-        rows = int(observation.get["rows"])
-        if spark.read.parquet(folder).count() != rows:
-            raise PublishError(f"audit failed for {folder}")
-        return rows
-
-    if parallel > 1:
-        with ThreadPoolExecutor(max_workers=parallel) as pool:
-            counts = dict(zip(frames, pool.map(write_one, list(frames))))
-    else:
-        counts = {name: write_one(name) for name in frames}
-    mkdirs(spark, f"{root}/_committed")
-    touch(spark, f"{root}/_committed/{version}")
-    return counts
-
-
-def read_set_member(spark: SparkSession, root: str, name: str) -> DataFrame:
-    version = latest_version(spark, root)
-    if version is None:
-        raise FileNotFoundError(f"no committed version under {root}")
-    return spark.read.parquet(f"{root}/sets/{version}/{name}")
+    now = state(spark, root)
+    groups: dict[tuple, list[str]] = {}
+    for leaf in now.live(table):
+        groups.setdefault((int(leaf.split("/")[0].rsplit("-", 1)[1]), partition(leaf)), []).append(leaf)
+    full = {key: leaves for key, leaves in groups.items() if len(leaves) >= fan}
+    if not full:
+        return None
+    level = min(full)[0]
+    leaves = [leaf for (at, _), group in full.items() if at == level for leaf in group]
+    part = State(now.version, {table: {**now.tables[table], "live": leaves}})
+    return stage(read(spark, root, table, at=part), root, table, by, mode="add", drop=leaves, level=level + 1, **how)
+
+
+def stopped_writes(spark: SparkSession, root: str) -> list[str]:
+    """Folders written after the last publish, left by a job that stopped before its own."""
+    last = max((leaf.split("/")[0] for t in state(spark, root).tables.values() for leaf in t["live"]), default="")
+    return [f"{table}/{name}" for table in child_names(spark, f"{root}/data")
+            for name in child_names(spark, f"{root}/data/{table}") if name > last]

@@ -49,23 +49,20 @@ def stream_health_counters(spark: SparkSession, landing: str, folder: str, max_f
     repeats_table = f"{folder}/repeated_keys"
 
     def save_counts(batch: DataFrame, batch_id: int) -> None:
-        store.write_set(spark, counts_root, {"counters": batch})
+        store.write(batch, counts_root, mode="replace_all")
 
     def save_repeats(batch: DataFrame, batch_id: int) -> None:
-        store.recover_partitions(spark, repeats_table)
         rows = batch.where(F.col("count") >= 2).select("sale_key", F.lit(batch_id).cast("bigint").alias("Batch"))
-        staged = store.stage_partitions(rows, repeats_table, "Batch")
-        if staged.partitions:
-            store.publish_partitions(spark, staged, mode="replace")
+        store.write(rows, repeats_table, "Batch", mode="replace")
 
     run_to_end(counters(sale_stream(spark, landing, max_files_per_trigger))
                .writeStream.outputMode("complete").foreachBatch(save_counts), f"{folder}/_ckpt_counters")
     keyed = sale_stream(spark, landing, max_files_per_trigger).groupBy("sale_key").count()
     run_to_end(keyed.writeStream.outputMode("update").foreachBatch(save_repeats), f"{folder}/_ckpt_repeats")
 
-    repeats = store.read_partitioned(spark, repeats_table, REPEAT_SCHEMA, "Batch")
+    repeats = store.read(spark, repeats_table, default=REPEAT_SCHEMA)
     dup = repeats.agg(F.count_distinct("sale_key").alias("Duplicate_SaleKeys"))
-    totals = store.read_set_member(spark, counts_root, "counters")
+    totals = store.read(spark, counts_root)
     both = totals.unionByName(dup, allowMissingColumns=True)
     row = both.agg(*[F.max(c).alias(c) for c in both.columns])
     return row.select(

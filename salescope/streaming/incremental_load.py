@@ -10,51 +10,42 @@ to the quarantine table; later rows of a quarantined key go there directly.
 Each micro-batch works on the batch's keys only: it looks up their PROD rows
 (a key-range filter lets Parquet statistics skip most of PROD, whose files
 are sorted by key) and the quarantine, decides per key with grouped
-aggregates, and publishes through the store with commits tagged by batch id.
-PROD is partitioned by invoice month and by the batch that inserted the row,
-so inserts only add folders and a retraction rewrites just the folders that
-held the retracted keys. A replayed batch first rolls back whatever an
-earlier attempt of the same batch published, so a restart from the
-checkpoint neither loses nor doubles a row.
+aggregates, and publishes all three tables at once under the batch's number.
+A replayed batch that was published is passed over, so a restart from the
+checkpoint neither loses nor doubles a row. Inserts only add files, a
+retraction rewrites just the writes that held the retracted keys, and small
+writes are merged as they gather, so that a batch costs the same however many
+came before it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from salescope.functions.calendar import month_start
-from salescope.schema import MONTH_COL, SALE_COLUMN_NAMES, SALE_SCHEMA
+from salescope.schema import MONTH_COL, SALE_COLUMN_NAMES, SALE_SCHEMA, SALE_TIER_SCHEMA
 from salescope.session import ensure_checkpoint_dir
 from salescope.sources import store
 from salescope.streaming.sources import run_to_end, sale_stream
 
-BATCH_COL = "Batch"
 REQUIRED = ["invoice_date_key", "city_key", "customer_key", "stock_item_key", "salesperson_key"]
 
-PROD_SCHEMA = T.StructType(list(SALE_SCHEMA.fields) + [T.StructField(MONTH_COL, T.DateType(), True),
-                                                       T.StructField(BATCH_COL, T.LongType(), True)])
-SIDE_SCHEMA = T.StructType(list(SALE_SCHEMA.fields) + [T.StructField(BATCH_COL, T.LongType(), True)])
-
 
 class StreamTables:
-    """Folder layout of one incremental load: PROD, quarantine and remembered copies."""
+    """The store of one incremental load: PROD, quarantine and remembered copies."""
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
-        self.prod = f"{self.root}/prod"
-        self.quarantine = f"{self.root}/quarantine"
-        self.copies = f"{self.root}/copies"
 
-    def read_prod(self, spark: SparkSession) -> DataFrame:
-        return store.read_partitioned(spark, self.prod, PROD_SCHEMA, [MONTH_COL, BATCH_COL])
+    def read_prod(self, spark: SparkSession, with_write: bool = False) -> DataFrame:
+        return store.read(spark, self.root, "prod", SALE_TIER_SCHEMA, with_write=with_write)
 
     def read_quarantine(self, spark: SparkSession) -> DataFrame:
-        return store.read_partitioned(spark, self.quarantine, SIDE_SCHEMA, BATCH_COL)
+        return store.read(spark, self.root, "quarantine", SALE_SCHEMA)
 
     def read_copies(self, spark: SparkSession) -> DataFrame:
-        return store.read_partitioned(spark, self.copies, SIDE_SCHEMA, BATCH_COL)
+        return store.read(spark, self.root, "copies", SALE_SCHEMA)
 
 
 def _expand(df: DataFrame, mult: str = "__mult") -> DataFrame:
@@ -64,11 +55,9 @@ def _expand(df: DataFrame, mult: str = "__mult") -> DataFrame:
 
 def apply_batch(spark: SparkSession, tables: StreamTables, batch: DataFrame, batch_id: int) -> None:
     """Fold one micro-batch of sale rows into PROD, quarantine and copies."""
-    tag = str(batch_id)
+    if store.state(spark, tables.root).notes.get("batch", -1) >= batch_id:
+        return
     ensure_checkpoint_dir(spark)
-    for table in (tables.prod, tables.quarantine, tables.copies):
-        store.undo_tagged(spark, table, tag)
-        store.recover_partitions(spark, table)
     cols = SALE_COLUMN_NAMES
     bad = F.lit(False)
     for c in REQUIRED:
@@ -81,7 +70,7 @@ def apply_batch(spark: SparkSession, tables: StreamTables, batch: DataFrame, bat
         versions.unpersist()
         return
     in_range = F.col("sale_key").between(bounds["lo"], bounds["hi"])
-    prod_hits = tables.read_prod(spark).where(in_range).join(keys, "sale_key", "left_semi")
+    prod_hits = tables.read_prod(spark, with_write=True).where(in_range).join(keys, "sale_key", "left_semi")
     quarantined = tables.read_quarantine(spark).select("sale_key").distinct().join(keys, "sale_key", "left_semi")
 
     held = prod_hits.select(*cols, F.lit(0).cast("long").alias("__mult"), F.lit(True).alias("__in_prod"))
@@ -106,40 +95,32 @@ def apply_batch(spark: SparkSession, tables: StreamTables, batch: DataFrame, bat
     to_quarantine = _expand(rows.where("__unclean").select(*cols, "__mult"))
     retracted = prod_hits.join(retract, "sale_key", "left_semi")
     old_copies = tables.read_copies(spark).join(retract, "sale_key", "left_semi").select(*cols)
-    quarantine_rows = (to_quarantine.unionByName(retracted.select(*cols)).unionByName(old_copies)
-                       .withColumn(BATCH_COL, F.lit(batch_id).cast("long")))
-    staged_q = store.stage_partitions(quarantine_rows, tables.quarantine, BATCH_COL)
-    if staged_q.partitions:
-        store.publish_partitions(spark, staged_q, mode="replace", tag=tag)
+    quarantine_rows = to_quarantine.unionByName(retracted.select(*cols)).unionByName(old_copies)
 
     # Copies: identical rows of clean keys beyond the one PROD keeps.
     clean = rows.where(~F.col("__unclean"))
     extra = clean.withColumn("__mult", F.col("__mult") - F.when(F.col("__has_prod"), 0).otherwise(1))
-    copy_rows = _expand(extra.where(F.col("__mult") > 0).select(*cols, "__mult")).withColumn(
-        BATCH_COL, F.lit(batch_id).cast("long"))
-    staged_c = store.stage_partitions(copy_rows, tables.copies, BATCH_COL)
-    if staged_c.partitions:
-        store.publish_partitions(spark, staged_c, mode="replace", tag=tag)
-
-    # PROD: insert new clean keys; rewrite the folders that held retracted keys.
-    inserts = (clean.where(~F.col("__has_prod")).select(*cols)
-               .withColumn(MONTH_COL, month_start("invoice_date_key"))
-               .withColumn(BATCH_COL, F.lit(batch_id).cast("long")))
-    touched = retracted.select(MONTH_COL, BATCH_COL).distinct().collect()
-    rewrites = None
+    copy_rows = _expand(extra.where(F.col("__mult") > 0).select(*cols, "__mult"))
+
+    # PROD: insert new clean keys; rewrite the writes that held retracted keys.
+    prod_rows = clean.where(~F.col("__has_prod")).select(*cols).withColumn(MONTH_COL, month_start("invoice_date_key"))
+    touched = [f"{store.WRITE_COL}={r[store.WRITE_COL]}/{MONTH_COL}={r[MONTH_COL]:%Y-%m-%d}"
+               for r in retracted.select(store.WRITE_COL, MONTH_COL).distinct().collect()]
     if touched:
-        prod_all = tables.read_prod(spark)
-        cond = F.lit(False)
-        for r in touched:
-            cond = cond | ((F.col(MONTH_COL) == F.lit(r[MONTH_COL])) & (F.col(BATCH_COL) == F.lit(r[BATCH_COL])))
-        rewrites = prod_all.where(cond).join(retract, "sale_key", "left_anti").select(*cols, MONTH_COL, BATCH_COL)
-    prod_rows = inserts if rewrites is None else inserts.unionByName(rewrites)
-    staged_p = store.stage_partitions(prod_rows, tables.prod, [MONTH_COL, BATCH_COL], sort_within=["sale_key"])
-    emptied = [f"{MONTH_COL}={r[MONTH_COL]:%Y-%m-%d}/{BATCH_COL}={r[BATCH_COL]}" for r in touched]
-    emptied = [leaf for leaf in emptied if leaf not in staged_p.partitions]
-    if staged_p.partitions or emptied:
-        store.publish_partitions(spark, staged_p, mode="replace", tag=tag, depth=2, also_retire=emptied)
+        now = store.state(spark, tables.root)
+        held = store.State(now.version, {"prod": {**now.tables["prod"], "live": touched}})
+        left = store.read(spark, tables.root, "prod", at=held).join(retract, "sale_key", "left_anti")
+        prod_rows = prod_rows.unionByName(left)
+    store.publish(
+        spark, store.stage(quarantine_rows, tables.root, "quarantine", mode="add"),
+        store.stage(copy_rows, tables.root, "copies", mode="add"),
+        store.stage(prod_rows, tables.root, "prod", MONTH_COL, mode="add", drop=touched, sort_within=["sale_key"]),
+        notes={"batch": batch_id})
     versions.unpersist()
+    merges = [store.merge_small(spark, tables.root, "quarantine"), store.merge_small(spark, tables.root, "copies"),
+              store.merge_small(spark, tables.root, "prod", MONTH_COL, sort_within=["sale_key"])]
+    if any(merges):
+        store.publish(spark, *filter(None, merges), notes={"batch": batch_id})
 
 
 def stream_incremental_load(spark: SparkSession, landing: str, root: str, checkpoint: str,

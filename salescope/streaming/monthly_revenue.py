@@ -37,16 +37,15 @@ def monthly_totals(stream: DataFrame) -> DataFrame:
 
 def read_result(spark: SparkSession, table: str) -> DataFrame:
     """The maintained monthly result table."""
-    return store.read_partitioned(spark, table, RESULT_SCHEMA, MONTH_COL).select(MONTH_COL, "Revenue", "Profit", "Rows")
+    return store.read(spark, table, default=RESULT_SCHEMA).select(MONTH_COL, "Revenue", "Profit", "Rows")
 
 
 def stream_monthly_revenue(spark: SparkSession, landing: str, table: str, checkpoint: str,
                            max_files_per_trigger: int = 1) -> DataFrame:
     """Run the stream over everything landed so far; return the result table."""
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        store.recover_partitions(spark, table)
         rows = batch.select("Revenue", "Profit", "Rows", MONTH_COL)
-        store.write_partitioned(rows, table, MONTH_COL, mode="replace")
+        store.write(rows, table, MONTH_COL, mode="replace")
 
     totals = monthly_totals(sale_stream(spark, landing, max_files_per_trigger))
     run_to_end(totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)

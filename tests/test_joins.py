@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from salescope.functions.joins import bounded_broadcast, bounded_rows
 from salescope.plans import loading as L
-from salescope.schema import MONTH_COL
+from salescope.schema import MONTH_COL, as_tier_rows
 from salescope.sources import store
 from tests.conftest import data_root
 from tests.rows import mini
@@ -36,7 +36,7 @@ def test_counts_are_cached_per_plan(spark):
 
 def test_tiers_are_queryable_by_name(spark, scratch):
     prod = os.path.join(scratch, "prod")
-    store.write_partitioned(L.as_tier_rows(mini(spark)), prod, MONTH_COL)
+    store.write(as_tier_rows(mini(spark)), prod, MONTH_COL)
     L.register_tier(spark, prod, "prod_sale")
     n = spark.sql("SELECT count(*) AS n FROM prod_sale WHERE MonthStart = DATE'2020-02-01'").first()["n"]
     assert n == 2

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from salescope.operators.quality import QualityGateError
 from salescope.plans import loading as L
-from salescope.schema import MONTH_COL
+from salescope.schema import MONTH_COL, as_tier_rows
 from salescope.sources import store
 from tests.rows import mini, sale_rows
 
@@ -13,7 +13,7 @@ from tests.rows import mini, sale_rows
 def tier(spark, scratch, name, df=None):
     path = os.path.join(scratch, name)
     if df is not None:
-        store.write_partitioned(L.as_tier_rows(df), path, MONTH_COL)
+        store.write(as_tier_rows(df), path, MONTH_COL)
     return path
 
 
@@ -108,14 +108,14 @@ def test_key_clash_raises_and_leaves_prod_unchanged(spark, scratch):
 def test_count_mismatch_is_undone(spark, scratch, monkeypatch):
     dev = tier(spark, scratch, "dev", mini(spark, [1, 2, 3]))
     prod = tier(spark, scratch, "prod", mini(spark, [4, 5, 6]))
-    real = store.stage_partitions
+    real = store.stage
 
     def miscounted(*args, **kwargs):
         staged = real(*args, **kwargs)
         staged.rows += 1
         return staged
 
-    monkeypatch.setattr(L.store, "stage_partitions", miscounted)
+    monkeypatch.setattr(L.store, "stage", miscounted)
     with pytest.raises(L.ReconciliationError):
         L.promote(spark, dev, prod)
     assert keys(spark, prod) == [4, 5, 6]
@@ -139,22 +139,25 @@ def test_cycle_reports_both_steps(spark, scratch):
 
 
 def test_interrupted_promotion_is_completed_once(spark, scratch):
-    import json
     dev = tier(spark, scratch, "dev", mini(spark, [1, 2, 3, 4, 5]))
     prod = tier(spark, scratch, "prod", mini(spark, [6]))
-    rows = L.read_tier(spark, dev)
-    staged = store.stage_partitions(rows, prod, MONTH_COL)
-    record = {"add": staged.partitions, "retire": [], "rows": staged.rows}
-    store.write_text(spark, f"{prod}/_commits/{staged.txn}.pending", json.dumps(record))
-    store.rename(spark, f"{staged.folder}/{staged.partitions[0]}", f"{prod}/{staged.partitions[0]}")
+    staged = store.stage(L.read_tier(spark, dev), prod, by=MONTH_COL)
+    store.write_text(spark, f"{prod}/log/{store.planned(spark, staged).version:012d}.json", '{"tables": {"ro')
     assert keys(spark, prod) == [6]
-    store.stage_partitions(rows, prod, MONTH_COL)
     after = sorted(r.sale_key for r in L.recover_and_complete(spark, dev, prod).collect())
     assert after == [1, 2, 3, 4, 5, 6]
     again = sorted(r.sale_key for r in L.recover_and_complete(spark, dev, prod).collect())
     assert again == after
 
 
+def test_undeclared_columns_reach_prod(spark, scratch):
+    source = mini(spark).withColumn("campaign", F.concat(F.lit("c"), "sale_key"))
+    dev, prod = tier(spark, scratch, "dev"), tier(spark, scratch, "prod", mini(spark, [6]))
+    L.backfill(spark, source, dev, prod).collect()
+    got = {r.sale_key: r.campaign for r in L.recover_and_complete(spark, dev, prod).collect()}
+    assert got == {6: None, **{k: f"c{k}" for k in range(1, 6)}}
+
+
 def test_backfill_resumes_after_a_stop(spark, scratch):
     source = mini(spark)
     dev, prod = tier(spark, scratch, "dev"), tier(spark, scratch, "prod")
@@ -178,7 +181,7 @@ def test_recorded_prod_diagnostic_equals_a_full_one(spark, scratch):
     dev, prod = tier(spark, scratch, "dev"), tier(spark, scratch, "prod")
     L.backfill(spark, source, dev, prod).collect()
     rows = L.read_tier(spark, prod)
-    recorded = L.load_health(spark, prod, L.fingerprint(rows))
+    recorded = L.recorded_health(store.state(spark, prod))
     assert recorded == health_detail(rows, "PROD").first().asDict()
 
 
@@ -193,18 +196,6 @@ def test_dirty_history_is_caught_through_the_record(spark, scratch):
     assert keys(spark, prod) == [1, 2, 3, 6]
 
 
-def test_promotion_finishes_a_stopped_one_first(spark, scratch):
-    import json
-    dev = tier(spark, scratch, "dev", mini(spark, [1, 2, 3, 4, 5]))
-    prod = tier(spark, scratch, "prod", mini(spark, [6]))
-    staged = store.stage_partitions(L.read_tier(spark, dev), prod, MONTH_COL)
-    record = {"add": staged.partitions, "retire": [], "rows": staged.rows}
-    store.write_text(spark, f"{prod}/_commits/{staged.txn}.pending", json.dumps(record))
-    store.rename(spark, f"{staged.folder}/{staged.partitions[0]}", f"{prod}/{staged.partitions[0]}")
-    got = L.promote(spark, dev, prod)
-    assert got.status == "NO_OP" and keys(spark, prod) == [1, 2, 3, 4, 5, 6]
-
-
 def test_failure_before_publishing_leaves_prod_unchanged(spark, scratch, monkeypatch):
     dev = tier(spark, scratch, "dev", mini(spark, [1, 2, 3]))
     prod = tier(spark, scratch, "prod", mini(spark, [4, 5, 6]))
@@ -213,11 +204,9 @@ def test_failure_before_publishing_leaves_prod_unchanged(spark, scratch, monkeyp
         raise OSError("storage went away")
 
     with monkeypatch.context() as patch:
-        patch.setattr(L.store, "publish_partitions", broken)
+        patch.setattr(L.store, "publish", broken)
         with pytest.raises(OSError):
             L.promote(spark, dev, prod)
     assert keys(spark, prod) == [4, 5, 6]
     got = L.promote(spark, dev, prod)
     assert (got.status, got.inserted) == ("SUCCESS", 3) and keys(spark, prod) == [1, 2, 3, 4, 5, 6]
-    abandoned = [n for n in os.listdir(os.path.join(prod, "_commits")) if n.endswith(".abandoned")]
-    assert len(abandoned) == 1

@@ -26,14 +26,14 @@ def test_refresh_writes_every_dataset_and_keeps_old_set_on_failure(spark, folder
     manifest = {r.Dataset: r.Rows for r in refresh.refresh_report_datasets(spark, folder, target).collect()}
     assert set(manifest) == set(reports.REPORT_DATASETS)
     for name, rows in manifest.items():
-        assert store.read_set_member(spark, target, name).count() == rows
-    version = store.latest_version(spark, target)
+        assert store.read(spark, target, name).count() == rows
+    version = store.state(spark, target).version
     broken = dict(reports.REPORT_DATASETS)
     broken["top_customers"] = lambda s, d: reports.run_top_customers(s, d).select(F.raise_error("failed"))
     monkeypatch.setattr(refresh, "REPORT_DATASETS", broken)
     with pytest.raises(Exception):
         refresh.refresh_report_datasets(spark, folder, target)
-    assert store.latest_version(spark, target) == version
+    assert store.state(spark, target).version == version
 
 
 def test_merge_monthly_measures_equals_a_full_recompute(spark, folder, scratch):
@@ -60,3 +60,34 @@ def test_upsert_customer_dim_equals_a_full_rebuild(spark, folder, scratch):
     after = merges.upsert_customer_dim(spark, table, extract)
     assert same(after, clean_customer_dim(cust))
     assert same(merges.upsert_customer_dim(spark, table, extract), clean_customer_dim(cust))
+
+
+def test_merge_reads_only_the_months_it_touches(spark, folder, scratch):
+    from salescope.operators.measures import dated
+    from salescope.schema import MONTH_COL, as_tier_rows
+    store.write(as_tier_rows(spark.read.parquet(f"{folder}/sale.parquet")), scratch, MONTH_COL)
+    rows = dated(store.read(spark, scratch)).where(F.col(MONTH_COL).isin([dt.date(2023, 4, 1)]))
+    assert "PartitionFilters: [isnotnull(MonthStart" in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_load_and_publish_shows_prod_alone(spark, scratch):
+    from salescope.operators.quality import QualityGateError
+    from salescope.plans import repair
+    from salescope.schema import MONTH_COL, as_tier_rows
+    folder = os.path.join(data_root(), "sf0.001")
+    sale = spark.read.parquet(f"{folder}/sale.parquet")
+    dev, prod, target = (os.path.join(scratch, n) for n in ("dev", "prod", "reports"))
+    store.write(as_tier_rows(sale.where("invoice_date_key < '2020-07-01'")), prod, MONTH_COL)
+    repair.repair_history(spark, prod)
+    source = sale.where("invoice_date_key < '2020-11-01'")
+    first = refresh.load_and_publish(spark, source, dev, prod, folder, target).collect()
+    assert {r.LoadedMonth for r in first} == {dt.date(2020, 10, 1)} and len(first) == len(reports.REPORT_DATASETS)
+    held = store.read(spark, prod).drop(MONTH_COL)
+    tables = {n: spark.read.parquet(f"{folder}/{n}.parquet") for n in refresh.DIMENSIONS} | {"sale": held}
+    for name in ("headline_kpis", "top_customers", "monthly_trend"):
+        assert same(store.read(spark, target, name), reports.REPORT_DATASETS[name](spark, tables))
+    version = store.state(spark, target).version
+    broken = source.withColumn("city_key", F.lit(None).cast("long"))
+    with pytest.raises(QualityGateError):
+        refresh.load_and_publish(spark, broken, dev, prod, folder, target)
+    assert store.state(spark, target).version == version

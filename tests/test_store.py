@@ -1,110 +1,109 @@
-import json
-import os
+import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
 
 from salescope.schema import MONTH_COL
 from salescope.sources import store
-from tests.rows import mini
 
 SCHEMA = "sale_key bigint, v int, MonthStart date"
 
 
 def frame(spark, rows):
-    import datetime as dt
     return spark.createDataFrame([(k, v, dt.date.fromisoformat(m) if m else None) for k, v, m in rows], SCHEMA)
 
 
-def read(spark, table):
-    return sorted(tuple(r) for r in store.read_partitioned(spark, table, frame(spark, []).schema, MONTH_COL)
-                  .select("sale_key", "v").collect())
+def read(spark, root, table=store.ROWS):
+    return sorted(tuple(r) for r in store.read(spark, root, table).select("sale_key", "v").collect())
 
 
 def test_append_publishes_whole_partitions_and_refuses_existing(spark, scratch):
-    t = os.path.join(scratch, "t")
-    store.write_partitioned(frame(spark, [(1, 1, "2020-01-01"), (2, 1, "2020-02-01"), (3, 1, None)]), t, MONTH_COL)
-    assert read(spark, t) == [(1, 1), (2, 1), (3, 1)]
-    assert store.published_partitions(spark, t) == [
+    store.write(frame(spark, [(1, 1, "2020-01-01"), (2, 1, "2020-02-01"), (3, 1, None)]), scratch, MONTH_COL)
+    assert read(spark, scratch) == [(1, 1), (2, 1), (3, 1)]
+    assert store.state(spark, scratch).partitions() == [
         "MonthStart=2020-01-01", "MonthStart=2020-02-01", "MonthStart=__HIVE_DEFAULT_PARTITION__"]
     with pytest.raises(store.PublishError):
-        store.write_partitioned(frame(spark, [(4, 1, "2020-02-01")]), t, MONTH_COL)
-    assert read(spark, t) == [(1, 1), (2, 1), (3, 1)]
+        store.write(frame(spark, [(4, 1, "2020-02-01")]), scratch, MONTH_COL)
+    assert read(spark, scratch) == [(1, 1), (2, 1), (3, 1)]
+    store.write(frame(spark, [(4, 1, "2020-02-01")]), scratch, MONTH_COL, mode="add")
+    assert read(spark, scratch) == [(1, 1), (2, 1), (3, 1), (4, 1)]
 
 
 def test_replace_modes(spark, scratch):
-    t = os.path.join(scratch, "t")
-    store.write_partitioned(frame(spark, [(1, 1, "2020-01-01"), (2, 1, "2020-02-01")]), t, MONTH_COL)
-    store.write_partitioned(frame(spark, [(5, 2, "2020-02-01")]), t, MONTH_COL, mode="replace")
-    assert read(spark, t) == [(1, 1), (5, 2)]
-    store.write_partitioned(frame(spark, [(7, 3, "2020-05-01")]), t, MONTH_COL, mode="replace_all")
-    assert read(spark, t) == [(7, 3)]
-
-
-def test_pending_transaction_is_invisible_until_recovered(spark, scratch):
-    t = os.path.join(scratch, "t")
-    store.write_partitioned(frame(spark, [(1, 1, "2020-01-01")]), t, MONTH_COL)
-    staged = store.stage_partitions(frame(spark, [(2, 1, "2020-02-01"), (3, 1, "2020-03-01")]), t, MONTH_COL)
-    assert read(spark, t) == [(1, 1)]
-    record = {"add": staged.partitions, "retire": [], "rows": staged.rows}
-    store.write_text(spark, f"{t}/_commits/{staged.txn}.pending", json.dumps(record))
-    store.rename(spark, f"{staged.folder}/{staged.partitions[0]}", f"{t}/{staged.partitions[0]}")
-    assert read(spark, t) == [(1, 1)]
-    actions = store.recover_partitions(spark, t)
-    assert actions == [{"txn": staged.txn, "action": "completed"}]
-    assert read(spark, t) == [(1, 1), (2, 1), (3, 1)]
-    assert store.recover_partitions(spark, t) == []
-
-
-def test_unrecorded_staging_is_abandoned_not_published(spark, scratch):
-    t = os.path.join(scratch, "t")
-    store.write_partitioned(frame(spark, [(1, 1, "2020-01-01")]), t, MONTH_COL)
-    staged = store.stage_partitions(frame(spark, [(2, 1, "2020-02-01")]), t, MONTH_COL)
-    assert store.recover_partitions(spark, t) == [{"txn": staged.txn, "action": "abandoned"}]
-    assert read(spark, t) == [(1, 1)]
-    assert os.path.isdir(staged.folder)
-
-
-def test_unpublish_restores_the_previous_state(spark, scratch):
-    t = os.path.join(scratch, "t")
-    store.write_partitioned(frame(spark, [(1, 1, "2020-01-01")]), t, MONTH_COL)
-    staged = store.write_partitioned(frame(spark, [(9, 9, "2020-01-01"), (2, 1, "2020-02-01")]), t, MONTH_COL,
-                                     mode="replace")
-    assert read(spark, t) == [(2, 1), (9, 9)]
-    store.unpublish(spark, staged)
-    assert read(spark, t) == [(1, 1)]
-
-
-def test_undo_tagged_rolls_back_a_batch(spark, scratch):
-    t = os.path.join(scratch, "t")
-    store.write_partitioned(frame(spark, [(1, 1, "2020-01-01")]), t, MONTH_COL, tag="0")
-    store.write_partitioned(frame(spark, [(5, 5, "2020-01-01"), (2, 1, "2020-02-01")]), t, MONTH_COL,
-                            mode="replace", tag="1")
-    assert store.undo_tagged(spark, t, "1") == 1
-    assert read(spark, t) == [(1, 1)]
-
-
-def test_audit_count_is_taken_while_writing(spark, scratch):
-    t = os.path.join(scratch, "t")
-    staged = store.stage_partitions(mini(spark).withColumn(MONTH_COL, F.trunc("invoice_date_key", "month")), t,
-                                    MONTH_COL)
-    assert staged.rows == 6 and len(staged.partitions) == 4
-
-
-def test_snapshot_sets_publish_together(spark, scratch):
-    root = os.path.join(scratch, "sets")
-    store.write_set(spark, root, {"a": frame(spark, [(1, 1, None)]), "b": frame(spark, [(2, 2, None)])})
-    first = store.latest_version(spark, root)
+    store.write(frame(spark, [(1, 1, "2020-01-01"), (2, 1, "2020-02-01")]), scratch, MONTH_COL)
+    store.write(frame(spark, [(5, 2, "2020-02-01")]), scratch, MONTH_COL, mode="replace")
+    assert read(spark, scratch) == [(1, 1), (5, 2)]
+    store.write(frame(spark, [(7, 3, "2020-05-01")]), scratch, MONTH_COL, mode="replace_all")
+    assert read(spark, scratch) == [(7, 3)]
+    store.write(frame(spark, []), scratch, MONTH_COL, mode="replace_all")
+    assert read(spark, scratch) == []
+
+
+def test_a_stop_at_any_point_leaves_the_old_state(spark, scratch):
+    """The manifest is cut at every length, as a job that stops while writing it may leave it."""
+    store.write(frame(spark, [(1, 1, "2020-01-01")]), scratch, MONTH_COL)
+    staged = store.stage(frame(spark, [(2, 1, "2020-02-01")]), scratch, by=MONTH_COL)
+    assert read(spark, scratch) == [(1, 1)] and len(store.stopped_writes(spark, scratch)) == 1
+    whole = store.planned(spark, staged)
+    text = store.json.dumps({"tables": whole.tables, "notes": whole.notes})
+    for i, length in enumerate([0, 1, len(text) // 2, len(text) - 1]):
+        store.write_text(spark, f"{scratch}/log/{whole.version + i:012d}.json", text[:length])
+        assert read(spark, scratch) == [(1, 1)]
+    store.publish(spark, staged)
+    assert read(spark, scratch) == [(1, 1), (2, 1)] and store.stopped_writes(spark, scratch) == []
+    store.write_text(spark, f"{scratch}/log/newest", "", overwrite=True)
+    assert read(spark, scratch) == [(1, 1), (2, 1)]
+
+
+def test_two_tables_change_together(spark, scratch):
+    store.write(frame(spark, [(1, 1, "2020-01-01"), (2, 2, "2020-01-01")]), scratch, MONTH_COL)
+    before = store.state(spark, scratch)
+    staged = [store.stage(frame(spark, [(1, 1, "2020-01-01")]), scratch, by=MONTH_COL, mode="replace"),
+              store.stage(frame(spark, [(2, 2, None)]), scratch, "quarantine", mode="add")]
+    assert read(spark, scratch) == [(1, 1), (2, 2)]
+    after = store.publish(spark, *staged, notes={"why": "test"})
+    assert (read(spark, scratch), read(spark, scratch, "quarantine")) == ([(1, 1)], [(2, 2)])
+    assert store.state(spark, scratch) == after and after.notes == {"why": "test"}
+    old = store.read(spark, scratch, at=before)
+    store.restore(spark, scratch, before)
+    assert read(spark, scratch) == [(1, 1), (2, 2)] and old.count() == 2
+
+
+def test_schema_grows_and_types_stay(spark, scratch):
+    store.write(frame(spark, [(1, 1, "2020-01-01")]), scratch, MONTH_COL)
+    store.write(frame(spark, [(2, 1, "2020-02-01")]).withColumn("extra", F.lit("x")), scratch, MONTH_COL)
+    rows = store.read(spark, scratch)
+    assert sorted((r.sale_key, r.extra) for r in rows.collect()) == [(1, None), (2, "x")]
+    with pytest.raises(store.PublishError, match="extra"):
+        store.write(frame(spark, [(3, 1, "2020-03-01")]).withColumn("extra", F.lit(1)), scratch, MONTH_COL)
+
+
+def test_small_writes_merge_in_levels(spark, scratch):
+    for i in range(9):
+        store.write(frame(spark, [(i, i, "2020-01-01")]), scratch, MONTH_COL, mode="add")
+        merged = store.merge_small(spark, scratch, by=MONTH_COL, fan=3)
+        while merged:
+            store.publish(spark, merged)
+            merged = store.merge_small(spark, scratch, by=MONTH_COL, fan=3)
+        assert len(store.state(spark, scratch).live()) <= 4
+    assert read(spark, scratch) == [(i, i) for i in range(9)] and len(store.state(spark, scratch).live()) == 1
+
+
+def test_a_set_of_tables_publishes_together(spark, scratch):
+    store.write_together(spark, scratch, {"a": frame(spark, [(1, 1, None)]), "b": frame(spark, [(2, 2, None)])}, 2)
+    first = store.state(spark, scratch)
     with pytest.raises(Exception):
-        store.write_set(spark, root, {"a": frame(spark, [(3, 3, None)]),
-                                      "b": frame(spark, [(4, 4, None)]).select(F.raise_error("boom"))})
-    assert store.latest_version(spark, root) == first
-    assert store.read_set_member(spark, root, "a").first()["sale_key"] == 1
-
-
-def test_rename_refuses_an_existing_target(spark, scratch):
-    os.makedirs(os.path.join(scratch, "a"))
-    os.makedirs(os.path.join(scratch, "b"))
-    with pytest.raises(store.PublishError):
-        store.rename(spark, os.path.join(scratch, "a"), os.path.join(scratch, "b"))
-    assert os.listdir(os.path.join(scratch, "b")) == []
+        store.write_together(spark, scratch, {"a": frame(spark, [(3, 3, None)]),
+                                              "b": frame(spark, [(4, 4, None)]).select(F.raise_error("boom"))})
+    assert store.state(spark, scratch) == first
+    assert read(spark, scratch, "a") == [(1, 1)]
+
+
+def test_one_partition_is_read_for_its_month(spark, scratch):
+    store.write(frame(spark, [(1, 1, "2020-01-01"), (2, 1, "2020-02-01")]), scratch, MONTH_COL)
+    store.write(frame(spark, [(3, 1, "2020-03-01")]), scratch, MONTH_COL)
+    rows = store.read(spark, scratch).where(F.col(MONTH_COL) == "2020-02-01")
+    assert "PartitionFilters: [isnotnull(MonthStart" in rows._jdf.queryExecution().executedPlan().toString()
+    assert [r.sale_key for r in rows.collect()] == [2]
+    with pytest.raises(FileNotFoundError):
+        store.read(spark, scratch, "other")
