@@ -337,12 +337,12 @@ SELECT EmployeeKey, CASE WHEN reachable THEN list_reverse(chain) END AS Path,
 FROM c
 """
 
-_PAIRS_SQL = f"""SELECT EmployeeKey AS Member, unnest(chain) AS Leader FROM ({_walk_sql()})"""
+MANAGEMENT_PAIRS_SQL = f"""SELECT EmployeeKey AS Member, unnest(chain) AS Leader FROM ({_walk_sql()})"""
 
 MANAGEMENT_CHAIN_ROLLUP_SQL = f"""
 WITH own AS (SELECT salesperson_key AS Member, sum(total_excluding_tax) AS own FROM sale
              WHERE salesperson_key IS NOT NULL GROUP BY 1),
- p AS ({_PAIRS_SQL}),
+ p AS ({MANAGEMENT_PAIRS_SQL}),
  team AS (SELECT p.Leader AS EmployeeKey, CAST(count(*) AS BIGINT) AS TeamSize,
                  CAST(COALESCE(sum(own.own), 0) AS DECIMAL(38,2)) AS TeamRevenue
           FROM p LEFT JOIN own USING (Member) GROUP BY 1),
@@ -355,7 +355,7 @@ HIERARCHY_ROW_FILTER_SQL = f"""
 WITH e AS ({CLEAN_EMPLOYEE_DIM_SQL}),
  caller AS (SELECT Email FROM e WHERE ManagerKey IS NULL AND Email IS NOT NULL ORDER BY EmployeeKey LIMIT 1),
  callers AS (SELECT EmployeeKey FROM e WHERE Email = (SELECT Email FROM caller)),
- scope AS (SELECT DISTINCT Member FROM ({_PAIRS_SQL}) WHERE Leader IN (SELECT EmployeeKey FROM callers)),
+ scope AS (SELECT DISTINCT Member FROM ({MANAGEMENT_PAIRS_SQL}) WHERE Leader IN (SELECT EmployeeKey FROM callers)),
  b AS ({SALES_BASE_VIEW_SQL})
 SELECT b.* FROM b WHERE b.SalespersonKey IN (SELECT Member FROM scope)
 """

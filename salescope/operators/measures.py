@@ -8,6 +8,8 @@ on a gap-free month grid so that ``lag`` and frames count calendar months.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -78,30 +80,25 @@ def monthly_grid(rows: DataFrame, groups: list[str], value: str | Column,
     occurs gets every month of it, 0 where it had no rows. Also returns the
     span bounds and the greatest invoice date, for completeness tests.
     ``extra`` adds further sums (name -> column) from the same aggregation.
-    The span is found with a window over the handful of group rows, so no
-    cross join is needed.
+    A group's months are gathered into one map, from which the grid takes its
+    values, so the fact is read once and nothing is joined.
     """
     extra = extra or {}
     vals = rows.groupBy(*groups, MONTH_COL).agg(
         money_sum(value).alias("Value"), F.max("invoice_date_key").alias("__last"),
         *[money_sum(col).alias(name) for name, col in extra.items()])
     every = Window.partitionBy()
+    held = F.map_from_entries(F.collect_list(F.struct(MONTH_COL, F.struct("Value", *extra))))
     spans = (vals.groupBy(*groups)
-             .agg(F.min(MONTH_COL).alias("lo"), F.max(MONTH_COL).alias("hi"), F.max("__last").alias("last"))
-             .select(*groups, F.min("lo").over(every).alias("SpanStart"),
+             .agg(F.min(MONTH_COL).alias("lo"), F.max(MONTH_COL).alias("hi"), F.max("__last").alias("last"),
+                  held.alias("__held"))
+             .select(*groups, "__held", F.min("lo").over(every).alias("SpanStart"),
                      F.max("hi").over(every).alias("SpanEnd"), F.max("last").over(every).alias("LastDate")))
-    grid = spans.select(*groups, "SpanStart", "SpanEnd", "LastDate",
-                        F.explode(month_sequence(F.col("SpanStart"), F.col("SpanEnd"))).alias(MONTH_COL))
-    right = vals.select(*[F.col(g).alias(f"__r_{g}") for g in groups], F.col(MONTH_COL).alias("__r_m"), "Value",
-                        *extra)
-    cond = grid[MONTH_COL] == right["__r_m"]
-    for g in groups:
-        cond = cond & grid[g].eqNullSafe(right[f"__r_{g}"])
-    joined = grid.join(right, cond, "left")
+    grid = spans.select("*", F.explode(month_sequence(F.col("SpanStart"), F.col("SpanEnd"))).alias(MONTH_COL))
+    month = F.col("__held")[F.col(MONTH_COL)]
     zero = F.lit(0).cast("decimal(38,2)")
-    return joined.select(*groups, MONTH_COL, F.coalesce("Value", zero).alias("Value"),
-                         *[F.coalesce(name, zero).alias(name) for name in extra],
-                         "SpanStart", "SpanEnd", "LastDate")
+    return grid.select(*groups, MONTH_COL, *[F.coalesce(month[name], zero).alias(name) for name in ["Value", *extra]],
+                       "SpanStart", "SpanEnd", "LastDate")
 
 
 def territory_series(sale: DataFrame, city_dim: DataFrame, metric: str = "Revenue",
@@ -167,7 +164,7 @@ def dynamic_salesperson_rank(sale: DataFrame, city_dim: DataFrame, year: int | N
     """
     rows = sale
     if year is not None:
-        rows = rows.where(F.year("invoice_date_key") == F.lit(int(year)))
+        rows = rows.where(F.col("invoice_date_key").between(F.lit(dt.date(int(year), 1, 1)), F.lit(dt.date(int(year), 12, 31))))
     if territory is not None:
         rows = with_territory(rows, city_dim, city_raw).where(
             F.lower(F.col("Territory")) == F.lit(territory.strip().lower()))

@@ -192,6 +192,17 @@ def shipping_days_by_territory(sale: DataFrame, city_dim: DataFrame, city_raw: D
                       .alias("AvgShippingDays"))
 
 
+def delivery_delay_distribution(sale: DataFrame, city_dim: DataFrame, city_raw: DataFrame | None = None) -> DataFrame:
+    """Deliveries per number of whole shipping days and territory, and their share of the territory's."""
+    per = (sale.select("city_key", F.datediff("delivery_date_key", "invoice_date_key").alias("ShippingDays"))
+           .where(F.col("ShippingDays").isNotNull()).groupBy("city_key", "ShippingDays").agg(F.count("*").alias("n")))
+    lookup = _city_lookup(city_dim, city_raw, "Territory")
+    days = (per.join(lookup, per["city_key"] == lookup["__ck"], "left").groupBy("Territory", "ShippingDays")
+            .agg(F.sum("n").alias("Deliveries")))
+    every = F.sum("Deliveries").over(Window.partitionBy("Territory"))
+    return days.select("Territory", "ShippingDays", "Deliveries", exact_pct(F.col("Deliveries"), every, scale=0).alias("SharePct"))
+
+
 def rolling_12m_forecast(sale: DataFrame, horizon: int = 12) -> DataFrame:
     """Rolling twelve-month revenue with a trend fitted on full windows of complete months."""
     series = rolling_12(company_series(sale, "Revenue"), [])
@@ -328,6 +339,10 @@ def run_shipping_days_by_territory(spark: SparkSession, data_dir: str) -> DataFr
     return shipping_days_by_territory(_sale(spark, data_dir), *_city(spark, data_dir))
 
 
+def run_delivery_delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery_delay_distribution(_sale(spark, data_dir), *_city(spark, data_dir))
+
+
 def run_rolling_12m_forecast(spark: SparkSession, data_dir: str, horizon: int = 12) -> DataFrame:
     return rolling_12m_forecast(_sale(spark, data_dir), horizon)
 
@@ -515,6 +530,14 @@ SELECT c.Territory, CAST(count(s.delivery_date_key - s.invoice_date_key) AS BIGI
 FROM sale s LEFT JOIN {_CITY} c ON s.city_key = c.CityKey GROUP BY 1
 """
 
+DELIVERY_DELAY_DISTRIBUTION_SQL = f"""
+WITH d AS (SELECT c.Territory, CAST(s.delivery_date_key - s.invoice_date_key AS INTEGER) AS ShippingDays, count(*) AS n
+           FROM sale s LEFT JOIN {_CITY} c ON s.city_key = c.CityKey
+           WHERE s.delivery_date_key IS NOT NULL AND s.invoice_date_key IS NOT NULL GROUP BY 1, 2),
+ t AS (SELECT *, sum(n) OVER (PARTITION BY Territory) AS every FROM d)
+SELECT Territory, ShippingDays, CAST(n AS BIGINT) AS Deliveries, {pct_sql('n', 'every')} AS SharePct FROM t
+"""
+
 CITY_SALES_MAP_SQL = f"""
 SELECT s.city_key AS CityKey, c.City, c.State, c.Territory, CAST(sum(s.total_excluding_tax) AS DECIMAL(38,2)) AS Revenue,
        CAST(sum(s.profit) AS DECIMAL(38,2)) AS Profit

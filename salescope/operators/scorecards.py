@@ -1,14 +1,17 @@
-"""Monthly salesperson scorecard: revenue, margin, target attainment, YTD and rank."""
+"""Monthly scorecards: per salesperson, and per signed-in employee over their whole team."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salescope.functions.numeric import exact_pct
 from salescope.functions.sqltext import pct_sql
-from salescope.operators.dimensions import clean_sales_targets
-from salescope.operators.measures import CLEAN_TARGETS_SQL, dated, money_sum
+from salescope.operators.access import MANAGEMENT_PAIRS_SQL, chain_pairs, upward_chains
+from salescope.operators.dimensions import CLEAN_EMPLOYEE_DIM_SQL, clean_employee_dim, clean_sales_targets
+from salescope.operators.measures import CLEAN_TARGETS_SQL, attainment_status, dated, money_sum
 from salescope.schema import MONTH_COL
 from salescope.sources.inputs import read_input
 
@@ -40,6 +43,41 @@ def salesperson_scorecard(sale: DataFrame, targets: DataFrame) -> DataFrame:
         F.rank().over(rank_w).cast("bigint").alias("MonthRank"))
 
 
+def caller_monthly_report(sale: DataFrame, employee_dim: DataFrame, targets: DataFrame, year: int = 2023) -> DataFrame:
+    """The months of ``year`` for every employee who can sign in, over what they and their team sold.
+
+    Sales and targets are summed per salesperson and month first. These sums then go to everybody
+    above the salesperson, for all callers at once, so the sales are read a single time.
+    """
+    first, last = dt.date(year - 1, 1, 1), dt.date(year, 12, 1)
+    sums = (dated(sale.where(F.col("invoice_date_key").between(F.lit(first), F.lit(dt.date(year, 12, 31)))))
+            .groupBy(F.col("salesperson_key").alias("Member"), MONTH_COL)
+            .agg(money_sum("total_excluding_tax").alias("Revenue")))
+    goals = targets.where(F.col(MONTH_COL).between(F.lit(first), F.lit(last))).select(
+        F.col("SalespersonKey").alias("Member"), MONTH_COL, "TargetRevenue")
+    emails = employee_dim.where(F.col("Email").isNotNull()).select(F.col("EmployeeKey").alias("Leader"), "Email")
+    scope = chain_pairs(upward_chains(employee_dim)).join(emails, "Leader").select("Email", "Member").distinct()
+    team = scope.join(sums.unionByName(goals, allowMissingColumns=True), "Member").select(
+        "Email", MONTH_COL, "Revenue", "TargetRevenue")
+    months = emails.select("Email").distinct().select(
+        "Email", F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("interval 1 month"))).alias(MONTH_COL))
+    zero = F.lit(0).cast("decimal(38,2)")
+    monthly = team.unionByName(months, allowMissingColumns=True).groupBy("Email", MONTH_COL).agg(
+        F.coalesce(money_sum("Revenue"), zero).alias("Revenue"), money_sum("TargetRevenue").alias("Target"))
+    own = Window.partitionBy("Email").orderBy(MONTH_COL)
+    this_year = Window.partitionBy("Email", F.year(MONTH_COL)).orderBy(MONTH_COL).rowsBetween(Window.unboundedPreceding, 0)
+    return monthly.select(
+        "Email", MONTH_COL, "Revenue", "Target", attainment_status(F.col("Revenue"), F.col("Target")).alias("Status"),
+        F.sum("Revenue").over(this_year).cast("decimal(38,2)").alias("YTD"),
+        F.sum("Revenue").over(own.rowsBetween(-11, 0)).cast("decimal(38,2)").alias("Rolling12"),
+        F.lag("Revenue", 12).over(own).alias("PriorYear")).where(F.year(MONTH_COL) == year)
+
+
+def run_caller_monthly_report(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
+    return caller_monthly_report(read_input(spark, data_dir, "sale"), clean_employee_dim(read_input(spark, data_dir, "employee")),
+                                 clean_sales_targets(read_input(spark, data_dir, "sales_target")), year)
+
+
 def run_salesperson_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return salesperson_scorecard(read_input(spark, data_dir, "sale"),
                                  clean_sales_targets(read_input(spark, data_dir, "sales_target")))
@@ -62,3 +100,26 @@ SELECT SalespersonKey, MonthStart, Actual, Profit, {pct_sql('Profit', 'Actual')}
        CAST(rank() OVER (PARTITION BY MonthStart ORDER BY Actual DESC) AS BIGINT) AS MonthRank
 FROM j
 """
+
+CALLER_MONTHLY_REPORT_SQL = f"""
+WITH e AS ({CLEAN_EMPLOYEE_DIM_SQL}),
+ scope AS (SELECT DISTINCT l.Email, p.Member FROM ({MANAGEMENT_PAIRS_SQL}) p JOIN e l ON l.EmployeeKey = p.Leader
+           WHERE l.Email IS NOT NULL),
+ m AS (SELECT CAST(unnest(generate_series(DATE '2022-01-01', DATE '2023-12-01', INTERVAL 1 MONTH)) AS DATE) AS MonthStart),
+ s AS (SELECT salesperson_key AS k, CAST(date_trunc('month', invoice_date_key) AS DATE) AS m,
+              sum(total_excluding_tax) AS v FROM sale GROUP BY 1, 2),
+ r AS (SELECT x.Email, m.MonthStart,
+              COALESCE((SELECT sum(s.v) FROM scope c JOIN s ON s.k = c.Member
+                        WHERE c.Email = x.Email AND s.m = m.MonthStart), 0) AS Revenue,
+              (SELECT sum(t.TargetRevenue) FROM scope c JOIN ({CLEAN_TARGETS_SQL}) t ON t.SalespersonKey = c.Member
+               WHERE c.Email = x.Email AND t.MonthStart = m.MonthStart) AS Target
+       FROM (SELECT DISTINCT Email FROM scope) x, m),
+ w AS (SELECT *, sum(Revenue) OVER (PARTITION BY Email, year(MonthStart) ORDER BY MonthStart) AS YTD,
+              sum(Revenue) OVER (PARTITION BY Email ORDER BY MonthStart ROWS 11 PRECEDING) AS Rolling12,
+              lag(Revenue, 12) OVER (PARTITION BY Email ORDER BY MonthStart) AS PriorYear FROM r)
+SELECT Email, MonthStart, CAST(Revenue AS DECIMAL(38,2)) AS Revenue, CAST(Target AS DECIMAL(38,2)) AS Target,
+       CASE WHEN Target IS NULL THEN NULL WHEN Revenue >= Target THEN 'green' ELSE 'red' END AS Status,
+       CAST(YTD AS DECIMAL(38,2)) AS YTD, CAST(Rolling12 AS DECIMAL(38,2)) AS Rolling12,
+       CAST(PriorYear AS DECIMAL(38,2)) AS PriorYear
+FROM w WHERE year(MonthStart) = 2023
+"""

@@ -68,5 +68,46 @@ def seasonal_forecast(series: DataFrame, horizon: int = 12, z: float = Z_95) ->
                        (forecast - half).alias("Lower"), (forecast + half).alias("Upper"))
 
 
+def forecast_backtest(series: DataFrame, min_months: int = 24, horizon: int = 12) -> DataFrame:
+    """How far the trend and the seasonal forecast would have missed, per number of months ahead.
+
+    ``series`` is the company series. From every complete month with at least ``min_months`` complete
+    ones behind it, both forecasts are fitted on the past alone and compared with what followed.
+    Errors are percentages of the actual revenue.
+
+    All fits come from running sums over the months. The seasonal slope needs the spread around the
+    means of each calendar month: a month adds to it by its distance from the mean of the earlier
+    ones. The forecast for a month starts from those same means as they were a year before it,
+    which is the last time they changed.
+    """
+    t, y = (month_index(MONTH_COL) - month_index("SpanStart")).cast("double"), F.col("Value").cast("double")
+    past = Window.partitionBy().orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    same_month = Window.partitionBy(F.pmod(month_index(MONTH_COL), F.lit(12))).orderBy("t")
+    earlier = same_month.rowsBetween(Window.unboundedPreceding, -1)
+    rows = series.where(complete_month()).select(MONTH_COL, t.alias("t"), y.alias("y")).select(
+        "*", F.avg("t").over(earlier).alias("tm"), F.avg("y").over(earlier).alias("ym"), F.count("t").over(earlier).alias("n"))
+    weight, away = F.col("n") / (F.col("n") + 1), F.col("t") - F.col("tm")
+    fits = rows.select(
+        F.col("t").alias("origin"), F.count("t").over(past).alias("months"),
+        F.regr_slope("y", "t").over(past).alias("slope"), F.regr_intercept("y", "t").over(past).alias("level"),
+        (F.sum(weight * away * (F.col("y") - F.col("ym"))).over(past)
+         / F.nullif(F.sum(weight * away * away).over(past), F.lit(0.0))).alias("season_slope")).where(
+        F.col("months") >= min_months)
+    ahead = fits.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("Horizon"))
+    compared = ahead.join(rows, F.col("t") == F.col("origin") + F.col("Horizon"))
+    trend = F.col("level") + F.col("slope") * F.col("t")
+    seasonal = F.col("ym") + F.col("season_slope") * away
+
+    def error(forecast):
+        return 100 * F.sum(F.abs(F.col("y") - forecast)) / F.nullif(F.sum(F.abs("y")), F.lit(0.0))
+
+    return compared.groupBy("Horizon").agg(F.count("*").alias("Forecasts"), error(trend).alias("TrendErrorPct"),
+                                           error(seasonal).alias("SeasonalErrorPct"))
+
+
+def run_forecast_backtest(spark: SparkSession, data_dir: str, min_months: int = 24) -> DataFrame:
+    return forecast_backtest(company_series(read_input(spark, data_dir, "sale"), "Revenue"), min_months)
+
+
 def run_seasonal_revenue_forecast(spark: SparkSession, data_dir: str, horizon: int = 12) -> DataFrame:
     return seasonal_forecast(company_series(read_input(spark, data_dir, "sale"), "Revenue"), horizon)

@@ -1,6 +1,8 @@
 import datetime as dt
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from salescope.operators import reports, seasonal
 from tests.rows import sale_rows
@@ -73,3 +75,34 @@ def test_seasonal_interval_holds_the_truth_and_widens(spark):
 def test_a_year_has_no_seasonal_forecast(spark):
     out = seasonal.seasonal_forecast(reports.company_series(seasonal_sales(spark, 12)), horizon=2).collect()
     assert all(r.Forecast is None and r.Upper is None for r in out)
+
+
+def test_backtest_equals_a_fit_at_every_origin(spark):
+    random.seed(1)
+    rows = [{"sale_key": i, "invoice_date_key": f"{2018 + i // 36}-{i // 3 % 12 + 1:02d}-{i % 3 * 9 + 1:02d}",
+             "total_excluding_tax": random.randrange(-50, 900)} for i in range(3 * 41)]
+    sale = sale_rows(spark, rows + [{"sale_key": 999, "invoice_date_key": "2021-06-11", "total_excluding_tax": 5}])
+    actual = {r.MonthStart: float(r.Value) for r in reports.monthly_trend(sale).collect()}
+    months = sorted(actual)[:-1]
+    missed = {}
+    for n in range(30, len(months) + 1):
+        end = (months[n - 1] + dt.timedelta(days=32)).replace(day=1) - dt.timedelta(days=1)
+        past = sale.where(F.col("invoice_date_key") <= F.lit(end)).unionByName(
+            sale_rows(spark, [{"sale_key": 1000, "invoice_date_key": end.isoformat()}]))
+        trend = {r.MonthStart: r.Trend for r in reports.revenue_forecast(past).collect()}
+        seasons = {r.MonthStart: r.Forecast for r in seasonal.seasonal_forecast(reports.company_series(past)).collect()}
+        for h, month in enumerate(months[n:n + 12], 1):
+            missed.setdefault(h, []).append((actual[month], trend[month], seasons[month]))
+    got = {r.Horizon: tuple(r)[1:] for r in seasonal.forecast_backtest(reports.company_series(sale), min_months=30).collect()}
+    assert set(got) == set(missed)
+    for h, found in missed.items():
+        total = sum(abs(a) for a, _, _ in found)
+        wanted = [100 * sum(abs(f[0] - f[i]) for f in found) / total for i in (1, 2)]
+        assert got[h] == pytest.approx((len(found), *wanted))
+
+
+def test_later_sales_never_change_earlier_forecasts(spark):
+    before = seasonal.forecast_backtest(reports.company_series(line_sales(spark, 25))).collect()
+    assert [tuple(r)[:2] for r in before] == [(1, 1)]
+    assert before[0].TrendErrorPct == pytest.approx(0)
+    assert seasonal.forecast_backtest(reports.company_series(line_sales(spark, 24))).count() == 0

@@ -4,7 +4,8 @@ import os
 
 import pytest
 
-from salescope.operators import access, approx, dimensions, measures, months, quality, reports, scorecards, views
+from salescope.operators import (access, approx, baskets, cube, dimensions, measures, months, quality, reports, scorecards,
+                                 views)
 from salescope.plans import refresh
 from salescope.sources import ingest, layout
 from tests.conftest import data_root
@@ -61,6 +62,10 @@ CASES = {
     "principal_visibility": (access.run_principal_visibility, access.PRINCIPAL_VISIBILITY_SQL),
     "territory_manager_scorecard": (access.run_territory_manager_scorecard, access.TERRITORY_MANAGER_SCORECARD_SQL),
     "salesperson_scorecard": (scorecards.run_salesperson_scorecard, scorecards.SALESPERSON_SCORECARD_SQL),
+    "caller_monthly_report": (scorecards.run_caller_monthly_report, scorecards.CALLER_MONTHLY_REPORT_SQL),
+    "report_slicer_cube": (cube.run_report_slicer_cube, cube.REPORT_SLICER_CUBE_SQL),
+    "products_bought_together": (baskets.run_products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "delivery_delay_distribution": (reports.run_delivery_delay_distribution, reports.DELIVERY_DELAY_DISTRIBUTION_SQL),
     "employee_paths": (access.run_employee_paths, access.EMPLOYEE_PATHS_SQL),
     "management_chain_rollup": (access.run_management_chain_rollup, access.MANAGEMENT_CHAIN_ROLLUP_SQL),
     "hierarchy_row_filter": (access.run_hierarchy_row_filter, access.HIERARCHY_ROW_FILTER_SQL),
