@@ -62,7 +62,7 @@ def visible_cities(grants: DataFrame, city_dim: DataFrame, principal: str) -> Da
 
 def territory_filter(base: DataFrame, city_dim: DataFrame, grants: DataFrame, principal: str | None = None,
                      enabled: bool = True, city_raw: DataFrame | None = None) -> DataFrame:
-    """Base-view rows the principal may see.
+    """Rows the principal may see, of the base view or of a sale table.
 
     Admins and owners (and everyone, when the filter is disabled) see all
     rows. A manager sees the rows of cities in their territories; rows with no
@@ -75,7 +75,8 @@ def territory_filter(base: DataFrame, city_dim: DataFrame, grants: DataFrame, pr
     if not enabled or sees_everything(grants, principal):
         return base
     cities = bounded_broadcast(visible_cities(grants, city_dim, principal), city_raw)
-    return base.join(cities, base["CityKey"] == cities["__ck"], "left_semi")
+    city = base["CityKey" if "CityKey" in base.columns else "city_key"]
+    return base.join(cities, city == cities["__ck"], "left_semi")
 
 
 def principal_visibility(sale: DataFrame, city_dim: DataFrame, grants: DataFrame) -> DataFrame:

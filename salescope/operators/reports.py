@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from salescope.functions.calendar import month_start
 from salescope.functions.joins import bounded_broadcast
 from salescope.functions.numeric import exact_pct
-from salescope.functions.sqltext import pct_sql
+from salescope.functions.sqltext import clean_sql, pct_sql
+from salescope.functions.text import clean_text
 from salescope.operators.dimensions import (
     CLEAN_CITY_DIM_SQL, CLEAN_CUSTOMER_DIM_SQL, CLEAN_EMPLOYEE_DIM_SQL, CLEAN_STOCK_ITEM_DIM_SQL,
     clean_city_dim, clean_customer_dim, clean_employee_dim, clean_sales_targets, clean_stock_item_dim)
@@ -174,6 +175,33 @@ def buying_group_profit_stream(sale: DataFrame, customer_dim: DataFrame, metric:
     return j.groupBy("BuyingGroup", MONTH_COL).agg(money_sum("v").alias("Value"))
 
 
+def buying_group_revenue_as_sold(sale: DataFrame, customer: DataFrame) -> DataFrame:
+    """Yearly revenue per buying group as it stood when sold, beside what today's groups make of it.
+
+    A customer's versions are gathered into one sorted list, and the sales, summed per customer and
+    day, pick the last version that had begun, so no range join is needed.
+    """
+    versions = (customer.groupBy("customer_key", "valid_from").agg(F.max(clean_text("buying_group")).alias("group"))
+                .groupBy(F.col("customer_key").alias("__u"))
+                .agg(F.array_sort(F.collect_list(F.struct("valid_from", "group"))).alias("v")))
+    daily = dated(sale).groupBy("customer_key", "invoice_date_key").agg(F.sum("total_excluding_tax").alias("r"))
+    j = daily.join(bounded_broadcast(versions, customer), F.col("customer_key") == F.col("__u"), "left")
+    begun = F.filter("v", lambda x: x["valid_from"] <= F.col("invoice_date_key").cast("timestamp"))
+    then = F.coalesce(F.get(begun, F.size(begun) - 1), F.get("v", F.lit(0)))["group"]
+    moves = j.select(F.year("invoice_date_key").alias("Year"), "r", then.alias("t"),
+                     F.get("v", F.size("v") - 1)["group"].alias("n")).groupBy("Year", "t", "n").agg(F.sum("r").alias("r"))
+    moved = F.when(~F.col("t").eqNullSafe(F.col("n")), F.col("r"))
+    names = {"sold": "RevenueAsSold", "now": "RevenueRestated", "came": "MovedIn", "left": "MovedOut"}
+
+    def side(group: str, **amounts: Column) -> Column:
+        return F.struct(F.col(group).alias("BuyingGroup"), *[
+            amounts.get(c, F.lit(None)).cast("decimal(38,2)").alias(c) for c in names])
+
+    both = moves.select("Year", F.explode(F.array(
+        side("t", sold=F.col("r"), left=moved), side("n", now=F.col("r"), came=moved))).alias("m")).select("Year", "m.*")
+    return both.groupBy("BuyingGroup", "Year").agg(*[F.coalesce(money_sum(c), _zero()).alias(n) for c, n in names.items()])
+
+
 def volume_vs_revenue(sale: DataFrame) -> DataFrame:
     """Units sold (returns negative) against revenue per product key."""
     return sale.groupBy(F.col("stock_item_key").alias("StockItemKey")).agg(
@@ -236,10 +264,13 @@ def top_customers(sale: DataFrame, customer_dim: DataFrame, n: int = 20) -> Data
     return j.select(pos.alias("Position"), "CustomerKey", "Customer", "Revenue")
 
 
-def city_detail_drillthrough(sale: DataFrame, city_dim: DataFrame, territory: str = "Lakeside",
+def city_detail_drillthrough(sale: DataFrame, city_dim: DataFrame, territory: str | None = "Lakeside",
                              city_raw: DataFrame | None = None) -> DataFrame:
-    """Revenue, profit and quantity per city of one territory (matched ignoring case and edge spaces)."""
-    cities = (city_dim.where(F.lower(F.col("Territory")) == F.lit(territory.strip().lower()))
+    """Revenue, profit and quantity per city of one territory (matched ignoring case and edge spaces), or of all."""
+    chosen = F.col("Territory").isNotNull()
+    if territory is not None:
+        chosen = F.lower(F.col("Territory")) == F.lit(territory.strip().lower())
+    cities = (city_dim.where(chosen)
               .select(F.col("CityKey").alias("__ck"), "State", "City"))
     keys = bounded_broadcast(cities.select("__ck"), city_raw)
     per = (sale.join(keys, sale["city_key"] == keys["__ck"], "left_semi")
@@ -339,6 +370,10 @@ def run_shipping_days_by_territory(spark: SparkSession, data_dir: str) -> DataFr
     return shipping_days_by_territory(_sale(spark, data_dir), *_city(spark, data_dir))
 
 
+def run_buying_group_revenue_as_sold(spark: SparkSession, data_dir: str) -> DataFrame:
+    return buying_group_revenue_as_sold(_sale(spark, data_dir), read_input(spark, data_dir, "retail_customer"))
+
+
 def run_delivery_delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_delay_distribution(_sale(spark, data_dir), *_city(spark, data_dir))
 
@@ -355,7 +390,7 @@ def run_top_customers(spark: SparkSession, data_dir: str, n: int = 20) -> DataFr
     return top_customers(_sale(spark, data_dir), clean_customer_dim(read_input(spark, data_dir, "retail_customer")), n)
 
 
-def run_city_detail_drillthrough(spark: SparkSession, data_dir: str, territory: str = "Lakeside") -> DataFrame:
+def run_city_detail_drillthrough(spark: SparkSession, data_dir: str, territory: str | None = "Lakeside") -> DataFrame:
     dim, raw = _city(spark, data_dir)
     return city_detail_drillthrough(_sale(spark, data_dir), dim, territory, raw)
 
@@ -530,6 +565,22 @@ SELECT c.Territory, CAST(count(s.delivery_date_key - s.invoice_date_key) AS BIGI
 FROM sale s LEFT JOIN {_CITY} c ON s.city_key = c.CityKey GROUP BY 1
 """
 
+BUYING_GROUP_REVENUE_AS_SOLD_SQL = f"""
+WITH v AS (SELECT DISTINCT customer_key AS k, valid_from, {clean_sql('buying_group')} AS g FROM retail_customer),
+ s AS (SELECT row_number() OVER () AS i, customer_key AS k, invoice_date_key AS d, total_excluding_tax AS r
+       FROM sale WHERE invoice_date_key IS NOT NULL),
+ t AS (SELECT s.i, s.r, CAST(year(s.d) AS INTEGER) AS Year,
+              first(v.g ORDER BY v.valid_from <= CAST(s.d AS TIMESTAMPTZ) DESC,
+                    CASE WHEN v.valid_from <= CAST(s.d AS TIMESTAMPTZ) THEN -epoch_us(v.valid_from) ELSE epoch_us(v.valid_from) END) AS t,
+              first(v.g ORDER BY v.valid_from DESC) AS n
+       FROM s LEFT JOIN v ON v.k = s.k GROUP BY ALL),
+ m AS (SELECT t AS BuyingGroup, Year, r AS sold, 0 AS restated, 0 AS came, CASE WHEN t IS DISTINCT FROM n THEN r ELSE 0 END AS gone FROM t
+       UNION ALL SELECT n, Year, 0, r, CASE WHEN t IS DISTINCT FROM n THEN r ELSE 0 END, 0 FROM t)
+SELECT BuyingGroup, Year, CAST(sum(sold) AS DECIMAL(38,2)) AS RevenueAsSold, CAST(sum(restated) AS DECIMAL(38,2)) AS RevenueRestated,
+       CAST(sum(came) AS DECIMAL(38,2)) AS MovedIn, CAST(sum(gone) AS DECIMAL(38,2)) AS MovedOut
+FROM m GROUP BY 1, 2
+"""
+
 DELIVERY_DELAY_DISTRIBUTION_SQL = f"""
 WITH d AS (SELECT c.Territory, CAST(s.delivery_date_key - s.invoice_date_key AS INTEGER) AS ShippingDays, count(*) AS n
            FROM sale s LEFT JOIN {_CITY} c ON s.city_key = c.CityKey

@@ -15,6 +15,9 @@ from salescope.operators.measures import CLEAN_TARGETS_SQL, attainment_status, d
 from salescope.schema import MONTH_COL
 from salescope.sources.inputs import read_input
 
+OUTLOOK_SCHEMA = ("SalespersonKey long, Year int, Actual decimal(38,2), Projected double, Expected double, "
+                  "Target decimal(38,2), Status string")
+
 
 def salesperson_scorecard(sale: DataFrame, targets: DataFrame) -> DataFrame:
     """One row per salesperson and month with a sale or a target.
@@ -73,6 +76,55 @@ def caller_monthly_report(sale: DataFrame, employee_dim: DataFrame, targets: Dat
         F.lag("Revenue", 12).over(own).alias("PriorYear")).where(F.year(MONTH_COL) == year)
 
 
+def year_end_target_outlook(sale: DataFrame, targets: DataFrame) -> DataFrame:
+    """Where each salesperson's year is heading: complete months so far, plus their trend for the rest.
+
+    The trend is the least-squares line over all complete months since the first sale of anyone.
+    Months without sales count as zero, so three sums per salesperson give the line.
+    """
+    sold = dated(sale).where(F.col("salesperson_key").isNotNull())
+    span = sold.agg(F.min(MONTH_COL).alias("first"), F.max("invoice_date_key").alias("last")).first()
+    year = span["last"].year if span["last"] else None
+    if year is None:
+        return sale.sparkSession.createDataFrame([], OUTLOOK_SCHEMA)
+
+    def place(date: dt.date) -> int:
+        return (date.year - span["first"].year) * 12 + date.month - span["first"].month
+
+    last_is_whole = (span["last"] + dt.timedelta(days=1)).day == 1
+    complete = place(span["last"]) + last_is_whole
+    january = place(dt.date(year, 1, 1))
+    ahead = range(max(january, complete), january + 12)
+
+    t = (F.year(MONTH_COL) - span["first"].year) * 12 + F.month(MONTH_COL) - span["first"].month
+    whole, value = t < complete, F.col("total_excluding_tax")
+    sums = sold.groupBy(F.col("salesperson_key").alias("SalespersonKey")).agg(
+        money_sum(F.when(whole & (t >= january), value)).alias("Actual"), F.sum(F.when(whole, value)).alias("y"),
+        F.sum(F.when(whole, value * t)).alias("ty"))
+    goals = targets.where(F.year(MONTH_COL) == year).groupBy("SalespersonKey").agg(money_sum("TargetRevenue").alias("Target"))
+    mean_t = (complete - 1) / 2
+    spread = sum((i - mean_t) ** 2 for i in range(complete))
+    y, ty = (F.coalesce(F.col(c), F.lit(0)).cast("double") for c in ("y", "ty"))
+    if not ahead:
+        projected = F.lit(0.0)
+    elif complete < 2:
+        projected = F.lit(None).cast("double")
+    else:
+        slope = (ty - y * mean_t) / spread
+        projected = len(ahead) * y / complete + slope * (sum(ahead) - len(ahead) * mean_t)
+    actual = F.coalesce("Actual", F.lit(0).cast("decimal(38,2)"))
+    expected = actual.cast("double") + projected
+    return sums.join(goals, "SalespersonKey", "full_outer").select(
+        "SalespersonKey", F.lit(year).alias("Year"), actual.alias("Actual"), projected.alias("Projected"),
+        expected.alias("Expected"), "Target",
+        F.when(expected.isNotNull(), attainment_status(expected, F.col("Target"))).alias("Status"))
+
+
+def run_year_end_target_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    return year_end_target_outlook(read_input(spark, data_dir, "sale"),
+                                   clean_sales_targets(read_input(spark, data_dir, "sales_target")))
+
+
 def run_caller_monthly_report(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
     return caller_monthly_report(read_input(spark, data_dir, "sale"), clean_employee_dim(read_input(spark, data_dir, "employee")),
                                  clean_sales_targets(read_input(spark, data_dir, "sales_target")), year)
@@ -123,3 +175,27 @@ SELECT Email, MonthStart, CAST(Revenue AS DECIMAL(38,2)) AS Revenue, CAST(Target
        CAST(PriorYear AS DECIMAL(38,2)) AS PriorYear
 FROM w WHERE year(MonthStart) = 2023
 """
+
+YEAR_END_TARGET_OUTLOOK_SQL = f"""
+WITH s AS (SELECT salesperson_key AS k, invoice_date_key AS d, total_excluding_tax AS v FROM sale
+           WHERE salesperson_key IS NOT NULL AND invoice_date_key IS NOT NULL),
+ b AS (SELECT date_trunc('month', min(d)) AS lo, date_trunc('month', max(d)) AS hi, max(d) AS last, year(max(d)) AS y FROM s),
+ t AS (SELECT SalespersonKey AS k, sum(TargetRevenue) AS Target FROM ({CLEAN_TARGETS_SQL}), b
+       WHERE year(MonthStart) = b.y GROUP BY 1),
+ p AS (SELECT k FROM s UNION SELECT k FROM t),
+ m AS (SELECT unnest(generate_series(lo, make_timestamp(y, 12, 1, 0, 0, 0), INTERVAL 1 MONTH)) AS m, lo, hi, last, y FROM b),
+ g AS (SELECT p.k, m.m, datediff('month', m.lo, m.m) AS t, m.m < m.hi OR (m.m = m.hi AND m.last = last_day(m.last)) AS whole,
+              year(m.m) = m.y AS this_year,
+              COALESCE((SELECT sum(v) FROM s WHERE s.k = p.k AND date_trunc('month', s.d) = m.m), 0) AS v FROM p, m),
+ f AS (SELECT k, regr_slope(v, t) AS b, regr_intercept(v, t) AS a, count(*) AS n FROM g WHERE whole GROUP BY 1),
+ r AS (SELECT g.k, sum(CASE WHEN whole AND this_year THEN v ELSE 0 END) AS Actual,
+              CASE WHEN bool_and(whole OR NOT this_year) THEN 0 WHEN any_value(f.n) >= 2
+                   THEN sum(CASE WHEN this_year AND NOT whole THEN f.a + f.b * g.t ELSE 0 END) END AS Projected
+       FROM g LEFT JOIN f ON f.k = g.k GROUP BY 1)
+SELECT r.k AS SalespersonKey, CAST((SELECT y FROM b) AS INTEGER) AS Year, CAST(Actual AS DECIMAL(38,2)) AS Actual,
+       CAST(Projected AS DOUBLE) AS Projected, CAST(Actual AS DOUBLE) + Projected AS Expected,
+       CAST(Target AS DECIMAL(38,2)) AS Target,
+       CASE WHEN Target IS NULL OR Projected IS NULL THEN NULL
+            WHEN CAST(Actual AS DOUBLE) + Projected >= Target THEN 'green' ELSE 'red' END AS Status
+FROM r LEFT JOIN t ON t.k = r.k
+"""

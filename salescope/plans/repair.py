@@ -2,6 +2,8 @@
 
 * :func:`repair_history` moves the rows that fail the quality gate into a
   quarantine table, which lies in PROD's store and changes together with it.
+* :func:`return_quarantined` brings quarantined rows back once other sales
+  reveal their missing keys.
 * :func:`resync_months` replaces months whose rows differ from SOURCE, which
   brings in late rows and corrections that the monthly load never looks at.
 """
@@ -98,6 +100,47 @@ def repair_history(spark: SparkSession, prod: str) -> int:
     return quarantined.rows
 
 
+def _known(source: DataFrame, candidates: DataFrame, by: str, keys: list[str]) -> DataFrame:
+    """For each value of ``by`` among the candidates, the one value that SOURCE has in each key column, else null."""
+    wanted = candidates.select(by).where(F.col(by).isNotNull()).distinct()
+    one = [F.when(F.min(k) == F.max(k), F.min(k)).alias(f"__{k}") for k in keys]
+    return source.select(by, *keys).join(bounded_broadcast(wanted), by, "left_semi").groupBy(by).agg(*one)
+
+
+def return_quarantined(spark: SparkSession, source: DataFrame, prod: str) -> DataFrame:
+    """Return quarantined rows to PROD when other sales reveal all their missing keys.
+
+    The lines of an invoice share a customer, a salesperson and a city, and a description names one
+    product; a key is filled when SOURCE agrees on a single value. Rows set aside for a repeated sale
+    key stay, and so do rows with a key left unknown. Both tables change together, after the new PROD
+    has passed its gate. One row per candidate: whether it returned, what was filled, and its keys.
+    """
+    ensure_checkpoint_dir(spark)
+    held = read_quarantine(spark, prod)
+    is_candidate = ~F.array_contains("Reasons", "sale_key_unique")
+    candidates = held.where(is_candidate)
+    by_invoice = _known(source, candidates, "invoice_id", ["customer_key", "salesperson_key", "city_key"])
+    by_text = _known(source, candidates, "description", ["stock_item_key"])
+    found = candidates.join(by_invoice, "invoice_id", "left").join(by_text, "description", "left")
+    keys = {k: F.coalesce(F.col(k), F.col(f"__{k}")) for k in GATE_KEYS}
+    complete = F.least(*[v.isNotNull() for v in keys.values()])
+    missing = F.array_compact(F.array(*[F.when(F.col(k).isNull(), F.lit(k)) for k in GATE_KEYS]))
+    judged = found.select(
+        *[F.when(complete, keys[c]).otherwise(F.col(c)).alias(c) if c in keys else F.col(f"`{c}`") for c in held.columns],
+        complete.alias("Returned"), F.when(complete, missing).otherwise(F.array().cast("array<string>")).alias("Filled")
+    ).checkpoint()
+    back = judged.where("Returned").drop("Returned", "Filled", "Reasons")
+    returned = store.stage(as_tier_rows(back), prod, by=MONTH_COL, mode="add")
+    if returned.rows:
+        stays = held.where(~is_candidate).unionByName(judged.where("NOT Returned").select(*held.columns))
+        left = store.stage(stays, prod, QUARANTINE, mode="replace_all")
+        detail = health_detail(store.read(spark, prod, at=store.planned(spark, returned, left)), "PROD").first().asDict()
+        if gate_failures(detail):
+            raise QualityGateError("PROD", gate_failures(detail))
+        store.publish(spark, returned, left, notes=health_note(detail))
+    return judged.select("sale_key", "Returned", "Filled", *GATE_KEYS)
+
+
 def _month_prints(rows: DataFrame, columns: list[str], side: str) -> DataFrame:
     """Per month the number of rows, their revenue, and two sums of row hashes, whatever the order.
 

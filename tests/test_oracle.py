@@ -62,6 +62,8 @@ CASES = {
     "principal_visibility": (access.run_principal_visibility, access.PRINCIPAL_VISIBILITY_SQL),
     "territory_manager_scorecard": (access.run_territory_manager_scorecard, access.TERRITORY_MANAGER_SCORECARD_SQL),
     "salesperson_scorecard": (scorecards.run_salesperson_scorecard, scorecards.SALESPERSON_SCORECARD_SQL),
+    "buying_group_revenue_as_sold": (reports.run_buying_group_revenue_as_sold, reports.BUYING_GROUP_REVENUE_AS_SOLD_SQL),
+    "year_end_target_outlook": (scorecards.run_year_end_target_outlook, scorecards.YEAR_END_TARGET_OUTLOOK_SQL),
     "caller_monthly_report": (scorecards.run_caller_monthly_report, scorecards.CALLER_MONTHLY_REPORT_SQL),
     "report_slicer_cube": (cube.run_report_slicer_cube, cube.REPORT_SLICER_CUBE_SQL),
     "products_bought_together": (baskets.run_products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),

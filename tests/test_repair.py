@@ -106,3 +106,22 @@ def test_months_differ_by_repeats_and_by_the_place_of_nulls(spark, scratch):
     assert repair.resync_months(spark, doubled.union(mini(spark, [5])), scratch).first().Status == "GATE_FAILED"
     assert repair.resync_months(spark, source, scratch).first().Status == "RELOADED"
     assert repair.resync_months(spark, source, scratch).first().Status == "CURRENT"
+
+
+def test_quarantined_rows_return_once_their_keys_are_known(spark, scratch):
+    base = {"invoice_date_key": "2020-01-01", "description": "mug"}
+    rows = [{"sale_key": 1, "invoice_id": 1, "customer_key": 5, "stock_item_key": 3, **base},
+            {"sale_key": 2, "invoice_id": 1, "customer_key": None, "stock_item_key": None, **base},
+            {"sale_key": 3, "invoice_id": 2, "customer_key": None, "stock_item_key": 3, **base},
+            {"sale_key": 4, "invoice_id": 1, "customer_key": 5, "stock_item_key": None, **base, "description": None},
+            {"sale_key": 5, "invoice_id": 1, "customer_key": None, "stock_item_key": 3, **base},
+            {"sale_key": 5, "invoice_id": 1, "customer_key": 5, "stock_item_key": 3, **base}]
+    source = sale_rows(spark, rows)
+    store.write(as_tier_rows(source), scratch, MONTH_COL)
+    assert repair.repair_history(spark, scratch) == 5
+    got = {r.sale_key: tuple(r)[1:5] for r in repair.return_quarantined(spark, source, scratch).collect()}
+    assert got == {2: (True, ["customer_key", "stock_item_key"], 5, 3), 3: (False, [], None, 3), 4: (False, [], 5, None)}
+    assert sorted(r.sale_key for r in L.read_tier(spark, scratch).collect()) == [1, 2]
+    assert sorted(r.sale_key for r in repair.read_quarantine(spark, scratch).collect()) == [3, 4, 5, 5]
+    again = repair.return_quarantined(spark, source, scratch).collect()
+    assert {r.sale_key for r in again} == {3, 4} and not any(r.Returned for r in again)
