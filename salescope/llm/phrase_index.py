@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salescope.llm.batches import PUNCTUATION, Words, separator_table, slices, text_bytes
-from salescope.llm.tables import written
+from salescope.llm.tables import in_small_batches, written
 from salescope.sources.inputs import read_input
 
 WINDOW_WORDS = 10
@@ -35,7 +35,7 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     lists one after another (``places``). Places count words; one place stays free after every
     document, so that no run of words crosses into the next.
     """
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    docs = in_small_batches(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
     schema = T.StructType([T.StructField("ids", T.ArrayType(docs.schema["id"].dataType)), *T.StructType.fromDDL(
         "sizes array<long>, terms binary, ends binary, places binary")])
 

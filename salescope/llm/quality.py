@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from salescope.llm.batches import WHITE_SPACE, Words, separator_table, slices, text_bytes
 from salescope.llm.labelled import fold, sample_ids
+from salescope.llm.tables import in_small_batches
 from salescope.sources.inputs import read_input
 
 TRUSTED_DOCS = 6_000
@@ -168,7 +169,7 @@ def keep_good(docs: DataFrame, model: QualityModel, text_col: str = "text") -> D
             scores = model.score(text_features(text_bytes(batch[text_col])).astype(np.float64))
             yield batch.filter(pa.array(scores >= THRESHOLD))
 
-    return docs.mapInArrow(kept, docs.schema)
+    return in_small_batches(docs).mapInArrow(kept, docs.schema)
 
 
 def fitted_model(spark: SparkSession, data_dir: str) -> QualityModel:

@@ -10,6 +10,7 @@ from salescope.session import work_dir
 
 #: Rows of ids and hashes that are sent whole to every task, some 30 MB.
 SMALL_ROWS = 250_000
+BATCH_ROWS, TEXT_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 1_000
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
@@ -23,6 +24,18 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """Send whole texts to Python a thousand rows at a time, unless the session asks for fewer.
+
+    Spark holds a batch several times over outside its heap, and its default of 10,000 rows is meant
+    for rows of numbers. The setting stays in the session, since Spark reads it when the plan runs.
+    """
+    conf = docs.sparkSession.conf
+    if not 0 < int(conf.get(BATCH_ROWS)) <= TEXT_ROWS:
+        conf.set(BATCH_ROWS, str(TEXT_ROWS))
+    return docs
+
+
 def small_or_hashed(keys: DataFrame) -> DataFrame:
     """Mark the key side of a join with texts: sent to every task if a count proves it small.
 
