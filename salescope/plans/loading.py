@@ -19,6 +19,7 @@ load cycles on the same tables are not supported.
 from __future__ import annotations
 
 import datetime as dt
+import warnings
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -266,6 +267,14 @@ def recover_and_complete(spark: SparkSession, dev: str, prod: str) -> DataFrame:
     A stopped promotion has published all its months or none. What it wrote
     unpublished stays unread (:func:`salescope.sources.store.stopped_writes`
     lists it), and the promotion starts over. Rerunning changes nothing.
+
+    Where older rows of PROD fail its gate, the promoted months stay, as in any
+    promotion; the recovery is complete then and warns of the failed checks.
     """
-    promote(spark, dev, prod)
+    try:
+        promote(spark, dev, prod)
+    except QualityGateError as err:
+        if err.tier != "PROD":
+            raise
+        warnings.warn(f"promotion completed, but {err}", stacklevel=2)
     return read_tier(spark, prod).drop(MONTH_COL)

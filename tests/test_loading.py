@@ -150,6 +150,14 @@ def test_interrupted_promotion_is_completed_once(spark, scratch):
     assert again == after
 
 
+def test_recovery_completes_on_a_dirty_history_and_warns(spark, scratch):
+    dev = tier(spark, scratch, "dev", mini(spark, [1]))
+    prod = tier(spark, scratch, "prod", mini(spark, [6], k6={"city_key": None}))
+    with pytest.warns(UserWarning, match="city_key"):
+        rows = L.recover_and_complete(spark, dev, prod)
+    assert sorted(r.sale_key for r in rows.collect()) == [1, 6]
+
+
 def test_undeclared_columns_reach_prod(spark, scratch):
     source = mini(spark).withColumn("campaign", F.concat(F.lit("c"), "sale_key"))
     dev, prod = tier(spark, scratch, "dev"), tier(spark, scratch, "prod", mini(spark, [6]))
