@@ -5,8 +5,8 @@ copy of the facts per set of slicers, both are corrected from what is known per
 
 * sale keys hardly repeat, so each counts where it occurs, and what the repeated ones count
   too often in a set is taken off;
-* a customer has one buying group and few combinations of year, territory and salesperson, so
-  the distinct ones are picked inside the customer's own list.
+* a customer's sales are first reduced to their combinations of year, territory and salesperson,
+  and only these are repeated. The buying group is the customer's own, so counts add up over it.
 """
 
 from __future__ import annotations
@@ -71,9 +71,8 @@ def report_slicer_cube(sale: DataFrame, city_dim: DataFrame, customer_dim: DataF
         (F.when(F.col("sale_key").isNull(), 0).otherwise(1) - F.count("*")).alias("Transactions"))
 
     own = [k for k in SLICERS if k != "BuyingGroup"]
-    combinations = F.flatten(F.transform(F.collect_set(F.struct(*own)), lambda c: _sets({k: c[k] for k in own})))
-    buyers = (bought.where("customer_key IS NOT NULL").groupBy("customer_key", "BuyingGroup")
-              .agg(F.array_distinct(combinations).alias("c")).select("BuyingGroup", F.explode("c").alias("c"))
+    buyers = (bought.where("customer_key IS NOT NULL")
+              .select("customer_key", "BuyingGroup", F.explode(_sets({k: F.col(k) for k in own})).alias("c")).distinct()
               .groupBy("BuyingGroup", "c").agg(F.count("*").alias("Customers")))
     # The three-slicer sets above leave room for the buying group's bit, the second from the right.
     left = F.shiftleft(F.shiftright("c.Left", 1), 2) + F.col("c.Left").bitwiseAND(F.lit(1))
