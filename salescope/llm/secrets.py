@@ -30,7 +30,9 @@ LETTER_RUN, LETTER_BITS = re.compile(r"[a-z]{20,}|[A-Z]{20,}"), 3.4
 ANY_BITS = 3.8
 #: Strings that look random but are public: UUIDs, placeholders and numbers.
 UUID = r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
-ALLOWED = re.compile(rf"{UUID}|.*(example|sample|placeholder|changeme|xxxx).*|[0-9-]+", re.I | re.A)
+ALLOWED = re.compile(rf"{UUID}|[0-9-]+", re.I | re.A)
+#: Words that mark a made-up value: the run of letters and digits around them is let off, not its neighbours.
+PLACEHOLDER = re.compile(r"[A-Z0-9]*(?:example|sample|placeholder|changeme|xxxx)[A-Z0-9]*", re.I | re.A)
 #: UUIDs and numbers between signs, inside a longer string.
 PUBLIC_PART = re.compile(rf"(?<![^\W_])(?:{UUID}|[0-9][0-9-]{{11,}})(?![^\W_])", re.I | re.A)
 #: Paths, and words joined by signs. Keys can have these forms too, so only stretches that read like words are let off.
@@ -105,14 +107,20 @@ def secret_spans(text: str) -> list[tuple[int, int, int]]:
     spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 12]
     spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    known = list(spans)
+    known, at = sorted((a, b) for a, _, b in spans), 0
+    known_to = list(accumulate((b for _, b in known), max))
     for match in CANDIDATE.finditer(text):
         found = match.group()
         if ALLOWED.fullmatch(found):
             continue
+        public = [m.span() for m in PLACEHOLDER.finditer(found)]
         for start, end in random_parts(found):
+            if any(a <= start and end <= b for a, b in public):
+                continue
             start, end = start + match.start(), end + match.start()
-            if not any(a < end and start < b for a, _, b in known):
+            while at < len(known) and known_to[at] <= start:
+                at += 1
+            if at == len(known) or known[at][0] >= end:
                 spans.append((start, 3, end))
     return sorted(spans)
 

@@ -80,6 +80,27 @@ def test_keys_beside_names_are_held_to_the_bits_of_their_own_characters():
         assert all(kind != 3 for _, kind, _ in secrets.secret_spans(public))
 
 
+def test_placeholders_let_off_their_own_part_only():
+    # All keys below are made up for this test.
+    key = "qX7vR2mK9pL4wZ8tB3nH6"
+    for text in [f"example_api={key}", f"/samples/v1/{key}", f"{key}-placeholder"]:
+        assert any(kind == 3 and text[start:end].find(key) >= 0 for start, kind, end in secrets.secret_spans(text))
+    assert secrets.secret_spans("qX7vR2mKexample9pL4wZ8tB3nH6") == secrets.secret_spans("x" * 40) == []
+
+
+def test_entropy_spans_keep_clear_of_known_ones():
+    # All keys below are made up for this test.
+    random = np.random.default_rng(3)
+    words = ["".join(random.choice(list("0123456789abcdefXYZ/+"), 24)) + "0123456789abcdef" * int(random.integers(2))
+             for _ in range(300)]
+    text = "token=" + " ".join(words)
+    spans = secrets.secret_spans(text)
+    known = [(a, b) for a, kind, b in spans if kind < 3]
+    free = [(m.start() + a, m.start() + b) for m in secrets.CANDIDATE.finditer(text) for a, b in secrets.random_parts(m.group())]
+    expected = [(a, b) for a, b in free if not any(c < b and a < d for c, d in known)]
+    assert [(a, b) for a, kind, b in spans if kind == 3] == expected and known and expected
+
+
 def test_vector_links_match_brute_force(spark):
     random = np.random.default_rng(1)
     centres = random.normal(size=(12, 16))
