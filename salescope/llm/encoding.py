@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -12,6 +14,9 @@ import pyarrow.compute as pc
 
 REMEMBERED_PIECES = 600_000
 MARKS = frozenset(".,;:!?")
+#: Long texts are encoded in parts of about this many characters, so that one text's size does not set the memory used.
+PART_CHARS = 1 << 18
+LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
 def _to_bytes(ids: list[int]) -> bytes:
@@ -29,6 +34,15 @@ def _parts(piece: str) -> list[tuple[str, str]]:
             for line in lines]
 
 
+def _text_parts(text: str) -> Iterator[str]:
+    """A text cut at single spaces, which are left out."""
+    start = 0
+    while len(text) - start > PART_CHARS and (cut := LONE_SPACE.search(text, start + PART_CHARS)):
+        yield text[start:cut.start()]
+        start = cut.end()
+    yield text[start:]
+
+
 class PieceEncoder:
     """Encodes texts with a tokenizers file, remembering the ids of pieces between single spaces.
 
@@ -37,14 +51,18 @@ class PieceEncoder:
     later piece with its space in front. Texts in which a space touches other white space or
     an end are encoded whole. Marks after a word and single line ends are tokens of their own, so
     ``word`` also gives the ids of ``word.``.
+
+    A special token written out in a text gets its own id, as in a plain call of the tokenizer;
+    ``escape`` encodes it as ordinary characters. ``remembered`` bounds the pieces held in memory.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED_PIECES, escape: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = escape
+        self._remembered = remembered
         self._ids: dict[str, bytes] = {}
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
 
@@ -85,7 +103,7 @@ class PieceEncoder:
     def _piece_ids(self, pieces: list[str]) -> list[bytes | None]:
         """Ids of each piece with a space in front; None for pieces that are empty or touch white space."""
         known = self._ids
-        if len(known) > REMEMBERED_PIECES:
+        if len(known) > self._remembered:
             known.clear()
         out = list(map(known.get, pieces))
         missing = [i for i, ids in enumerate(out) if ids is None]
@@ -101,8 +119,25 @@ class PieceEncoder:
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
-        texts = pc.fill_null(texts, "")
-        split = pc.split_pattern(texts, " ")
+        parts, owners = [], []
+        for i, text in enumerate(pc.fill_null(texts, "").to_pylist()):
+            for part in _text_parts(text):
+                parts.append(part)
+                owners.append(i)
+        out: list[list[bytes]] = [[] for _ in range(len(texts))]
+        start = size = 0
+        for end, part in enumerate(parts, 1):
+            size += len(part)
+            if size > PART_CHARS or end == len(parts):
+                later = [i > 0 and owners[i] == owners[i - 1] for i in range(start, end)]
+                for owner, ids in zip(owners[start:end], self._encode_parts(parts[start:end], later)):
+                    out[owner].append(ids)
+                start, size = end, 0
+        return [b"".join(ids) for ids in out]
+
+    def _encode_parts(self, texts: list[str], later: list[bool]) -> list[bytes]:
+        """Ids of each text; those marked ``later`` have a single space in front that is not given."""
+        split = pc.split_pattern(pa.array(texts, pa.string()), " ")
         starts = split.offsets.to_numpy()
         starts = starts - starts[0]
         coded = split.flatten().dictionary_encode()
@@ -112,7 +147,7 @@ class PieceEncoder:
         whole = np.logical_or.reduceat(bare[codes], starts[:-1]) & (np.diff(starts) > 1)
 
         # A text's first piece has no space in front, so that it gets a code of its own.
-        firsts = [pieces[code] for code in codes[starts[:-1]]]
+        firsts = [" " * after + pieces[code] for after, code in zip(later, codes[starts[:-1]])]
         codes[starts[:-1]] = len(pieces) + np.arange(len(firsts))
         ids = [i or b"" for i in known] + self.encode_whole(firsts)
         sizes = np.array([len(i) for i in ids]) // 4
@@ -124,11 +159,11 @@ class PieceEncoder:
         bounds = np.append(0, ends)[starts] * 4
         out = [found[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
         for i in np.flatnonzero(whole):
-            out[i] = self.encode_whole([texts[int(i)].as_py()])[0]
+            out[i] = self.encode_whole([" " * later[i] + texts[i]])[0]
         return out
 
 
 @lru_cache(maxsize=2)
-def piece_encoder(path: str) -> PieceEncoder:
+def piece_encoder(path: str, remembered: int = REMEMBERED_PIECES, escape: bool = False) -> PieceEncoder:
     """The encoder of this Python worker for a tokenizer file."""
-    return PieceEncoder(path)
+    return PieceEncoder(path, remembered, escape)

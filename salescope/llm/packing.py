@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salescope.llm.batches import slices
-from salescope.llm.encoding import piece_encoder
+from salescope.llm.encoding import REMEMBERED_PIECES, piece_encoder
 from salescope.sources.inputs import read_input
 
 SEQUENCE_TOKENS = 1024
@@ -82,7 +82,7 @@ class LevelPacker:
 
 
 def pack(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID,
-         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+         id_col: str = "doc_id", text_col: str = "text", remembered: int = REMEMBERED_PIECES) -> DataFrame:
     """Encode documents, end each with ``end_id`` and pack them into sequences of ``capacity`` tokens.
 
     Each partition packs its own documents online, without a shuffle, and leaves at most one
@@ -90,7 +90,8 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, end_i
     before the piece), ``ids`` (little-endian unsigned 32-bit), ``doc_tokens``, ``sequence_id``
     and ``offset`` in the sequence.
 
-    A null or empty text is its end id alone. Repeated rows are packed once each.
+    A null or empty text is its end id alone. Repeated rows are packed once each. Fewer
+    ``remembered`` words save memory in Python workers and cost time.
     """
     schema = T.StructType([
         T.StructField("doc_id", docs.schema[id_col].dataType), T.StructField("start", T.LongType()),
@@ -99,7 +100,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, end_i
     end = np.array([end_id], "<u4").tobytes()
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = piece_encoder(tokenizer), LevelPacker(capacity)
+        encoder, packer = piece_encoder(tokenizer, remembered), LevelPacker(capacity)
         held: dict[int, list] = {}  # document: its id, ids and tokens not yet written
         rows: list[tuple] = []
         number = documents = first = 0
@@ -144,10 +145,10 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, end_i
     return named.mapInArrow(packed, schema)
 
 
-def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None, remembered: int = REMEMBERED_PIECES) -> DataFrame:
     """Pieces of the standard sequences, each with the checksum of its ids in place of them."""
     tokenizer_dir = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    pieces = pack(docs, os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
+    pieces = pack(docs, os.path.join(tokenizer_dir, "byte_bpe_50k.json"), remembered=remembered)
     return pieces.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
                          F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 

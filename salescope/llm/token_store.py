@@ -18,6 +18,8 @@ from salescope.sources.inputs import read_input
 
 END_ID = 1
 SEGMENT_TOKENS = 1 << 20
+#: Some 250 MB in a Python worker, which holds little else here.
+REMEMBERED_PIECES = 1_500_000
 RANK_BITS = 512
 
 LEVEL = pa.struct([("chunks", pa.binary()), ("more", pa.binary()), ("ranks", pa.binary())])
@@ -84,7 +86,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
     end = np.array([end_id], "<u4").tobytes()
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = piece_encoder(tokenizer)
+        encoder = piece_encoder(tokenizer, REMEMBERED_PIECES)
         doc_ids, encoded, tokens, first, number = [], [], 0, 0, 0
         part = id_arrow = None
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from salescope.llm import packing, token_store
+from salescope.llm import encoding, packing, token_store
 from salescope.llm.encoding import PieceEncoder
 from salescope.session import work_dir
 
@@ -18,7 +18,6 @@ ODD = ["", " ", "  a  b ", " a", "a ", "a \n b\nc.", "a\nb. c.\n\nd e\n.f g\n. h
 
 def plain_ids(name, texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    tokenizer.encode_special_tokens = True
     return [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
@@ -32,6 +31,16 @@ def test_pieces_give_the_ids_of_whole_texts(name):
         assert got == plain_ids(name, texts)
 
 
+def test_long_texts_and_escaped_special_tokens(monkeypatch):
+    monkeypatch.setattr(encoding, "PART_CHARS", 30)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = ["some words. and  more\n" * 50, "x" * 200, "one two " * 90 + "<|endoftext|> a b", ""]
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in PieceEncoder(path, remembered=5).encode(pa.array(texts))]
+    assert got == plain_ids("byte_bpe_50k.json", texts)
+    escaped = np.frombuffer(PieceEncoder(path, escape=True).encode(pa.array(["a <|endoftext|> b"]))[0], "<u4")
+    assert len(escaped) > 3 and 0 not in escaped
+
+
 def test_levels_round_trip_and_give_single_ids():
     random.seed(4)
     ids = np.array([random.choice([3, 255, 256, 49_000, 2**20, 2**32 - 1]) for _ in range(3000)], np.uint32)
