@@ -8,6 +8,9 @@ from salescope.llm import exact_dedup, minhash, mixing, packing, quality
 from salescope.llm.tables import written
 from salescope.sources.inputs import read_input
 
+#: Words whose token ids a worker remembers: few, as it may still hold memory of the stages before.
+REMEMBERED_WORDS = 200_000
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
@@ -31,7 +34,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into sequences of 1,024 tokens, one row per piece."""
-    return packing.packed_pieces(docs)
+    return packing.packed_pieces(docs, remembered=REMEMBERED_WORDS)
 
 
 STAGES = [
