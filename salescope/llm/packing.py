@@ -17,7 +17,7 @@ from salescope.sources.inputs import read_input
 
 SEQUENCE_TOKENS = 1024
 END_ID = 0
-FLUSH_PIECES = 4096
+FLUSH_PIECES = 1024
 
 
 class LevelPacker:
