@@ -9,7 +9,7 @@ from salescope.llm.tables import written
 from salescope.sources.inputs import read_input
 
 #: Words whose token ids a worker remembers: few, as it may still hold memory of the stages before.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 50_000
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
