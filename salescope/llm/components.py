@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescope.llm.tables import written
+from salescope.llm.tables import written_keys
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,8 +16,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     smallest neighbour is an aggregate and the rest a join, so a node with many links is never
     gathered in one task.
     """
-    links = written(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                    .distinct(), "links")
+    links = written_keys(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                         .distinct(), "links")
     while True:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         nearest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         small = large.join(lowest, "a").select("n", F.explode(F.array(
             F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("l"))
         # The links are stars once no node had two smaller neighbours and none is both centre and leaf.
-        links = written(small.where("l.a != l.b").groupBy("l.a", "l.b").agg(F.max("n").alias("n")), "links")
+        links = written_keys(small.where("l.a != l.b").groupBy("l.a", "l.b").agg(F.max("n").alias("n")), "links")
         chained = links.select("a").join(links.select(F.col("b").alias("a")), "a", "left_semi")
         if links.where("n > 1").isEmpty() and chained.isEmpty():
             break

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from salescope.llm.batches import WHITE_SPACE, Words, mix, separator_table, slices, text_bytes
 from salescope.llm.components import connected_components
-from salescope.llm.tables import small_or_hashed, written
+from salescope.llm.tables import small_or_hashed, written, written_keys
 from salescope.sources.inputs import read_input
 
 SHINGLE_WORDS = 5
@@ -105,7 +105,7 @@ def _promising(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Pairs (a, b) whose full shingle sets are as similar as asked for."""
-    pairs = written(pairs, "near_pairs")
+    pairs = written_keys(pairs, "near_pairs")
     needed = written(pairs.select("a").union(pairs.select("b")).distinct().toDF("id"), "near_ids")
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +123,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     schema = T.StructType([docs.schema["id"], T.StructField("shingles", T.BinaryType())])
-    sets = written(docs.join(small_or_hashed(needed), "id", "left_semi").mapInArrow(shingled, schema), "near_sets")
+    sets = written_keys(docs.join(small_or_hashed(needed), "id", "left_semi").mapInArrow(shingled, schema), "near_sets")
     rows = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     return rows.select("a", "b", "set_a", "set_b").mapInArrow(compared, pairs.schema)
 
@@ -164,7 +164,7 @@ def _sharing_rare_shingles(docs: DataFrame, apart: DataFrame, size: int, percent
                     tokens, places, sizes)]], schema.names)
 
     schema = T.StructType([docs.schema["id"], *T.StructType.fromDDL("token long, place long, size long")])
-    rows = written(texts.mapInArrow(first_shingles, schema).join(apart, "id"), "near_shingles")
+    rows = written_keys(texts.mapInArrow(first_shingles, schema).join(small_or_hashed(apart), "id"), "near_shingles")
     groups = rows.groupBy("token", "component").count().groupBy("token").agg(
         F.max(F.struct("count", "component"))["component"].alias("main"), F.count("*").alias("n")).where("n > 1")
     outside = rows.join(groups, "token").where("component != main").select("token", *[
@@ -192,24 +192,24 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = P
     count as one document.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    every = written(_signatures(docs, size), "minhash")
+    every = written_keys(_signatures(docs, size), "minhash")
     usable = every.where("id IS NOT NULL AND n_shingles > 0")
     first = usable.groupBy("digest").agg(F.min(F.struct("id", "n_shingles", "bands", "sketch")).alias("doc"))
-    signed = written(first.select("digest", "doc.*"), "minhash_sets")
+    signed = written_keys(first.select("digest", "doc.*"), "minhash_sets")
 
     banded = signed.select("id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("id").alias("center"), F.count("*").alias("n")).where("n > 1")
-    members = written(banded.join(shared, "band").select("band", "id", "center"), "minhash_bands")
+    members = written_keys(banded.join(shared, "band").select("band", "id", "center"), "minhash_bands")
     stars = members.where("id != center").select(F.col("id").alias("a"), F.col("center").alias("b")).distinct()
-    links = written(_confirmed(_promising(stars, signed, percent), docs, size, percent), "near_links")
+    links = written_keys(_confirmed(_promising(stars, signed, percent), docs, size, percent), "near_links")
 
     groups = connected_components(links)
-    placed = written(members.join(groups, members["id"] == groups["node"], "left").select(
+    placed = written_keys(members.join(groups, members["id"] == groups["node"], "left").select(
         "band", "id", F.coalesce("component", "id").alias("component")), "minhash_placed")
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     apart = written(placed.join(mixed.where("low != high"), "band").select("id", "component").distinct(), "near_apart")
     pairs = _sharing_rare_shingles(docs, apart, size, percent).join(stars, ["a", "b"], "left_anti")
-    more = written(_confirmed(_promising(pairs, signed, percent), docs, size, percent), "near_links")
+    more = written_keys(_confirmed(_promising(pairs, signed, percent), docs, size, percent), "near_links")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 

@@ -24,6 +24,15 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def written_keys(df: DataFrame, name: str) -> DataFrame:
+    """Write a table of ids and hashes as ``written`` does, and join it by shuffling both sides.
+
+    Spark would otherwise send a side that it takes for small whole through its driver, and it takes
+    compressed files, and arrays before they are exploded, for far smaller than their rows.
+    """
+    return written(df, name).hint("merge")
+
+
 def in_small_batches(docs: DataFrame) -> DataFrame:
     """Send whole texts to Python a thousand rows at a time, unless the session asks for fewer.
 

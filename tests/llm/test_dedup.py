@@ -94,6 +94,12 @@ def test_near_copies_match_brute_force(spark):
     assert len(set(component.values())) < len(sets) - 10
 
 
+def test_tables_of_ids_are_joined_without_passing_through_the_driver(spark):
+    groups = minhash.near_duplicates(docs(spark, [(1, "a b c d e f"), (2, "a b c d e f"), (3, "g")]))
+    plan = groups._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_copies_of_nothing(spark):
     assert minhash.near_duplicates(docs(spark, [])).count() == 0
     assert minhash.remove_near_duplicates(docs(spark, [(1, None)])).select(F.col("doc_id")).collect() == [(1,)]
