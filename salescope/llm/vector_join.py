@@ -12,14 +12,17 @@ from pyspark.sql import types as T
 
 from salescope.llm.components import connected_components
 from salescope.llm.labelled import sample_ids
-from salescope.llm.tables import written
+from salescope.llm.tables import written, written_keys
 from salescope.sources.inputs import read_input
 
 SIMILARITY = 0.95
 SAMPLE_VECTORS = 10_000
 GRID_DIMENSIONS = 8
-BLOCK_VECTORS = 512
-BRANCHES = 8
+BLOCK_BYTES = 1 << 20
+#: Vectors of a block that are compared with another block at a time.
+ROWS_AT_ONCE = 512
+#: More than single precision can get a cosine wrong; what comes this close is computed again.
+ROUNDING = 1e-3
 
 
 def principal_axes(sample: np.ndarray, count: int) -> np.ndarray:
@@ -35,12 +38,13 @@ def _usable(embedding: str):
     return F.coalesce(~odd & F.exists(v, lambda x: x != 0), F.lit(False))
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.float64).reshape(len(column), -1)
+def _unit_vectors(column: pa.Array) -> np.ndarray:
+    return _scaled(column.flatten().to_numpy().reshape(len(column), -1))
 
 
-def _unit_vectors(column: pa.Array) -> np.ndarray:
-    rows = np.array(column.to_pylist(), np.float64)
+def _scaled(rows: np.ndarray) -> np.ndarray:
+    """Rows scaled to length one, in double precision."""
+    rows = rows.astype(np.float64)
     rows /= np.abs(rows).max(1, keepdims=True)
     return rows / np.sqrt((rows * rows).sum(1, keepdims=True))
 
@@ -48,111 +52,100 @@ def _unit_vectors(column: pa.Array) -> np.ndarray:
 def _blocks(vectors: DataFrame, axes: np.ndarray, cell: float) -> DataFrame:
     """Vectors sorted by their grid cell and cut into blocks, each with its bounds on the leading axes."""
     names = [f"c{i}" for i in range(axes.shape[1])]
-    placed_schema = T.StructType([*vectors.schema, *T.StructType.fromDDL(
-        "unit binary, " + ", ".join(f"{n} int" for n in names))])
+    placed_schema = T.StructType([*vectors.schema, *T.StructType.fromDDL(", ".join(f"{n} int" for n in names))])
     block_schema = T.StructType.fromDDL(
-        "part long, seq long, ids binary, weights binary, units binary, low array<double>, high array<double>")
+        "part long, seq long, ids binary, weights binary, vectors binary, low array<double>, high array<double>")
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                units = _unit_vectors(batch["embedding"])
-                cells = np.floor(units @ axes / cell).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.columns, pa.array([u.tobytes() for u in units], pa.binary()), *[pa.array(c) for c in cells.T]],
-                    placed_schema.names)
+                cells = np.floor(_unit_vectors(batch["embedding"]) @ axes / cell).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([*batch.columns, *[pa.array(c) for c in cells.T]], placed_schema.names)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest, seq = None, 0
 
         def block(table: pa.Table) -> pa.RecordBatch:
-            units = _matrix(table["unit"].combine_chunks())
-            leading = units @ axes
+            column = table["embedding"].combine_chunks()
+            leading = _unit_vectors(column) @ axes
             return pa.RecordBatch.from_arrays([
                 pa.array([table["part"][0].as_py()], pa.int64()), pa.array([seq], pa.int64()),
                 *[pa.array([x.tobytes()], pa.binary()) for x in (
-                    table["id"].to_numpy(), table["copies"].to_numpy(), units)],
+                    table["id"].to_numpy(), table["copies"].to_numpy(), column.flatten().to_numpy())],
                 *[pa.array([x], pa.list_(pa.float64())) for x in (leading.min(0), leading.max(0))]], block_schema.names)
 
         for batch in batches:
+            if not batch.num_rows:
+                continue
             table = pa.Table.from_batches([batch])
             rest = pa.concat_tables([rest, table]) if rest is not None else table
-            while rest.num_rows >= BLOCK_VECTORS:
-                yield block(rest.slice(0, BLOCK_VECTORS))
-                rest, seq = rest.slice(BLOCK_VECTORS), seq + 1
+            size = max(1, BLOCK_BYTES // (len(rest["embedding"][0]) * rest.schema.field("embedding").type.value_type.bit_width // 8))
+            while rest.num_rows >= size:
+                yield block(rest.slice(0, size))
+                rest, seq = rest.slice(size), seq + 1
         if rest is not None and rest.num_rows:
             yield block(rest)
 
     order = [*names, "id"]
-    ordered = (vectors.mapInArrow(placed, placed_schema).select("id", "copies", "unit", *names)
-               .repartitionByRange(*order).sortWithinPartitions(*order)
-               .select("id", "copies", "unit", F.spark_partition_id().cast("long").alias("part")))
+    ordered = (vectors.mapInArrow(placed, placed_schema).repartitionByRange(*order).sortWithinPartitions(*order)
+               .select("id", "copies", "embedding", F.spark_partition_id().cast("long").alias("part")))
     return ordered.mapInArrow(cut, block_schema)
 
 
 def _close_blocks(blocks: DataFrame, distance: float) -> DataFrame:
-    """Pairs (a, b) of blocks that are not provably further apart than ``distance``.
+    """Pairs of blocks, each with itself too, that are not provably further apart than ``distance``.
 
-    The sequence is an interval that is split again and again: pairs of intervals whose bounds lie
-    too far apart are dropped with all the blocks in them.
+    Every task reads one part of the blocks and meets it with another part, so that no vector is
+    written once for each block that it is compared with.
     """
-    last = blocks.agg(F.max("block")).first()[0] or 0
-    depth = 0
-    while last >> (3 * depth):
-        depth += 1
-
-    def interval(level: int) -> DataFrame:
-        def bounds(column: str, least):
-            return F.array(*[least(F.col(column)[i]) for i in range(GRID_DIMENSIONS)]).alias(column)
-        return blocks.groupBy(F.shiftright("block", 3 * level).alias("at")).agg(
-            bounds("low", F.min), bounds("high", F.max))
-
-    pairs = None
-    for level in range(depth, -1, -1):
-        nodes = interval(level)
-        a, b = (nodes.select(*[F.col(c).alias(f"{c}_{side}") for c in nodes.columns],
-                             F.shiftright("at", 3).alias(f"parent_{side}")) for side in "ab")
-        if pairs is None:
-            found = a.join(b, F.col("parent_a") == F.col("parent_b"))
-        else:
-            found = pairs.toDF("parent_a", "parent_b").join(a, "parent_a").join(b, "parent_b")
-        gaps = [F.greatest(F.col("low_a")[i] - F.col("high_b")[i], F.col("low_b")[i] - F.col("high_a")[i], F.lit(0.0))
-                for i in range(GRID_DIMENSIONS)]
-        pairs = written(found.where((F.col("at_a") <= F.col("at_b")) & (sum(g * g for g in gaps) <= distance ** 2))
-                        .select("at_a", "at_b"), "vector_intervals")
-    return pairs.toDF("a", "b")
-
-
-def _links_within(pairs: DataFrame, blocks: DataFrame, similarity: float) -> DataFrame:
+    a, b = (blocks.toDF(*[f"{c}_{side}" for c in blocks.columns]) for side in "ab")
+    gaps = [F.greatest(F.col("low_a")[i] - F.col("high_b")[i], F.col("low_b")[i] - F.col("high_a")[i], F.lit(0.0))
+            for i in range(GRID_DIMENSIONS)]
+    # Of (a, b) and (b, a) one is taken, in turns, so that all tasks get their share.
+    even = (F.col("part_a") + F.col("seq_a") + F.col("part_b") + F.col("seq_b")) % 2 == 0
+    once = (F.col("block_a") == F.col("block_b")) | ((F.col("block_a") < F.col("block_b")) == even)
+    near = sum(g * g for g in gaps) <= distance ** 2
+    return a.join(b.hint("shuffle_replicate_nl"), once & near)
+
+
+def _links_within(pairs: DataFrame, similarity: float, kind: type) -> DataFrame:
     """For every pair of blocks, the vectors with links: how many, and one that they are connected with."""
+    def linked_in(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Rows of ``a`` and of ``b`` that have links, and which of them are linked."""
+        rough = a.astype(np.float32) @ b.astype(np.float32).T >= similarity - ROUNDING
+        rows = np.flatnonzero(rough.any(1))
+        columns = np.flatnonzero(rough[rows].any(0))
+        return rows, columns, a[rows] @ b[columns].T >= similarity
+
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                ids_a, ids_b, n_a, n_b = (np.frombuffer(row[c], np.int64) for c in ("ids_a", "ids_b", "n_a", "n_b"))
-                a, b = (np.frombuffer(row[c]).reshape(len(ids), -1) for c, ids in (("u_a", ids_a), ("u_b", ids_b)))
-                linked = a @ b.T >= similarity
-                same = row["a"] == row["b"]
+        for row in (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(batch.num_rows)):
+            ids_a, ids_b, n_a, n_b = (np.frombuffer(row[c], np.int64) for c in ("ids_a", "ids_b", "weights_a", "weights_b"))
+            a, b = (_scaled(np.frombuffer(row[c], kind).reshape(len(ids), -1))
+                    for c, ids in (("vectors_a", ids_a), ("vectors_b", ids_b)))
+            same = row["block_a"] == row["block_b"]
+            for start in range(0, len(a), ROWS_AT_ONCE):
+                rows, columns, linked = linked_in(a[start:start + ROWS_AT_ONCE], b)
+                rows += start
                 if same:
-                    np.fill_diagonal(linked, False)
-                rows, columns = linked.any(1), linked.any(0)
-                linked, ids_a, ids_b = linked[rows][:, columns], ids_a[rows], ids_b[columns]
-                if not len(ids_a):
+                    linked &= rows[:, None] != columns
+                some, others = linked.any(1), linked.any(0)
+                rows, columns, linked = rows[some], columns[others], linked[some][:, others]
+                if not len(rows):
                     continue
-                roots_a, roots_b = ids_a, ids_b
+                roots_a, roots_b = ids_a[rows], ids_b[columns]
                 while True:
                     new_a = np.minimum(roots_a, np.where(linked, roots_b, roots_b.max()).min(1))
                     new_b = np.minimum(roots_b, np.where(linked, new_a[:, None], new_a.max()).min(0))
                     if (new_a == roots_a).all() and (new_b == roots_b).all():
                         break
                     roots_a, roots_b = new_a, new_b
-                found = [(ids_a, linked @ n_b[columns], roots_a)]
-                if not same:
-                    found.append((ids_b, n_a[rows] @ linked, roots_b))
+                found = [(ids_a[rows], linked @ n_b[columns], roots_a)]
+                # In a block met with itself the other side only passes on the group; its links are counted as rows.
+                found.append((ids_b[columns], np.zeros(len(columns), np.int64) if same else n_a[rows] @ linked, roots_b))
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["id", "links", "root"])
 
-    own = blocks.select("block", "ids", "weights", "units")
-    rows = pairs.join(own.toDF("a", "ids_a", "n_a", "u_a"), "a").join(own.toDF("b", "ids_b", "n_b", "u_b"), "b")
-    return rows.mapInArrow(compared, "id long, links long, root long")
+    columns = [f"{c}_{side}" for side in "ab" for c in ("block", "ids", "weights", "vectors")]
+    return pairs.select(*columns).mapInArrow(compared, "id long, links long, root long")
 
 
 def near_vectors(vectors: DataFrame, similarity: float = SIMILARITY, id_col: str = "vec_id",
@@ -164,17 +157,19 @@ def near_vectors(vectors: DataFrame, similarity: float = SIMILARITY, id_col: str
 
     Equal vectors are joined as one and counted. The others are sorted by grid cell on their
     leading principal axes, and only blocks of the sequence that may lie close enough are
-    compared. The axes come from a sample of ``SAMPLE_VECTORS``; they affect speed alone.
+    compared. What is written grows with the vectors, the comparisons with their square at worst.
+    The axes come from a sample of ``SAMPLE_VECTORS``; they affect speed alone.
 
     Null and zero vectors and those with null or infinite components have no links, nor have
     null ids. Rows that repeat an id and vector count as separate vectors of one component.
     All vectors have one length.
     """
+    single = vectors.schema[embedding_col].dataType.elementType == T.FloatType()
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.transform(
-        embedding_col, lambda x: x.cast("double") + F.lit(0.0)).alias("embedding"))
+        embedding_col, lambda x: (x.cast("double") + F.lit(0.0)).cast("float" if single else "double")).alias("embedding"))
     usable = rows.where(_usable("embedding") & F.col("id").isNotNull())
-    alike = written(usable.groupBy("embedding").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-                    .select("id", "embedding", "copies"), "vectors")
+    alike = written_keys(usable.groupBy("embedding").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+                         .select("id", "embedding", "copies"), "vectors")
     sample = sample_ids(alike, SAMPLE_VECTORS, "id").select("embedding").toArrow()
     if not sample.num_rows:
         return rows.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"),
@@ -185,8 +180,8 @@ def near_vectors(vectors: DataFrame, similarity: float = SIMILARITY, id_col: str
     blocks = written(_blocks(alike, axes, distance), "vector_blocks")
     bits = int(blocks.agg(F.max("seq")).first()[0]).bit_length()
     blocks = blocks.withColumn("block", F.shiftleft("part", bits) + F.col("seq"))
-    pairs = _close_blocks(blocks, distance)
-    found = written(_links_within(pairs, blocks, similarity), "vector_links")
+    found = written_keys(_links_within(_close_blocks(blocks, distance), similarity, np.float32 if single else np.float64),
+                         "vector_links")
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     classes = (alike.join(links, "id", "left").join(groups, alike["id"] == groups["node"], "left").select(

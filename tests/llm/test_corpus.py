@@ -117,6 +117,15 @@ def test_vector_links_match_brute_force(spark):
     assert got == {i: (int(linked[i].sum()) - 1, component[i]) for i in range(len(vectors))} | {i: (0, i) for i in range(900, 904)}
 
 
+def test_vectors_are_not_written_once_for_each_comparison(spark):
+    random = np.random.default_rng(2)
+    rows = [(i, 1, random.normal(size=8).tolist()) for i in range(200)]
+    vectors = spark.createDataFrame(rows, "id long, copies long, embedding array<double>")
+    blocks = vector_join._blocks(vectors, np.eye(8), 0.3).withColumn("block", F.col("part"))
+    plan = vector_join._close_blocks(blocks, 0.3)._jdf.queryExecution().sparkPlan().toString()
+    assert "CartesianProduct" in plan and "Join" not in plan
+
+
 def held_out(scores, labels, column, folds, fold):
     rows = scores.join(labels, "doc_id").where(F.col("held_out")).select("doc_id", "predicted", column).collect()
     assert rows and all(zlib.crc32(str(r.doc_id).encode()) % folds == fold for r in rows)
