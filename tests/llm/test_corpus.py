@@ -140,6 +140,21 @@ def test_classifiers_on_held_out_labels(spark):
     assert held_out(toxicity.run_toxicity(spark, data).drop("toxic"), labels, "toxic", 4, 2) >= 0.88
 
 
+def test_toxicity_is_learnt_from_every_labelled_document(spark):
+    random = np.random.default_rng(4)
+    rows = []
+    for i in range(4000):
+        words = [f"w{n}" for n in random.integers(0, 300, 30)]
+        if i % 4 == 0:  # words made up for the test, most of which no small sample holds
+            words[i % 30] = f"{chr(97 + i // 4 % 20) * 4}bad"
+        rows.append((i, " ".join(words), "en", int(i % 4 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model, _ = toxicity.fit_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic"), docs_per_label=12)
+    scores = toxicity.score_toxicity(docs, model).join(docs, "doc_id").orderBy("score").collect()
+    above = np.cumsum([1 - r.toxic for r in scores])[[r.toxic == 1 for r in scores]]
+    assert above.mean() / 3000 >= 0.8  # clean documents that a toxic one outranks
+
+
 def test_classifiers_without_labels_or_text(spark):
     docs = spark.createDataFrame([(1, None, None), (2, "", "en")], "doc_id long, text string, lang string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
