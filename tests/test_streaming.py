@@ -49,6 +49,16 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     assert before == ([1, 3, 6], [2, 2, 2, 4, 5, 5])
 
 
+def test_new_complete_keys_reach_prod_without_a_shuffle(spark):
+    batch = sale_rows(spark, BATCHES[0] + BATCHES[1])
+    arrived = batch.select("sale_key", batch.city_key.isNull().alias("incomplete"))
+    disputed = incremental_load.disputed_keys(arrived, sale_rows(spark, [{**R, "sale_key": 1}, {**R, "sale_key": 7}]))
+    assert sorted(r.sale_key for r in disputed.collect()) == [1, 2, 3, 4, 5]
+    fresh, others = incremental_load.split_batch(batch, spark.createDataFrame([(2,), (3,), (4,), (5,)], "sale_key long"))
+    assert keys(fresh) == [1] and keys(others) == [2, 2, 3, 3, 4, 5, 5]
+    assert "hashpartitioning" not in fresh._jdf.queryExecution().executedPlan().toString()
+
+
 def test_monthly_revenue_accepts_late_rows_and_resumes(spark, scratch):
     landing_dir = os.path.join(scratch, "landing")
     late = [{"sale_key": 9, "invoice_date_key": "2019-01-05", "total_excluding_tax": "1.50", "profit": "0.50"},
