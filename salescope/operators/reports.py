@@ -423,6 +423,19 @@ REPORT_DATASETS = {
     "city_detail_drillthrough": run_city_detail_drillthrough,
 }
 
+#: Datasets that take nothing from the sales but sums per value of one key.
+SUMMED_BY = {
+    "invoice_date_key": ["annual_revenue_vs_target", "monthly_trend", "revenue_forecast", "monthly_target_variance",
+                         "quarterly_ytd_vs_target", "rolling_12m_forecast"],
+    "city_key": ["territory_share", "city_sales_map", "city_detail_drillthrough"],
+    "stock_item_key": ["product_margin", "volume_vs_revenue"],
+}
+
+
+def summed_sales(sale: DataFrame, key: str) -> DataFrame:
+    """One row per value of ``key`` with the sums of its sales, under the names of the summed columns."""
+    return sale.groupBy(key).agg(*[F.sum(c).alias(c) for c in ["quantity", "total_excluding_tax", "profit"]])
+
 
 # --------------------------------------------------------------------------- expected-result SQL (DuckDB)
 

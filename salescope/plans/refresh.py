@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from salescope.operators import reports
-from salescope.operators.reports import REPORT_DATASETS
+from salescope.operators.reports import REPORT_DATASETS, SUMMED_BY, summed_sales
 from salescope.plans.loading import read_tier, run_cycle
 from salescope.session import work_dir
 from salescope.sources import store
@@ -35,10 +35,19 @@ def refresh_report_datasets(spark: SparkSession, data_dir: Tables, target: str,
     Readers (:func:`salescope.sources.store.read`) see the previous
     set until every dataset has been written and audited; if any fails, the
     old set stays current. The datasets are written as ``parallel``
-    concurrent jobs. Returns the manifest: one row per dataset.
+    concurrent jobs. Those that need only sums per day, city or product share
+    them, so that the sales are summed once for all of these.
+    Returns the manifest: one row per dataset.
     """
-    frames = {name: build(spark, data_dir) for name, build in REPORT_DATASETS.items()}
-    counts = store.write_together(spark, target, frames, parallel=parallel)
+    tables = {name: read_input(spark, data_dir, name) for name in ["sale", *DIMENSIONS]}
+    sums = {key: summed_sales(tables["sale"], key).cache() for key in SUMMED_BY}
+    summed = {name: {**tables, "sale": sums[key]} for key, names in SUMMED_BY.items() for name in names}
+    try:
+        frames = {name: build(spark, summed.get(name, tables)) for name, build in REPORT_DATASETS.items()}
+        counts = store.write_together(spark, target, frames, parallel=parallel)
+    finally:
+        for rows in sums.values():
+            rows.unpersist()
     return spark.createDataFrame([(name, int(n)) for name, n in counts.items()], MANIFEST_SCHEMA)
 
 

@@ -65,7 +65,9 @@ def _judged(rows: DataFrame) -> DataFrame:
         *[F.when(F.col(k).isNull(), F.lit(k)) for k in GATE_KEYS],
         F.when(F.col("__repeated"), F.lit("sale_key_unique"))))
     stays = F.coalesce(F.col("__at") == F.col("__stays"), F.lit(False))
-    return joined.select(*columns, reasons.alias("Reasons"), ((F.size(reasons) > 0) & ~stays).alias("__moves"))
+    # Told without the list of reasons, which is then made for the few rows that move.
+    offends = has_null | F.coalesce("__repeated", F.lit(False))
+    return joined.select(*columns, reasons.alias("Reasons"), (offends & ~stays).alias("__moves"))
 
 
 def repair_history(spark: SparkSession, prod: str) -> int:

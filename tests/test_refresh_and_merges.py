@@ -36,6 +36,16 @@ def test_refresh_writes_every_dataset_and_keeps_old_set_on_failure(spark, folder
     assert store.state(spark, target).version == version
 
 
+def test_datasets_from_shared_sums_equal_those_from_all_sales(spark, folder):
+    tables = {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in ["sale", *refresh.DIMENSIONS]}
+    for key, names in reports.SUMMED_BY.items():
+        sums = reports.summed_sales(tables["sale"], key).cache()
+        for name in names:
+            build = reports.REPORT_DATASETS[name]
+            few, every = build(spark, {**tables, "sale": sums}), build(spark, tables)
+            assert few.schema == every.schema and same(few, every), name
+
+
 def test_merge_monthly_measures_equals_a_full_recompute(spark, folder, scratch):
     sale = spark.read.parquet(f"{folder}/sale.parquet")
     raw = spark.read.parquet(f"{folder}/city.parquet")
